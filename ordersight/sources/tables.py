@@ -12,8 +12,22 @@ import functools
 import os
 from collections.abc import Callable, Mapping
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 # Column lists of the stored tables, in stored order, as Spark DDL.
 TABLE_DDL: dict[str, str] = {
@@ -100,10 +114,27 @@ FOREIGN_KEYS: tuple[tuple[str, str, str], ...] = (
 )
 
 
+_SIMPLE_TYPES: dict[str, DataType] = {
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "TINYINT": ByteType(),
+    "STRING": StringType(),
+    "BOOLEAN": BooleanType(),
+    "DOUBLE": DoubleType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(),
+}
+
+
+def _type(name: str) -> DataType:
+    decimal = re.fullmatch(r"DECIMAL\((\d+),(\d+)\)", name)
+    return DecimalType(int(decimal[1]), int(decimal[2])) if decimal else _SIMPLE_TYPES[name]
+
+
 @functools.cache
 def schema_of(name: str) -> StructType:
-    """The declared schema of one table."""
-    return StructType.fromDDL(TABLE_DDL[name])
+    """The declared schema of one table (built without a running session)."""
+    columns = re.findall(r"(\w+) ((?:DECIMAL\(\d+,\d+\))|\w+)", TABLE_DDL[name])
+    return StructType([StructField(column, _type(kind), True) for column, kind in columns])
 
 
 class TableSet:

@@ -13,13 +13,16 @@ from decimal import Decimal
 import duckdb
 
 import ordersight.plans
+import ordersight.sources
 
 
 def reference_pairs():
     """(job name, job, SQL) for every plan job with a NAME_SQL constant beside it."""
     pairs = []
-    for info in pkgutil.iter_modules(ordersight.plans.__path__):
-        module = importlib.import_module(f"ordersight.plans.{info.name}")
+    modules = [f"ordersight.plans.{m.name}" for m in pkgutil.iter_modules(ordersight.plans.__path__)]
+    modules += [f"ordersight.sources.{m.name}" for m in pkgutil.iter_modules(ordersight.sources.__path__)]
+    for module_name in modules:
+        module = importlib.import_module(module_name)
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sql = getattr(module, f"{name.upper()}_SQL", None)
             if sql is not None and getattr(fn, "is_job", False) and fn.__module__ == module.__name__:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -67,3 +68,98 @@ SELECT CAST(m.top + row_number() OVER (ORDER BY invoice_date NULLS FIRST, order_
        order_id, invoice_date, due_date, tax, shipping, amount_due
 FROM invoices, m WHERE id IS NULL
 """
+
+
+def _flag_missing(df: DataFrame, column: str, parents: DataFrame, rule: str) -> DataFrame:
+    """Add a boolean column `rule` true where a non-NULL `column` matches no parent key."""
+    keys = parents.select(F.col("id").alias(column)).distinct().withColumn(f"_{rule}", F.lit(True))
+    joined = df.join(keys, column, "left")
+    return joined.withColumn(rule, F.col(column).isNotNull() & F.col(f"_{rule}").isNull()).drop(f"_{rule}")
+
+
+def _split(df: DataFrame, rules: list[str], columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    broken = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in rules]), lambda x: x.isNotNull())
+    tagged = df.withColumn("rules", broken)
+    clean = tagged.where(F.size("rules") == 0).select(*columns)
+    quarantined = tagged.where(F.size("rules") > 0).select(*columns, "rules")
+    return clean, quarantined
+
+
+@job
+def raw_load_validate(t: TableSet, out: str | None = None) -> DataFrame:
+    """Load raw order and line extracts: drop copies, quarantine rule breakers, write clean tables.
+
+    Writes ``clean/<table>``, ``quarantine/<table>`` (each row with the rules
+    it broke) and ``summary`` under `out`, and returns the summary read back.
+    """
+    from ordersight.operators.dedup import once_per_key
+    from ordersight.session import fresh_folder
+
+    spark = t.spark
+    out = out or fresh_folder(spark, "load")
+    order_cols = t["sales_orders"].columns
+    line_cols = t["order_details"].columns
+
+    orders = once_per_key(t["sales_orders"], "id")
+    for column, parent, rule in (
+        ("customer_id", "customers", "unknown_customer"),
+        ("employee_id", "employees", "unknown_employee"),
+        ("shipper_id", "shippers", "unknown_shipper"),
+    ):
+        orders = _flag_missing(orders, column, t[parent], rule)
+    clean_orders, bad_orders = _split(orders, ["unknown_customer", "unknown_employee", "unknown_shipper"], order_cols)
+
+    lines = once_per_key(t["order_details"], "id")
+    lines = _flag_missing(lines, "order_id", t["sales_orders"], "unknown_order")
+    lines = _flag_missing(lines, "product_id", t["products"], "unknown_product")
+    lines = lines.withColumns(
+        {
+            "negative_quantity": F.coalesce(F.col("quantity") < 0, F.lit(False)),
+            "discount_out_of_range": F.coalesce((F.col("discount") < 0) | (F.col("discount") > 1), F.lit(False)),
+        }
+    )
+    clean_lines, bad_lines = _split(
+        lines, ["unknown_order", "unknown_product", "negative_quantity", "discount_out_of_range"], line_cols
+    )
+
+    summaries = []
+    for name, clean, bad in (("sales_orders", clean_orders, bad_orders), ("order_details", clean_lines, bad_lines)):
+        clean.write.parquet(os.path.join(out, "clean", name))
+        bad.write.parquet(os.path.join(out, "quarantine", name))
+        read = t[name].agg(F.count(F.lit(1)).alias("rows_read"))
+        written = spark.read.parquet(os.path.join(out, "clean", name)).agg(F.count(F.lit(1)).alias("rows_written"))
+        held = spark.read.parquet(os.path.join(out, "quarantine", name)).agg(
+            F.count(F.lit(1)).alias("rows_quarantined")
+        )
+        summaries.append(
+            read.select(
+                F.lit(name).alias("table_name"),
+                "rows_read",
+                (F.col("rows_read") - written.scalar() - held.scalar()).alias("copies_removed"),
+                held.scalar().alias("rows_quarantined"),
+                written.scalar().alias("rows_written"),
+            )
+        )
+    summaries[0].unionByName(summaries[1]).coalesce(1).write.parquet(os.path.join(out, "summary"))
+    return spark.read.parquet(os.path.join(out, "summary"))
+
+
+RAW_LOAD_VALIDATE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM sales_orders),
+l AS (SELECT DISTINCT * FROM order_details),
+bad_o AS (SELECT COUNT(*) AS n FROM o
+          WHERE (customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM customers))
+             OR (employee_id IS NOT NULL AND employee_id NOT IN (SELECT id FROM employees))
+             OR (shipper_id IS NOT NULL AND shipper_id NOT IN (SELECT id FROM shippers))),
+bad_l AS (SELECT COUNT(*) AS n FROM l
+          WHERE order_id NOT IN (SELECT id FROM sales_orders)
+             OR (product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM products))
+             OR quantity < 0 OR discount < 0 OR discount > 1)
+SELECT 'sales_orders' AS table_name, (SELECT COUNT(*) FROM sales_orders) AS rows_read,
+       (SELECT COUNT(*) FROM sales_orders) - (SELECT COUNT(*) FROM o) AS copies_removed,
+       (SELECT n FROM bad_o) AS rows_quarantined, (SELECT COUNT(*) FROM o) - (SELECT n FROM bad_o) AS rows_written
+UNION ALL
+SELECT 'order_details', (SELECT COUNT(*) FROM order_details),
+       (SELECT COUNT(*) FROM order_details) - (SELECT COUNT(*) FROM l),
+       (SELECT n FROM bad_l), (SELECT COUNT(*) FROM l) - (SELECT n FROM bad_l)
+"""

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep revenue and stock current as rows arrive."""

@@ -1,62 +1,76 @@
 """Stock on hand kept up to date from the movement change feed read as a stream.
 
-Each movement id's current version lives in the stream's state store. When a
-newer version of a movement arrives (late rows included), the state function
-emits the old version's contribution with its sign reversed and the new
-one's; older or equal versions change nothing. Each micro-batch adds the
-summed changes to the stored stock table, committed as a new version keyed by
-batch id, so a replayed batch is applied once. Progress and state are kept in
-the checkpoint folder; a restart continues without counting anything twice.
+Each movement id's versions live in the stream's state store, kept by a
+built-in streaming aggregation (no Python runs per key). Every row is tagged
+with the time of the micro-batch it arrived in. When a batch updates an id,
+its newest version now is compared with its newest version among rows that
+arrived earlier: if it is newer, the old version's contribution is retracted
+and the new one's added; late or repeated versions change nothing. Each
+micro-batch adds the summed changes to the stored stock table, committed as a
+new version keyed by batch id, so a replayed batch is applied once. Progress
+and state are kept in the checkpoint folder; a restart continues without
+counting anything twice.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordersight.sources import versions
 from ordersight.sources.tables import schema_of
 
 TYPES = ("purchased", "sold", "on_hold", "waste")
-CHANGE_SCHEMA = "product_id long, purchased long, sold long, on_hold long, waste long"
-STATE_SCHEMA = "version long, product_id long, transaction_type int, quantity long"
 STOCK_SCHEMA = "product_id bigint, purchased bigint, sold bigint, on_hold bigint, waste bigint"
 
 
-def _contribution(product_id: int, movement_type: int, quantity: int, sign: int) -> dict:
-    row = {"product_id": int(product_id)}
-    for code, name in enumerate(TYPES, start=1):
-        row[name] = sign * int(quantity) if int(movement_type) == code else 0
-    return row
-
-
-def track_movement(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to stock caused by the versions of one movement id seen in this batch."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["version"].idxmax()]
-    changes = []
-    if state.exists:
-        version, product_id, movement_type, quantity = state.get
-        if int(newest["version"]) <= int(version):
-            return
-        changes.append(_contribution(product_id, movement_type, quantity, -1))
-    changes.append(_contribution(newest["product_id"], newest["transaction_type"], newest["quantity"], 1))
-    state.update(
-        (int(newest["version"]), int(newest["product_id"]), int(newest["transaction_type"]), int(newest["quantity"]))
+def _signed(version: Column, sign: int) -> Column:
+    """One movement version's contribution to the four stock columns, times `sign`."""
+    return F.struct(
+        version["product_id"].alias("product_id"),
+        *[
+            F.when(version["transaction_type"] == code, version["quantity"] * sign).otherwise(0).alias(name)
+            for code, name in enumerate(TYPES, start=1)
+        ],
     )
-    yield pd.DataFrame(changes, columns=["product_id", *TYPES])
+
+
+def stock_changes(updated: DataFrame) -> DataFrame:
+    """Per product, the stock change caused by the ids a micro-batch updated.
+
+    `updated` has one row per updated id with `versions`, the array of every
+    version seen for it, each with the batch time it arrived at.
+    """
+    core = lambda v: F.struct(
+        v["version"].alias("version"),
+        v["product_id"].alias("product_id"),
+        v["transaction_type"].alias("transaction_type"),
+        v["quantity"].alias("quantity"),
+    )
+    arrived = F.array_max(F.transform("versions", lambda v: v["arrival"]))
+    newest = F.array_max(F.transform("versions", core))
+    earlier = F.array_max(F.transform(F.filter("versions", lambda v: v["arrival"] < arrived), core))
+    compared = updated.select(newest.alias("new"), earlier.alias("old")).where(
+        F.col("old").isNull() | (F.col("new")["version"] > F.col("old")["version"])
+    )
+    pieces = compared.select(
+        F.inline(
+            F.array(
+                _signed(F.col("new"), 1),
+                F.when(F.col("old").isNotNull(), _signed(F.col("old"), -1)),
+            )
+        )
+    ).where(F.col("product_id").isNotNull())
+    return pieces.groupBy("product_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in TYPES])
 
 
 def _apply(changes: DataFrame, store: str, batch_id: int) -> None:
     spark = changes.sparkSession
     if versions.is_committed(spark, store, batch_id):
         return
-    summed = changes.groupBy("product_id").agg(*[F.sum(c).alias(c) for c in TYPES])
+    summed = stock_changes(changes)
     stored = versions.read_latest(spark, store, STOCK_SCHEMA)
     if stored is not None:
         summed = stored.unionByName(summed).groupBy("product_id").agg(*[F.sum(c).alias(c) for c in TYPES])
@@ -70,14 +84,15 @@ def start_stock_stream(spark: SparkSession, feed_source: str, work: str, max_fil
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     feed = reader.parquet(feed_source).select(
         "id",
-        F.unix_micros(F.col("transaction_modified_date").cast("timestamp")).alias("version"),
-        "product_id",
-        F.col("transaction_type").cast("int").alias("transaction_type"),
-        F.col("quantity").cast("long").alias("quantity"),
-    )
-    changes = feed.groupBy("id").applyInPandasWithState(
-        track_movement, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        F.struct(
+            F.col("transaction_modified_date").alias("version"),
+            "product_id",
+            F.col("transaction_type").cast("int").alias("transaction_type"),
+            F.col("quantity").cast("bigint").alias("quantity"),
+            F.current_timestamp().alias("arrival"),
+        ).alias("v"),
     )
+    changes = feed.groupBy("id").agg(F.collect_set("v").alias("versions"))
     store = os.path.join(work, "stock")
     return (
         changes.writeStream.outputMode("update")

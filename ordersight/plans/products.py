@@ -306,3 +306,27 @@ def approx_top_products(t: TableSet, min_share: float = 1.0) -> DataFrame:
         F.col("n").cast("double").alias("est_lines"),
         (F.col("n") * F.lit(100.0) / total).alias("est_share"),
     )
+
+
+@job
+def product_pair_counts(t: TableSet, min_orders: int = 3, small_order: int = 64) -> DataFrame:
+    """Pairs of products bought together in at least `min_orders` orders, for cross-selling.
+
+    Lines are grouped by order_id as stored; copies and repeated products in
+    an order count once, lines without a product are ignored.
+    """
+    from ordersight.operators.cooccurrence import pair_counts
+
+    baskets = t["order_details"].select("order_id", "product_id")
+    pairs = pair_counts(baskets, "order_id", "product_id", min_orders, small_order)
+    return pairs.select(
+        F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("groups").alias("order_count")
+    )
+
+
+PRODUCT_PAIR_COUNTS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_details WHERE product_id IS NOT NULL)
+SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS order_count
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+GROUP BY 1, 2 HAVING COUNT(*) >= 3
+"""

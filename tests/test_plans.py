@@ -15,10 +15,7 @@ def test_revenue_jobs_stay_in_the_jvm_and_prune_columns(spark, sf001):
 
 
 def test_top_k_is_a_bounded_sort(spark, sf001):
-    explained = sales.top_customers(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert "GlobalLimit" in explained
-    assert "TakeOrderedAndProject" in _plan(sales.top_customers(spark, sf001)) or "TopK" in explained \
-        or "TakeOrdered" in _plan(sales.top_customers(spark, sf001))
+    assert "TakeOrderedAndProject" in _plan(sales.top_customers(spark, sf001))
 
 
 def test_never_purchased_is_an_anti_join(spark, sf001):

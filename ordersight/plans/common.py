@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions.measures import net_amount
 from ordersight.operators.dedup import current_versions, once_per_key
+from ordersight.session import checkpoint_root
 from ordersight.sources.tables import TableSet
 
 # Reference SQL fragments (DuckDB) shared by the queries' reference SQL.
@@ -28,12 +29,34 @@ LEDGER_SQL = (
 
 def lines(t: TableSet, *columns: str) -> DataFrame:
     """Order lines, one row per line id, projected to `columns` (plus id)."""
+    shared = t.distinct("order_details")
+    if shared is not None:
+        return shared.select(*dict.fromkeys(["id", *columns]))
     return once_per_key(t["order_details"], "id", list(columns))
 
 
 def orders(t: TableSet, *columns: str) -> DataFrame:
     """Sales orders, one row per order id, with id renamed to order_id."""
-    return once_per_key(t["sales_orders"], "id", list(columns)).withColumnRenamed("id", "order_id")
+    shared = t.distinct("sales_orders")
+    base = (
+        shared.select(*dict.fromkeys(["id", *columns]))
+        if shared is not None
+        else once_per_key(t["sales_orders"], "id", list(columns))
+    )
+    return base.withColumnRenamed("id", "order_id")
+
+
+def with_shared_facts(t: TableSet, line_columns: list[str], order_columns: list[str]) -> TableSet:
+    """A bundle whose jobs share one de-duplication of lines and orders.
+
+    The de-duplicated facts are checkpointed into the session's checkpoint
+    folder, so several jobs of one report read them instead of each
+    shuffling the raw tables again, and the lineage is cut.
+    """
+    checkpoint_root(t.spark)
+    shared_lines = once_per_key(t["order_details"], "id", line_columns).checkpoint()
+    shared_orders = once_per_key(t["sales_orders"], "id", order_columns).checkpoint()
+    return t.with_distinct(order_details=shared_lines, sales_orders=shared_orders)
 
 
 def priced_lines(t: TableSet, *columns: str) -> DataFrame:

@@ -24,9 +24,8 @@ def _peak(monthly: DataFrame) -> DataFrame:
 @job
 def peak_month_driver(t: TableSet) -> DataFrame:
     """The best month and the product name that earned most in it."""
-    peak = _peak(_monthly_sums(t))
-    peak_month = peak.select("month").scalar()
-    in_peak = orders(t, "order_date").where(month_key("order_date") == peak_month)
+    peak = _peak(_monthly_sums(t)).select(F.struct("month", "net").alias("peak")).scalar()
+    in_peak = orders(t, "order_date").withColumn("peak", peak).where(month_key("order_date") == F.col("peak.month"))
     by_name = (
         priced_lines(t, "order_id", "product_id")
         .join(in_peak, "order_id", "left_semi")
@@ -37,8 +36,8 @@ def peak_month_driver(t: TableSet) -> DataFrame:
         .orderBy(F.desc("product_net"), F.asc_nulls_last("product_name"))
         .limit(1)
     )
-    row = by_name.select(
-        F.lit(peak_month).alias("month"), peak.select("net").scalar().alias("net"), "product_name", "product_net"
+    row = by_name.withColumn("peak", peak).select(
+        F.col("peak.month").alias("month"), F.col("peak.net").alias("net"), "product_name", "product_net"
     )
     return row.select(
         "month",
@@ -65,17 +64,20 @@ FROM m, p
 @job
 def post_peak_trend(t: TableSet) -> DataFrame:
     """Each month after the peak against the previous month with sales and against the peak."""
-    monthly = _monthly_sums(t)
-    peak = _peak(monthly)
     in_order = Window.orderBy("month")
-    compared = monthly.withColumn("prev", F.lag("net").over(in_order))
-    after = compared.where(F.col("month") > peak.select("month").scalar())
-    peak_net = peak.select("net").scalar()
+    every = Window.partitionBy()
+    compared = (
+        _monthly_sums(t)
+        .withColumn("prev", F.lag("net").over(in_order))
+        .withColumn("peak_net", F.max("net").over(every))
+        .withColumn("peak_month", F.min(F.when(F.col("net") == F.col("peak_net"), F.col("month"))).over(every))
+    )
+    after = compared.where(F.col("month") > F.col("peak_month"))
     return after.select(
         "month",
         whole_units(F.col("net")).alias("revenue"),
         whole_units(F.col("net") - F.col("prev")).alias("change"),
-        ratio_half_even(F.col("net"), peak_net).alias("pct_of_peak"),
+        ratio_half_even(F.col("net"), F.col("peak_net")).alias("pct_of_peak"),
     )
 
 

@@ -126,18 +126,18 @@ def raw_load_validate(t: TableSet, out: str | None = None) -> DataFrame:
     for name, clean, bad in (("sales_orders", clean_orders, bad_orders), ("order_details", clean_lines, bad_lines)):
         clean.write.parquet(os.path.join(out, "clean", name))
         bad.write.parquet(os.path.join(out, "quarantine", name))
-        read = t[name].agg(F.count(F.lit(1)).alias("rows_read"))
-        written = spark.read.parquet(os.path.join(out, "clean", name)).agg(F.count(F.lit(1)).alias("rows_written"))
-        held = spark.read.parquet(os.path.join(out, "quarantine", name)).agg(
-            F.count(F.lit(1)).alias("rows_quarantined")
+        written = spark.read.parquet(os.path.join(out, "clean", name)).agg(F.count(F.lit(1)).alias("n")).scalar()
+        held = spark.read.parquet(os.path.join(out, "quarantine", name)).agg(F.count(F.lit(1)).alias("n")).scalar()
+        counts = t[name].agg(F.count(F.lit(1)).alias("rows_read")).withColumns(
+            {"rows_written": written, "rows_quarantined": held}
         )
         summaries.append(
-            read.select(
+            counts.select(
                 F.lit(name).alias("table_name"),
                 "rows_read",
-                (F.col("rows_read") - written.scalar() - held.scalar()).alias("copies_removed"),
-                held.scalar().alias("rows_quarantined"),
-                written.scalar().alias("rows_written"),
+                (F.col("rows_read") - F.col("rows_written") - F.col("rows_quarantined")).alias("copies_removed"),
+                "rows_quarantined",
+                "rows_written",
             )
         )
     summaries[0].unionByName(summaries[1]).coalesce(1).write.parquet(os.path.join(out, "summary"))

@@ -70,10 +70,11 @@ def category_revenue_share(t: TableSet) -> DataFrame:
     total = product_sums(t).agg(F.sum("net")).scalar()
     return (
         _name_sums(t, "category")
+        .withColumn("total", total)
         .select(
             "category",
             whole_units(F.col("net")).alias("revenue"),
-            ratio_half_even(F.col("net"), total).alias("share_pct"),
+            ratio_half_even(F.col("net"), F.col("total")).alias("share_pct"),
         )
         .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("category"))
     )
@@ -301,10 +302,10 @@ def approx_top_products(t: TableSet, min_share: float = 1.0) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     total = counts.agg(F.sum("n")).scalar()
-    return counts.where(F.col("n") * F.lit(100.0) >= total * F.lit(min_share)).select(
+    return counts.withColumn("total", total).where(F.col("n") * F.lit(100.0) >= F.col("total") * F.lit(min_share)).select(
         "product_id",
         F.col("n").cast("double").alias("est_lines"),
-        (F.col("n") * F.lit(100.0) / total).alias("est_share"),
+        (F.col("n") * F.lit(100.0) / F.col("total")).alias("est_share"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ordersight.functions.measures import display_name, whole_units
-from ordersight.plans.common import LINES_SQL, NET_SQL, ORDERS_SQL, orders_with_sums, product_sums
+from ordersight.plans.common import LINES_SQL, NET_SQL, ORDERS_SQL, orders_with_sums, product_sums, with_shared_facts
 from ordersight.plans.products import top_products_by_quantity
 from ordersight.plans.sales import _monthly_sums, sales_kpis, top_customers
 from ordersight.sources.tables import TableSet, job
@@ -170,8 +170,12 @@ def report_dataset(t: TableSet, report_date: dt.date = dt.date(2025, 1, 31)) ->
 
     Sections: 'kpi' (revenue, quantity), 'top_products' (ten names by units),
     'top_customers' (five by revenue) and 'monthly' (revenue per month). The
-    ranked sections are cut to their few rows before being numbered.
+    ranked sections are cut to their few rows before being numbered. The
+    sections share one de-duplication of lines and orders.
     """
+    t = with_shared_facts(
+        t, ["order_id", "product_id", "quantity", "unit_price", "discount"], ["customer_id", "order_date"]
+    )
     kpis = sales_kpis(t)
     kpi = kpis.select(
         F.inline(

@@ -382,7 +382,7 @@ def customer_concentration(t: TableSet, k: int = 2) -> DataFrame:
         .agg(F.sum("net").alias("top"))
     )
     total = priced_lines(t).agg(F.sum("net").alias("total"))
-    row = top.select(F.col("top"), total.scalar().alias("total"))
+    row = top.withColumn("total", total.scalar())
     return row.select(
         F.lit(k).cast("int").alias("k"),
         whole_units(F.col("top")).alias("top_revenue"),

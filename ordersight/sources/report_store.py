@@ -10,9 +10,10 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersight.plans.reports import report_dataset
-from ordersight.session import fresh_folder
+from ordersight.session import checkpoint_root, fresh_folder
 from ordersight.sources.tables import TableSet, job
 
 REPORT_SCHEMA = (
@@ -44,6 +45,10 @@ RUN_DATES = (dt.date(2025, 1, 31), dt.date(2025, 2, 1), dt.date(2025, 1, 31))
 def daily_sales_report(t: TableSet, report_dates: Sequence[dt.date] = RUN_DATES, store: str | None = None) -> DataFrame:
     """Run the report for each date in turn into `store`; returns the whole store read back."""
     store = store or fresh_folder(t.spark, "reports")
-    for day in report_dates:
-        write_report(report_dataset(t, day), store)
+    if report_dates:
+        # The figures do not depend on the run date: compute them once for all runs.
+        checkpoint_root(t.spark)
+        rows = report_dataset(t, report_dates[0]).drop("report_date").checkpoint()
+        for day in report_dates:
+            write_report(rows.withColumn("report_date", F.lit(day)), store)
     return read_reports(t.spark, store)

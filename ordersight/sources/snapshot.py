@@ -23,35 +23,38 @@ from ordersight.sources.tables import TABLE_NAMES, TableSet, job, schema_of
 MANIFEST = "_manifest"
 
 
-def _count_written(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("table_name"), "row_count"
-    )
+def _counts(spark: SparkSession, path: str, tables: Sequence[str], column: str) -> DataFrame:
+    """Rows in each table written under `path`, counted from the files."""
+    counts = [
+        spark.read.parquet(os.path.join(path, name)).agg(F.count(F.lit(1)).alias(column)).select(
+            F.lit(name).alias("table_name"), column
+        )
+        for name in tables
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def backup_tables(t: TableSet, folder: str, tables: Sequence[str] = TABLE_NAMES) -> DataFrame:
-    """Copy every table whole into a new snapshot of `folder`; returns its manifest."""
+    """Copy every table whole into a new snapshot of `folder`; returns its manifest.
+
+    The tables and their manifest form one version, committed after all of
+    them are written.
+    """
     spark = t.spark
-    version = versions.next_version(spark, os.path.join(folder, MANIFEST))
-    data = os.path.join(folder, f"snapshot-{version:012d}")
-    counts = []
+    version, path = versions.new_version(spark, folder)
     for name in tables:
-        path = os.path.join(data, name)
-        t[name].write.parquet(path)
-        counts.append(_count_written(spark, path, name))
-    manifest = reduce(DataFrame.unionByName, counts)
-    # The committed version is the manifest; it names the folder holding the tables.
-    versions.write_version(manifest.withColumn("data", F.lit(data)).coalesce(1), os.path.join(folder, MANIFEST), version)
-    return versions.read_latest(spark, os.path.join(folder, MANIFEST)).select("table_name", "row_count")
+        t[name].write.parquet(os.path.join(path, name))
+    _counts(spark, path, tables, "row_count").coalesce(1).write.parquet(os.path.join(path, MANIFEST))
+    versions.commit(spark, folder, version, path)
+    return spark.read.parquet(os.path.join(path, MANIFEST))
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     """The newest snapshot's manifest and the folder holding its tables."""
-    manifest = versions.read_latest(spark, os.path.join(folder, MANIFEST))
-    if manifest is None:
+    current = versions.latest(spark, folder)
+    if current is None:
         raise FileNotFoundError(f"no snapshot committed in {folder}")
-    data = manifest.select("data").first()["data"]
-    return manifest.select("table_name", "row_count"), data
+    return spark.read.parquet(os.path.join(current[1], MANIFEST)), current[1]
 
 
 def restore_tables(
@@ -59,21 +62,18 @@ def restore_tables(
 ) -> DataFrame:
     """Restore each table of the newest snapshot into `target`, replacing what stood before.
 
-    Tables are read with their declared schemas and committed as a new version
-    of ``target/<table>``. Returns table_name, restored_rows (counted from the
-    restored table), manifest_rows and matches.
+    Tables are read with their declared schemas and committed together as a
+    new version of `target`. Returns table_name, restored_rows (counted from
+    the restored files), manifest_rows and matches.
     """
     manifest, data = read_snapshot(spark, folder)
-    restored = []
+    version, path = versions.new_version(spark, target)
     for name in tables:
-        table = spark.read.schema(schema_of(name)).parquet(os.path.join(data, name))
-        versions.write_version(table, os.path.join(target, name))
-        current = versions.read_latest(spark, os.path.join(target, name))
-        restored.append(current.agg(F.count(F.lit(1)).alias("restored_rows")).select(
-            F.lit(name).alias("table_name"), "restored_rows"
-        ))
-    counts = reduce(DataFrame.unionByName, restored)
-    joined = counts.join(manifest.withColumnRenamed("row_count", "manifest_rows"), "table_name", "left")
+        spark.read.schema(schema_of(name)).parquet(os.path.join(data, name)).write.parquet(os.path.join(path, name))
+    versions.commit(spark, target, version, path)
+    joined = _counts(spark, path, tables, "restored_rows").join(
+        manifest.withColumnRenamed("row_count", "manifest_rows"), "table_name", "left"
+    )
     return joined.select(
         "table_name", "restored_rows", "manifest_rows",
         F.coalesce(F.col("restored_rows") == F.col("manifest_rows"), F.lit(False)).alias("matches"),
@@ -82,7 +82,10 @@ def restore_tables(
 
 def current_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     """The restored table as it now stands in `target`."""
-    return versions.read_latest(spark, os.path.join(target, name), schema_of(name))
+    current = versions.latest(spark, target)
+    if current is None:
+        raise FileNotFoundError(f"nothing restored in {target}")
+    return spark.read.schema(schema_of(name)).parquet(os.path.join(current[1], name))
 
 
 @job

@@ -171,6 +171,14 @@ class TableSet:
         merged.update(frames)
         return TableSet(self.spark, self.folder, merged)
 
+    def distinct(self, name: str) -> DataFrame | None:
+        """A de-duplicated copy of table `name` shared by several jobs, if one was attached."""
+        return self._frames.get(f"distinct {name}")
+
+    def with_distinct(self, **frames: DataFrame) -> TableSet:
+        """A bundle whose jobs read these de-duplicated tables instead of de-duplicating again."""
+        return self.with_frames(**{f"distinct {name}": df for name, df in frames.items()})
+
 
 def job(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a job over a TableSet also be called as ``fn(spark, folder, ...)``."""

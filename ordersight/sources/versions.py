@@ -56,19 +56,27 @@ def next_version(spark: SparkSession, store: str) -> int:
     return 0 if current is None else current[0] + 1
 
 
+def new_version(spark: SparkSession, store: str, version: int | None = None) -> tuple[int, str]:
+    """A version number and a fresh, uncommitted data folder for it."""
+    version = next_version(spark, store) if version is None else version
+    return version, os.path.join(store, f"data-{version:012d}-{uuid.uuid4().hex}")
+
+
+def commit(spark: SparkSession, store: str, version: int, path: str) -> None:
+    """Make the data written at `path` the store's version `version`."""
+    marker = spark.createDataFrame([(version, path, dt.datetime.now())], _MARKER_SCHEMA).coalesce(1)
+    marker.write.parquet(os.path.join(store, _COMMITS, f"{version:012d}-{uuid.uuid4().hex}"))
+
+
 def write_version(df: DataFrame, store: str, version: int | None = None, partition_by: list[str] | None = None) -> str:
     """Write `df` as a new version of `store` and commit it; returns the data path."""
     spark = df.sparkSession
-    version = next_version(spark, store) if version is None else version
-    path = os.path.join(store, f"data-{version:012d}-{uuid.uuid4().hex}")
+    version, path = new_version(spark, store, version)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    marker = spark.createDataFrame(
-        [(version, path, dt.datetime.now())], _MARKER_SCHEMA
-    ).coalesce(1)
-    marker.write.parquet(os.path.join(store, _COMMITS, f"{version:012d}-{uuid.uuid4().hex}"))
+    commit(spark, store, version, path)
     return path
 
 

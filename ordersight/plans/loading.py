@@ -77,28 +77,29 @@ def _flag_missing(df: DataFrame, column: str, parents: DataFrame, rule: str) ->
     return joined.withColumn(rule, F.col(column).isNotNull() & F.col(f"_{rule}").isNull()).drop(f"_{rule}")
 
 
-def _split(df: DataFrame, rules: list[str], columns: list[str]) -> tuple[DataFrame, DataFrame]:
+def _outcome(df: DataFrame, rules: list[str], columns: list[str]) -> DataFrame:
+    """Rows with `rules`, the names of the rules each breaks, and their outcome."""
     broken = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in rules]), lambda x: x.isNotNull())
-    tagged = df.withColumn("rules", broken)
-    clean = tagged.where(F.size("rules") == 0).select(*columns)
-    quarantined = tagged.where(F.size("rules") > 0).select(*columns, "rules")
-    return clean, quarantined
+    tagged = df.select(*columns, broken.alias("rules"))
+    return tagged.withColumn(
+        "outcome", F.when(F.size("rules") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
 
 
 @job
 def raw_load_validate(t: TableSet, out: str | None = None) -> DataFrame:
     """Load raw order and line extracts: drop copies, quarantine rule breakers, write clean tables.
 
-    Writes ``clean/<table>``, ``quarantine/<table>`` (each row with the rules
-    it broke) and ``summary`` under `out`, and returns the summary read back.
+    Each table is checked in one pass and written once under ``<out>/<table>``,
+    partitioned by outcome: ``outcome=clean`` holds the clean table and
+    ``outcome=quarantine`` the rows that broke a rule, with the rules they
+    broke. ``<out>/summary`` holds the counts, returned as read back.
     """
     from ordersight.operators.dedup import once_per_key
     from ordersight.session import fresh_folder
 
     spark = t.spark
     out = out or fresh_folder(spark, "load")
-    order_cols = t["sales_orders"].columns
-    line_cols = t["order_details"].columns
 
     orders = once_per_key(t["sales_orders"], "id")
     for column, parent, rule in (
@@ -107,7 +108,6 @@ def raw_load_validate(t: TableSet, out: str | None = None) -> DataFrame:
         ("shipper_id", "shippers", "unknown_shipper"),
     ):
         orders = _flag_missing(orders, column, t[parent], rule)
-    clean_orders, bad_orders = _split(orders, ["unknown_customer", "unknown_employee", "unknown_shipper"], order_cols)
 
     lines = once_per_key(t["order_details"], "id")
     lines = _flag_missing(lines, "order_id", t["sales_orders"], "unknown_order")
@@ -118,32 +118,45 @@ def raw_load_validate(t: TableSet, out: str | None = None) -> DataFrame:
             "discount_out_of_range": F.coalesce((F.col("discount") < 0) | (F.col("discount") > 1), F.lit(False)),
         }
     )
-    clean_lines, bad_lines = _split(
-        lines, ["unknown_order", "unknown_product", "negative_quantity", "discount_out_of_range"], line_cols
-    )
+    checked = {
+        "sales_orders": _outcome(
+            orders, ["unknown_customer", "unknown_employee", "unknown_shipper"], t["sales_orders"].columns
+        ),
+        "order_details": _outcome(
+            lines,
+            ["unknown_order", "unknown_product", "negative_quantity", "discount_out_of_range"],
+            t["order_details"].columns,
+        ),
+    }
 
     summaries = []
-    for name, clean, bad in (("sales_orders", clean_orders, bad_orders), ("order_details", clean_lines, bad_lines)):
-        clean.write.parquet(os.path.join(out, "clean", name))
-        bad.write.parquet(os.path.join(out, "quarantine", name))
-        written = spark.read.parquet(os.path.join(out, "clean", name)).agg(F.count(F.lit(1)).alias("n")).scalar()
-        held = spark.read.parquet(os.path.join(out, "quarantine", name)).agg(F.count(F.lit(1)).alias("n")).scalar()
-        counts = t[name].agg(F.count(F.lit(1)).alias("rows_read")).withColumns(
-            {"rows_written": written, "rows_quarantined": held}
-        )
+    for name, frame in checked.items():
+        frame.write.partitionBy("outcome").parquet(os.path.join(out, name))
+        written = spark.read.parquet(os.path.join(out, name)).agg(
+            F.struct(
+                F.count_if(F.col("outcome") == "clean").alias("clean"),
+                F.count_if(F.col("outcome") == "quarantine").alias("held"),
+            )
+        ).scalar()
+        read = t[name].agg(F.count(F.lit(1)).alias("rows_read")).withColumn("w", written)
         summaries.append(
-            counts.select(
+            read.select(
                 F.lit(name).alias("table_name"),
                 "rows_read",
-                (F.col("rows_read") - F.col("rows_written") - F.col("rows_quarantined")).alias("copies_removed"),
-                "rows_quarantined",
-                "rows_written",
+                (F.col("rows_read") - F.col("w.clean") - F.col("w.held")).alias("copies_removed"),
+                F.col("w.held").alias("rows_quarantined"),
+                F.col("w.clean").alias("rows_written"),
             )
         )
     summaries[0].unionByName(summaries[1]).coalesce(1).write.parquet(os.path.join(out, "summary"))
     return spark.read.parquet(os.path.join(out, "summary"))
 
 
+def clean_table(spark, out: str, name: str) -> DataFrame:
+    """The clean rows a validated load wrote for one table."""
+    return spark.read.parquet(os.path.join(out, name)).where(F.col("outcome") == "clean").drop("outcome", "rules")
+
+
 RAW_LOAD_VALIDATE_SQL = """
 WITH o AS (SELECT DISTINCT * FROM sales_orders),
 l AS (SELECT DISTINCT * FROM order_details),

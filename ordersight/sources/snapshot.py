@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,17 @@ from ordersight.sources.tables import TABLE_NAMES, TableSet, job, schema_of
 MANIFEST = "_manifest"
 
 
+def copy_all(copies: dict[str, tuple[DataFrame, str]], parallel: int = 4) -> None:
+    """Write each frame to its path; independent writes are submitted as concurrent Spark jobs.
+
+    Small tables then share the cluster instead of waiting for each other;
+    large ones are split into tasks by Spark as usual.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for future in [pool.submit(df.write.parquet, path) for df, path in copies.values()]:
+            future.result()
+
+
 def _counts(spark: SparkSession, path: str, tables: Sequence[str], column: str) -> DataFrame:
     """Rows in each table written under `path`, counted from the files."""
     counts = [
@@ -42,8 +54,7 @@ def backup_tables(t: TableSet, folder: str, tables: Sequence[str] = TABLE_NAMES)
     """
     spark = t.spark
     version, path = versions.new_version(spark, folder)
-    for name in tables:
-        t[name].write.parquet(os.path.join(path, name))
+    copy_all({name: (t[name], os.path.join(path, name)) for name in tables})
     _counts(spark, path, tables, "row_count").coalesce(1).write.parquet(os.path.join(path, MANIFEST))
     versions.commit(spark, folder, version, path)
     return spark.read.parquet(os.path.join(path, MANIFEST))
@@ -68,8 +79,12 @@ def restore_tables(
     """
     manifest, data = read_snapshot(spark, folder)
     version, path = versions.new_version(spark, target)
-    for name in tables:
-        spark.read.schema(schema_of(name)).parquet(os.path.join(data, name)).write.parquet(os.path.join(path, name))
+    copy_all(
+        {
+            name: (spark.read.schema(schema_of(name)).parquet(os.path.join(data, name)), os.path.join(path, name))
+            for name in tables
+        }
+    )
     versions.commit(spark, target, version, path)
     joined = _counts(spark, path, tables, "restored_rows").join(
         manifest.withColumnRenamed("row_count", "manifest_rows"), "table_name", "left"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from ordersight.functions.measures import display_name, month_key, whole_units
+from ordersight.functions.measures import display_name, month_key, ratio_half_even, whole_units
 from ordersight.plans.common import LINES_SQL, NET_SQL, ORDERS_SQL, orders_with_sums
 from ordersight.sources.tables import TableSet, job
 
@@ -131,3 +131,52 @@ SELECT rtrim(lower(strip_accents(country_region)), ' ') AS country_key,
        CAST(round_even(SUM(net), 0) AS BIGINT) AS revenue, COUNT(*) AS spellings
 FROM s GROUP BY 1
 """
+
+
+@job
+def customer_cohort_retention(t: TableSet) -> DataFrame:
+    """Customers of each first-order month still ordering n months later.
+
+    cohort = 'yyyy-MM' of a customer's first order; months_since = whole
+    months from the cohort to the order month; active_customers = distinct
+    customers of the cohort ordering then; cohort_size = customers in the
+    cohort; retention_pct = 100 * active / size, half to even to 1 place.
+    Orders with non-NULL customer_id count whether or not the customer exists.
+    """
+    months = (
+        t["sales_orders"]
+        .where(F.col("customer_id").isNotNull())
+        .select("customer_id", F.trunc("order_date", "month").alias("month"))
+        .distinct()
+    )
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    active = (
+        months.join(first, "customer_id", "inner")
+        .withColumn("months_since", F.months_between("month", "cohort").cast("int"))
+        .groupBy("cohort", "months_since")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return active.join(sizes, "cohort", "inner").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort"),
+        "months_since",
+        "active_customers",
+        "cohort_size",
+        ratio_half_even(
+            F.col("active_customers").cast("decimal(38,0)"), F.col("cohort_size").cast("decimal(38,0)"), scale=0
+        ).alias("retention_pct"),
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month FROM sales_orders
+           WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, MIN(month) AS cohort FROM m GROUP BY 1),
+a AS (SELECT f.cohort, CAST(date_diff('month', f.cohort, m.month) AS INTEGER) AS months_since,
+             COUNT(*) AS active_customers
+      FROM m JOIN f USING (customer_id) GROUP BY 1, 2),
+s AS (SELECT cohort, COUNT(*) AS cohort_size FROM f GROUP BY 1)
+SELECT strftime(a.cohort, '%Y-%m') AS cohort, a.months_since, a.active_customers, s.cohort_size,
+       round_even(100.0 * a.active_customers / s.cohort_size, 1) AS retention_pct
+FROM a JOIN s USING (cohort)
+"""

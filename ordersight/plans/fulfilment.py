@@ -306,3 +306,49 @@ SELECT strftime(order_date, '%Y-%m') AS month, COUNT(*) AS order_count,
        CAST(round(SUM(taxes), 2) AS DECIMAL(38,2)) AS taxes
 FROM {ORDERS_SQL} GROUP BY 1
 """
+
+
+# Aging buckets of unpaid invoices: label and the largest number of days past due it holds.
+AGING_BUCKETS = (("current", 0), ("1-30", 30), ("31-60", 60), ("61-90", 90), ("over 90", None))
+
+
+def _bucket(days: F.Column) -> F.Column:
+    expr = None
+    for label, upper in AGING_BUCKETS:
+        if upper is None:
+            expr = expr.otherwise(F.lit(label))
+        else:
+            expr = (F.when(days <= upper, F.lit(label)) if expr is None else expr.when(days <= upper, F.lit(label)))
+    return expr
+
+
+@job
+def invoice_aging_buckets(t: TableSet, as_of: dt.date = AS_OF) -> DataFrame:
+    """Invoices of unpaid orders by days past due on `as_of`: count and amount per aging bucket.
+
+    Identical invoice copies count once; invoices without a due date are left out.
+    """
+    day = F.lit(as_of)
+    unpaid = t["sales_orders"].where(F.col("paid_date").isNull()).select(F.col("id").alias("order_id"))
+    due = (
+        t["invoices"]
+        .distinct()
+        .where(F.col("due_date").isNotNull())
+        .join(unpaid, "order_id", "left_semi")
+        .withColumn("days", F.datediff(day, F.to_date("due_date")))
+    )
+    return due.groupBy(_bucket(F.col("days")).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("invoice_count"),
+        F.sum("amount_due").cast("decimal(38,4)").alias("amount_due"),
+    )
+
+
+INVOICE_AGING_BUCKETS_SQL = """
+WITH d AS (SELECT i.amount_due, date_diff('day', CAST(i.due_date AS DATE), DATE '2025-01-01') AS days
+           FROM (SELECT DISTINCT * FROM invoices) i
+           WHERE i.due_date IS NOT NULL AND i.order_id IN (SELECT id FROM sales_orders WHERE paid_date IS NULL))
+SELECT CASE WHEN days <= 0 THEN 'current' WHEN days <= 30 THEN '1-30' WHEN days <= 60 THEN '31-60'
+            WHEN days <= 90 THEN '61-90' ELSE 'over 90' END AS bucket,
+       COUNT(*) AS invoice_count, CAST(SUM(amount_due) AS DECIMAL(38,4)) AS amount_due
+FROM d GROUP BY 1
+"""

@@ -50,14 +50,17 @@ def orphan_rows(t: TableSet) -> DataFrame:
     frames = []
     for child, column, parent in FOREIGN_KEYS:
         parents = t[parent].select(F.col("id").alias(column))
+        # Count per value first: the anti join then sees one row per value, however hot.
         frames.append(
             t[child]
             .where(F.col(column).isNotNull())
-            .select(column)
-            .join(parents, column, "left_anti")
-            .groupBy(F.col(column).alias("fk_value"))
+            .groupBy(column)
             .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(child).alias("child_table"), F.lit(column).alias("fk_column"), "fk_value", "row_count")
+            .join(parents, column, "left_anti")
+            .select(
+                F.lit(child).alias("child_table"), F.lit(column).alias("fk_column"),
+                F.col(column).alias("fk_value"), "row_count",
+            )
         )
     return _union(frames)
 

@@ -331,3 +331,40 @@ SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS order_c
 FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
 GROUP BY 1, 2 HAVING COUNT(*) >= 3
 """
+
+
+@job
+def product_margin_by_month(t: TableSet) -> DataFrame:
+    """Per product and month of order: units, discounted revenue, cost at standard cost, and margin.
+
+    Copies of a line or order id count once; lines join their order and
+    product; lines without a price add units and cost but no revenue.
+    Amounts are exact and rounded half to even to whole units on output.
+    """
+    per_line = priced_lines(t, "order_id", "product_id").join(orders(t, "order_date"), "order_id", "inner")
+    monthly = per_line.groupBy("product_id", month_key("order_date").alias("month")).agg(
+        F.sum("quantity").alias("quantity"), F.sum("net").alias("net")
+    )
+    costs = t["products"].select(F.col("id").alias("product_id"), "standard_cost")
+    joined = monthly.join(costs, "product_id", "inner").withColumn(
+        "cost", (F.col("quantity") * F.col("standard_cost")).cast("decimal(38,8)")
+    )
+    return joined.select(
+        "product_id",
+        "month",
+        F.col("quantity").cast(QTY).alias("quantity"),
+        whole_units(F.col("net")).alias("revenue"),
+        whole_units(F.col("cost")).alias("cost"),
+        whole_units(F.col("net") - F.col("cost")).alias("margin"),
+    )
+
+
+PRODUCT_MARGIN_BY_MONTH_SQL = f"""
+WITH m AS (
+  SELECT l.product_id, strftime(o.order_date, '%Y-%m') AS month, SUM(l.quantity) AS quantity, SUM({NET_SQL}) AS net
+  FROM {LINES_SQL} l JOIN {ORDERS_SQL} o ON l.order_id = o.id GROUP BY 1, 2),
+c AS (SELECT m.*, CAST(m.quantity * p.standard_cost AS DECIMAL(38,8)) AS cost FROM m JOIN products p ON m.product_id = p.id)
+SELECT product_id, month, CAST(quantity AS DECIMAL(38,4)) AS quantity, CAST(round_even(net, 0) AS BIGINT) AS revenue,
+       CAST(round_even(cost, 0) AS BIGINT) AS cost, CAST(round_even(net - cost, 0) AS BIGINT) AS margin
+FROM c
+"""

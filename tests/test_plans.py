@@ -26,3 +26,10 @@ def test_lines_are_summed_before_meeting_products(spark, sf001):
     optimized = products.top_products_by_quantity(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.find("Join Inner")
     assert join_at >= 0 and "Aggregate [product_id" in optimized[join_at:]
+
+
+def test_top_n_per_country_is_limited_before_the_shuffle(spark, sf001):
+    df = sales.top_customers_per_country(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan and "Partial" in plan

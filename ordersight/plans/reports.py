@@ -69,17 +69,38 @@ def _listed(df: DataFrame, t: TableSet) -> DataFrame:
     return df.join(reports, "dimension", "left_semi")
 
 
+# Collation that equates case, accents and trailing spaces, as the source database compared text.
+LOOSE_COLLATION = "UNICODE_CI_AI_RTRIM"
+
+
 @job
-def sales_by_dimension(t: TableSet, dimension: str | None = None, values: Sequence[str] | None = None) -> DataFrame:
+def sales_by_dimension(
+    t: TableSet,
+    dimension: str | None = None,
+    values: Sequence[str] | None = None,
+    collation: str | None = None,
+) -> DataFrame:
     """Revenue per member for every stored report, or for one `dimension`, optionally
-    restricted to member `values` (compared as stored)."""
+    restricted to member `values`.
+
+    Members compare as stored (bytes) unless a `collation` such as
+    ``LOOSE_COLLATION`` is given; then members equal under it form one group,
+    shown by their smallest stored spelling.
+    """
     frames = _dimension_nets(t)
     chosen = [frames[dimension]] if dimension else [frames[d] for d in DIMENSIONS]
     union = chosen[0]
     for frame in chosen[1:]:
         union = union.unionByName(frame)
+    if collation is not None:
+        union = (
+            union.groupBy("dimension", F.collate("member", collation).alias("key"))
+            .agg(F.min("member").alias("member"), F.sum("net").alias("net"))
+            .drop("key")
+        )
     if values is not None:
-        union = union.where(F.col("member").isin(list(values)))
+        member = F.col("member") if collation is None else F.collate("member", collation)
+        union = union.where(member.isin(list(values)))
     return _listed(union, t).select("dimension", "member", whole_units(F.col("net")).alias("revenue"))
 
 
@@ -124,8 +145,8 @@ GROUP BY 2
 
 
 @job
-def report_filter_values(t: TableSet) -> DataFrame:
-    """Sorted distinct members each stored report offers as filters, from the base tables."""
+def report_filter_values(t: TableSet, dimension: str | None = None) -> DataFrame:
+    """Sorted distinct members each stored report (or the one for `dimension`) offers as filters."""
     sources = [
         ("category", t["products"].select(F.col("category").alias("member"))),
         ("country_region", t["customers"].select(F.col("country_region").alias("member"))),
@@ -134,8 +155,10 @@ def report_filter_values(t: TableSet) -> DataFrame:
         ("product_id", t["products"].select(F.col("product_name").alias("member"))),
     ]
     union = None
-    for dimension, members in sources:
-        frame = members.distinct().select(F.lit(dimension).alias("dimension"), "member")
+    for name, members in sources:
+        if dimension is not None and name != dimension:
+            continue
+        frame = members.distinct().select(F.lit(name).alias("dimension"), "member")
         union = frame if union is None else union.unionByName(frame)
     return _listed(union, t).orderBy("dimension", F.asc_nulls_first("member"))
 

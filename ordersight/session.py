@@ -5,6 +5,10 @@ it turns a sort-merge join into a broadcast join only when a side measured at
 run time is under the broadcast threshold, splits skewed join partitions, and
 coalesces small shuffle partitions. No job forces a broadcast of a table that
 grows with the data.
+
+On a large cluster, set ``spark.sql.shuffle.partitions`` generously (a few
+times the total cores, or the shuffle size over ~128 MB) and let adaptive
+execution coalesce it down; scans split files into ~256 MB tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -43,12 +43,15 @@ def stock_changes(updated: DataFrame) -> DataFrame:
     `updated` has one row per updated id with `versions`, the array of every
     version seen for it, each with the batch time it arrived at.
     """
-    core = lambda v: F.struct(
-        v["version"].alias("version"),
-        v["product_id"].alias("product_id"),
-        v["transaction_type"].alias("transaction_type"),
-        v["quantity"].alias("quantity"),
-    )
+
+    def core(v: Column) -> Column:
+        return F.struct(
+            v["version"].alias("version"),
+            v["product_id"].alias("product_id"),
+            v["transaction_type"].alias("transaction_type"),
+            v["quantity"].alias("quantity"),
+        )
+
     arrived = F.array_max(F.transform("versions", lambda v: v["arrival"]))
     newest = F.array_max(F.transform("versions", core))
     earlier = F.array_max(F.transform(F.filter("versions", lambda v: v["arrival"] < arrived), core))

@@ -6,9 +6,8 @@ contiguous stretch of the order, and sorted within each partition. A row's
 position inside its partition comes from monotonically_increasing_id(), whose
 low bits count rows in partition order; each partition's offset is the
 running total of the partition sizes before it, a table of one row per
-partition joined back by broadcast. The numbering is the same on every run:
-equal ordering keys always fall in one partition, and rows equal in every
-ordering column are interchangeable.
+partition joined back by broadcast. The numbering is the same on every run,
+because the range key ends with each row's position in the input.
 """
 
 from __future__ import annotations
@@ -31,16 +30,21 @@ def assign_ids(
     """Fill NULL `key` values with max(existing key) + 1, + 2, ... in `order_by` order.
 
     Ordering is ascending with NULLs first. Existing keys, repeated or not,
-    are kept; rows keep their columns and order of columns.
+    are kept; rows keep their columns and order of columns. `df` should be
+    a scan (or other deterministic input): rows equal in every ordering
+    column are told apart by their position in the input, so a large group
+    of such rows is spread over several partitions and numbered the same way
+    if a partition is recomputed.
     """
     columns = df.columns
     top = df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
     keyed = df.where(F.col(key).isNotNull())
-    keyless = df.where(F.col(key).isNull())
+    keyless = df.where(F.col(key).isNull()).withColumn("_tie", F.monotonically_increasing_id())
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [*[F.asc_nulls_first(c) for c in order_by], F.asc("_tie")]
     ranged = (
-        keyless.repartitionByRange(n, *[F.asc_nulls_first(c) for c in order_by])
-        .sortWithinPartitions(*[F.asc_nulls_first(c) for c in order_by])
+        keyless.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS))
     )

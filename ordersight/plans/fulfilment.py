@@ -246,9 +246,8 @@ WHERE o.shipped_date IS NULL AND o.status_id IS DISTINCT FROM 3 AND CAST(o.order
 @job
 def orders_without_lines(t: TableSet) -> DataFrame:
     """Distinct orders that no order line refers to."""
-    return orders(t, "customer_id", "order_date", "status_id").join(
-        t["order_details"].select("order_id"), "order_id", "left_anti"
-    )
+    referenced = t["order_details"].select("order_id").distinct()
+    return orders(t, "customer_id", "order_date", "status_id").join(referenced, "order_id", "left_anti")
 
 
 ORDERS_WITHOUT_LINES_SQL = f"""

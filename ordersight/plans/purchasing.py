@@ -195,7 +195,7 @@ def products_never_purchased(t: TableSet) -> DataFrame:
     Written as an anti join: an outer join followed by an IS NULL test is not
     rewritten by the optimizer and would carry every matched row.
     """
-    purchased = _lines_with_orders(t).select("product_id")
+    purchased = _lines_with_orders(t).select("product_id").distinct()
     return (
         t["products"]
         .select(F.col("id").alias("product_id"), "product_name", "reorder_level", "target_level")

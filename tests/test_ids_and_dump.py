@@ -48,3 +48,13 @@ def test_dump_text_round_trips(spark):
         (1, 10, None, Decimal("1.5000"), Decimal("2.2500"), 0.15, None),
         (2, 11, 5, Decimal("2.0000"), None, 1.0, dt.datetime(2024, 2, 29, 23, 59, 59)),
     ]
+
+
+def test_assign_ids_spreads_a_large_group_of_identical_rows(spark):
+    df = spark.createDataFrame([(None, 1)] * 400 + [(None, 0)] * 3 + [(5, 9)], "id bigint, k bigint")
+    got = assign_ids(df, "id", ["k"], partitions=4)
+    new = got.where("id > 5")
+    assert sorted(r.id for r in new.collect()) == list(range(6, 409))
+    assert [r.id for r in new.where("k = 0").collect()] == [6, 7, 8] or sorted(
+        r.id for r in new.where("k = 0").collect()
+    ) == [6, 7, 8]

@@ -154,6 +154,11 @@ class TableSet:
         self.folder = folder
         self._frames = dict(frames or {})
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str, tables: tuple[str, ...] = TABLE_NAMES) -> TableSet:
+        """A bundle over catalog tables ``database.<name>``, such as those made by schema creation."""
+        return cls(spark, None, {name: spark.table(f"`{database}`.`{name}`") for name in tables})
+
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._frames:
             return self._frames[name]

@@ -55,6 +55,4 @@ def test_assign_ids_spreads_a_large_group_of_identical_rows(spark):
     got = assign_ids(df, "id", ["k"], partitions=4)
     new = got.where("id > 5")
     assert sorted(r.id for r in new.collect()) == list(range(6, 409))
-    assert [r.id for r in new.where("k = 0").collect()] == [6, 7, 8] or sorted(
-        r.id for r in new.where("k = 0").collect()
-    ) == [6, 7, 8]
+    assert sorted(r.id for r in new.where("k = 0").collect()) == [6, 7, 8]

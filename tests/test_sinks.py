@@ -99,3 +99,10 @@ def test_schema_create_replaces_the_namespace(spark, sf001):
     assert {r.table_name for r in described.collect()} == {"shippers", "invoices"}
     assert described.where("row_count <> 0").count() == 0
     assert {r.name for r in spark.catalog.listTables("order_db_test")} == {"shippers", "invoices"}
+
+
+def test_jobs_read_tables_created_in_the_catalog(spark, sf001):
+    from ordersight.plans.sales import customer_revenue
+
+    create_tables(TableSet(spark, sf001), "order_db_read", _fresh(), replace=True)
+    assert customer_revenue(TableSet.from_catalog(spark, "order_db_read")).count() == 0

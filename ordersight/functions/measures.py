@@ -124,3 +124,8 @@ def month_key(ts: Column | str) -> Column:
 def day_span(end: Column | str, start: Column | str) -> Column:
     """Calendar days from start to end, time of day ignored; may be negative."""
     return F.datediff(F.to_date(_c(end)), F.to_date(_c(start)))
+
+
+def day_month_year(day: Column | str) -> Column:
+    """A date written day-month-year ('31-01-2025'), as the report's title shows its run date."""
+    return F.date_format(_c(day), "dd-MM-yyyy")

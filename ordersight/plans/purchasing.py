@@ -210,3 +210,42 @@ FROM products p
 WHERE NOT EXISTS (SELECT 1 FROM purchase_order_details d JOIN purchase_orders po ON d.purchase_order_id = po.id
                   WHERE d.product_id = p.id)
 """
+
+
+@job
+def supplier_product_coverage(t: TableSet) -> DataFrame:
+    """Purchase lines per supplier and product, flagged by whether the product lists that supplier.
+
+    Lines count when their purchase order exists and they name a product;
+    ``listed`` is false for products bought from a supplier their supplier
+    list does not name (or bought with no supplier on the order).
+    """
+    from ordersight.plans.products import product_supplier_pairs
+
+    bought = (
+        _lines_with_orders(t, "supplier_id")
+        .where(F.col("product_id").isNotNull())
+        .groupBy("supplier_id", "product_id")
+        .agg(F.count(F.lit(1)).alias("purchase_lines"), F.sum("quantity").cast("decimal(38,4)").alias("quantity"))
+    )
+    listed = product_supplier_pairs(t).select("product_id", "supplier_id", F.lit(True).alias("listed"))
+    return bought.join(listed, ["supplier_id", "product_id"], "left").select(
+        "supplier_id", "product_id", "purchase_lines", "quantity", F.coalesce(F.col("listed"), F.lit(False)).alias("listed")
+    )
+
+
+def _coverage_sql() -> str:
+    from ordersight.plans.products import PRODUCT_SUPPLIER_PAIRS_SQL
+
+    return f"""
+WITH pairs AS ({PRODUCT_SUPPLIER_PAIRS_SQL}),
+b AS (SELECT po.supplier_id, d.product_id, COUNT(*) AS purchase_lines, CAST(SUM(d.quantity) AS DECIMAL(38,4)) AS quantity
+      FROM purchase_order_details d JOIN purchase_orders po ON d.purchase_order_id = po.id
+      WHERE d.product_id IS NOT NULL GROUP BY 1, 2)
+SELECT b.supplier_id, b.product_id, b.purchase_lines, b.quantity,
+       EXISTS (SELECT 1 FROM pairs WHERE pairs.product_id = b.product_id AND pairs.supplier_id = b.supplier_id) AS listed
+FROM b
+"""
+
+
+SUPPLIER_PRODUCT_COVERAGE_SQL = _coverage_sql()

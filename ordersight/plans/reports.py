@@ -257,3 +257,8 @@ FROM u
 
 
 REPORT_DATASET_SQL = _report_sql()
+
+
+def report_title(report_date: dt.date) -> str:
+    """The report's heading for a run date, with the date written day-month-year."""
+    return f"Sales report {report_date:%d-%m-%Y}"

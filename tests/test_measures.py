@@ -44,3 +44,14 @@ def test_ratio_half_even_rounds_exact_ties_to_even(spark):
     )
     got = [r[0] for r in df.select(ratio_half_even(F.col("a"), F.col("b"))).collect()]
     assert got == [12.2, 12.4, 33.3, None, -12.5]
+
+
+def test_run_date_is_written_day_month_year(spark):
+    import datetime as dt
+
+    from ordersight.functions.measures import day_month_year
+    from ordersight.plans.reports import report_title
+
+    df = spark.createDataFrame([(dt.date(2025, 1, 31),)], "d date")
+    assert df.select(day_month_year("d")).first()[0] == "31-01-2025"
+    assert report_title(dt.date(2025, 2, 1)) == "Sales report 01-02-2025"

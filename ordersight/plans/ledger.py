@@ -1,15 +1,24 @@
 """Merging the stock-movement change feed into a stored current ledger.
 
-The ledger store is a versioned folder (``sources.versions``). A merge
-unions the stored ledger with the incoming batch and keeps the latest version
-of each movement id; versions equal in id and modified date are identical,
-so merging a batch twice, or the same rows split into any batches in any
-order, gives the same ledger.
+The ledger store is a versioned folder (``sources.versions``) whose rows are
+kept in ranges of movement ids. Each version lists, per range, the folder
+holding that range's rows. A merge reads only the ranges its batch touches,
+keeps the latest version of each movement id there, writes those ranges
+anew, and carries every other range over from the previous version by
+reference. Movement ids increase over time, so a batch of new movements and
+recent edits touches a few ranges however large the ledger has grown.
+
+Versions equal in id and modified date are identical, so merging a batch
+twice, or the same rows split into any batches in any order, gives the same
+ledger.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersight.operators.dedup import current_versions
 from ordersight.session import fresh_folder
@@ -17,17 +26,61 @@ from ordersight.sources import versions
 from ordersight.sources.tables import TableSet, job, schema_of
 
 LEDGER_COLUMNS = schema_of("inventory_transactions").fieldNames()
+RANGES = "_ranges"
+RANGE_SIZE = 1 << 20
+
+
+def _range_of(range_size: int) -> F.Column:
+    return F.floor(F.col("id") / F.lit(range_size)).cast("bigint")
+
+
+def _range_folders(spark: SparkSession, store: str) -> DataFrame | None:
+    """(range, path) of every id range in the newest committed ledger, or None."""
+    current = versions.latest(spark, store)
+    if current is None:
+        return None
+    return spark.read.parquet(os.path.join(current[1], RANGES))
 
 
-def merge_ledger(batch: DataFrame, store: str) -> DataFrame:
-    """Merge a batch of movement versions into the ledger at `store`; returns the new ledger."""
+def read_ledger(spark: SparkSession, store: str) -> DataFrame | None:
+    """The current ledger, or None if nothing was merged yet."""
+    folders = _range_folders(spark, store)
+    if folders is None:
+        return None
+    paths = [row["path"] for row in folders.select("path").collect()]
+    schema = schema_of("inventory_transactions")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def merge_ledger(batch: DataFrame, store: str, range_size: int = RANGE_SIZE) -> DataFrame:
+    """Merge a batch of movement versions into the ledger at `store`; returns the new ledger.
+
+    Only the id ranges the batch touches are read and rewritten. The list of
+    touched ranges, one number per range, is the only thing that reaches the
+    driver.
+    """
     spark = batch.sparkSession
     schema = schema_of("inventory_transactions")
-    stored = versions.read_latest(spark, store, schema)
-    incoming = batch.select(*LEDGER_COLUMNS)
-    combined = incoming if stored is None else stored.unionByName(incoming)
-    versions.write_version(current_versions(combined, "id", "transaction_modified_date", LEDGER_COLUMNS), store)
-    return versions.read_latest(spark, store, schema)
+    incoming = batch.select(*LEDGER_COLUMNS).withColumn("range", _range_of(range_size))
+    touched = sorted(row["range"] for row in incoming.select("range").distinct().collect())
+    previous = _range_folders(spark, store)
+    kept = [] if previous is None else previous.collect()
+    old_paths = [row["path"] for row in kept if row["range"] in set(touched)]
+
+    combined = incoming.drop("range")
+    if old_paths:
+        combined = spark.read.schema(schema).parquet(*old_paths).unionByName(combined)
+    merged = current_versions(combined, "id", "transaction_modified_date", LEDGER_COLUMNS)
+
+    version, path = versions.new_version(spark, store)
+    merged.withColumn("range", _range_of(range_size)).write.partitionBy("range").parquet(path)
+    folders = [(r["range"], r["path"]) for r in kept if r["range"] not in set(touched)]
+    folders += [(r, os.path.join(path, f"range={r}")) for r in touched]
+    spark.createDataFrame(folders, "range bigint, path string").coalesce(1).write.parquet(os.path.join(path, RANGES))
+    versions.commit(spark, store, version, path)
+    return read_ledger(spark, store)
 
 
 @job

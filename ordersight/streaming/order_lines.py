@@ -2,9 +2,12 @@
 
 Lines are de-duplicated by id in the stream's state store, so a copy that
 arrives in a later batch than the original still counts once. The order
-months come from a static table written once into the job's work folder, so
-every micro-batch joins against the same rows instead of recomputing the
-order table. The monthly aggregate is bounded by the number of months; each
+months come from a static table written once into the job's work folder,
+bucketed by order id into as many buckets as the session's shuffle
+partitions: each micro-batch shuffles only its own lines to those buckets and
+joins them bucket by bucket, instead of recomputing or re-shuffling the order
+table every batch (small order tables are broadcast instead, by their
+measured size). The monthly aggregate is bounded by the number of months; each
 batch commits the whole aggregate as a new version of the result store,
 keyed by batch id, so a batch replayed after a failure writes nothing twice.
 Offsets and state live in the checkpoint folder, so a restarted query
@@ -13,6 +16,7 @@ continues where it stopped.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +29,35 @@ from ordersight.sources.tables import schema_of
 
 
 def _order_months(orders: DataFrame, work: str) -> DataFrame:
-    store = os.path.join(work, "order_months")
+    """The (order_id, month) table of the stream's work folder, bucketed by order_id.
+
+    Written on the first run; a restarted query, even in a new session,
+    registers the same files again as a bucketed table under a name derived
+    from the work folder.
+    """
     spark = orders.sparkSession
-    if versions.latest(spark, store) is None:
+    store = os.path.join(work, "order_months")
+    name = "order_months_" + hashlib.sha1(os.path.abspath(work).encode()).hexdigest()[:16]
+    current = versions.latest(spark, store)
+    if current is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         months = once_per_key(orders, "id", ["order_date"]).select(
-            F.col("id").alias("order_id"), month_key("order_date").alias("month")
+            F.col("id").cast("bigint").alias("order_id"), month_key("order_date").alias("month")
+        )
+        version, path = versions.new_version(spark, store)
+        # One writing task per bucket keeps it to one file per bucket.
+        months = months.repartition(buckets, "order_id")
+        months.write.bucketBy(buckets, "order_id").sortBy("order_id").option("path", path).saveAsTable(name)
+        # The bucket count travels with the files, for sessions that register them again.
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(path + "_buckets")
+        versions.commit(spark, store, version, path)
+    elif not spark.catalog.tableExists(name):
+        buckets = spark.read.parquet(current[1] + "_buckets").first()["buckets"]
+        spark.sql(
+            f"CREATE TABLE {name} (order_id BIGINT, month STRING) USING parquet "
+            f"CLUSTERED BY (order_id) SORTED BY (order_id) INTO {buckets} BUCKETS LOCATION '{current[1]}'"
         )
-        versions.write_version(months, store)
-    return versions.read_latest(spark, store)
+    return spark.table(name)
 
 
 def start_monthly_revenue(

@@ -45,3 +45,21 @@ def test_stock_stream_replaces_edited_movements_in_any_arrival_order(spark, odd)
         of(1).alias("purchased"), of(2).alias("sold"), of(3).alias("on_hold"), of(4).alias("waste")
     ).withColumn("available", F.col("purchased") - F.col("sold") - F.col("on_hold") - F.col("waste"))
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+
+
+def test_monthly_revenue_stream_registers_its_order_table_again_after_a_restart(spark, odd):
+    t = TableSet(spark, odd)
+    lines = t["order_details"]
+    source, work = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="work-")
+    lines.where(F.col("id") % 2 == 0).write.parquet(os.path.join(source, "a"))
+    run_monthly_revenue(spark, os.path.join(source, "*"), t["sales_orders"], work)
+    # A new session knows nothing of the bucketed order table; forget it to act as one.
+    (name,) = [x.name for x in spark.catalog.listTables() if x.name.startswith("order_months_")
+               and os.path.abspath(work) in spark.sql(f"DESCRIBE TABLE EXTENDED {x.name}")
+               .where("col_name = 'Location'").first()["data_type"]]
+    spark.sql(f"DROP TABLE {name}")
+    lines.where(F.col("id") % 2 != 0).write.parquet(os.path.join(source, "b"))
+    result = run_monthly_revenue(spark, os.path.join(source, "*"), t["sales_orders"], work)
+    assert spark.catalog.tableExists(name)
+    expected = monthly_revenue(t)
+    assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0

@@ -71,22 +71,28 @@ def _unscaled(value: Column, scale: int) -> Column:
     return (value * F.lit(10**scale)).cast("decimal(38,0)")
 
 
+def _quotient_and_remainder(a: Column, b: Column) -> tuple[Column, Column]:
+    """Integer quotient and remainder of non-negative decimal(38,0) values, exactly.
+
+    The remainder of two decimals is exact, and a - r is a multiple of b, so
+    the division that follows has an exact integer result.
+    """
+    r = a % b
+    return ((a - r) / b).cast("decimal(38,0)"), r
+
+
 def ratio_half_even(num: Column, den: Column, places: int = 1, factor: int = 100, scale: int = NET_SCALE) -> Column:
     """factor * num / den rounded half to even, computed exactly, as double.
 
     num and den are decimals with at most `scale` places. NULL when den is 0
-    or NULL. Integer division on the unscaled values avoids the few decimal
+    or NULL. Integer arithmetic on the unscaled values avoids the few decimal
     places Spark keeps when dividing wide decimals, so ties round correctly.
     """
     a = _unscaled(num, scale) * F.lit(factor * 10**places)
     b = _unscaled(den, scale)
     sign = F.signum(a) * F.signum(b)
-    a_abs, b_abs = F.abs(a).cast("decimal(38,0)"), F.abs(b).cast("decimal(38,0)")
-    q = F.floor(a_abs / b_abs).cast("decimal(38,0)")
-    # Floor of a wide quotient can be off by one; correct it with the remainder.
-    q = F.when(q * b_abs > a_abs, q - 1).otherwise(q)
-    q = F.when((q + 1) * b_abs <= a_abs, q + 1).otherwise(q)
-    r2 = (a_abs - q * b_abs) * 2
+    q, r = _quotient_and_remainder(F.abs(a).cast("decimal(38,0)"), F.abs(b).cast("decimal(38,0)"))
+    r2, b_abs = r * 2, F.abs(b)
     rounded = F.when((r2 > b_abs) | ((r2 == b_abs) & (q % 2 == 1)), q + 1).otherwise(q)
     return F.when(b.isNull() | (b == 0) | a.isNull(), F.lit(None).cast("double")).otherwise(
         (sign * rounded).cast("double") / F.lit(float(10**places))
@@ -101,11 +107,10 @@ def mean_half_up(total: Column, count: Column, places: int, scale: int = 0) -> C
     """
     s = _unscaled(total, scale)
     n = count.cast("decimal(38,0)")
-    a = F.abs(s) * F.lit(2 * 10**places) + n * F.lit(10**scale)
-    b = n * F.lit(2 * 10**scale)
-    q = F.floor(a / b).cast("decimal(38,0)")
-    q = F.when(q * b > a, q - 1).otherwise(q)
-    q = F.when((q + 1) * b <= a, q + 1).otherwise(q)
+    # floor((2|s| * 10^places + n * 10^scale) / (2n * 10^scale)) rounds |s| / n half up.
+    a = (F.abs(s) * F.lit(2 * 10**places) + n * F.lit(10**scale)).cast("decimal(38,0)")
+    b = (n * F.lit(2 * 10**scale)).cast("decimal(38,0)")
+    q, _ = _quotient_and_remainder(a, b)
     return F.when(n.isNull() | (n == 0) | s.isNull(), F.lit(None).cast("double")).otherwise(
         (F.signum(s) * q).cast("double") / F.lit(float(10**places))
     )

@@ -114,3 +114,28 @@ def test_low_stock_with_only_a_closed_purchase_order(spark):
 def test_customer_sums_add_up_to_the_total(spark):
     shop = _shop(spark)
     assert sum(r.revenue for r in sales.customer_revenue(shop).collect()) == sales.sales_kpis(shop).first().revenue
+
+
+def test_stock_turnover_carries_stock_across_months_and_edits(spark):
+    def move(i, kind, qty, day, modified=None):
+        return {"id": i, "transaction_type": kind, "quantity": qty, "product_id": 7,
+                "transaction_created_date": day, "transaction_modified_date": modified or day}
+
+    t = table_set(spark, inventory_transactions=[
+        move(1, 1, 100, T(2024, 1, 3)),
+        move(2, 2, 30, T(2024, 1, 20)),
+        # A later version of movement 2 replaces it; the copy of it counts once.
+        move(2, 2, 20, T(2024, 1, 20), T(2024, 2, 1)),
+        move(2, 2, 20, T(2024, 1, 20), T(2024, 2, 1)),
+        move(3, 2, 25, T(2024, 3, 5)),
+        move(4, 4, 70, T(2024, 3, 6)),
+        move(5, 2, 5, T(2024, 4, 1)),
+    ])
+    rows = {r["month"]: r for r in inventory.stock_turnover(t).collect()}
+    assert sorted(rows) == ["2024-01", "2024-03", "2024-04"]
+    jan, mar, apr = rows["2024-01"], rows["2024-03"], rows["2024-04"]
+    assert (jan["sold"], jan["opening_stock"], jan["closing_stock"], jan["turnover"]) == (20, 0, 80, 0.5)
+    # 25 sold over an average of (80 + -15) / 2 = 32.5 gives 0.769... -> 0.77.
+    assert (mar["opening_stock"], mar["closing_stock"], mar["turnover"]) == (80, -15, 0.77)
+    # Average stock below zero: no turnover.
+    assert (apr["opening_stock"], apr["closing_stock"], apr["turnover"]) == (-15, -20, None)

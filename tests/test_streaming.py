@@ -63,3 +63,22 @@ def test_monthly_revenue_stream_registers_its_order_table_again_after_a_restart(
     assert spark.catalog.tableExists(name)
     expected = monthly_revenue(t)
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+
+
+def test_monthly_revenue_stream_shuffles_only_its_lines_to_the_bucketed_order_table(spark, odd, capsys):
+    from ordersight.streaming.order_lines import start_monthly_revenue
+
+    t = TableSet(spark, odd)
+    work = tempfile.mkdtemp(prefix="work-")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query = start_monthly_revenue(spark, os.path.join(odd, "order_details*.parquet"), t["sales_orders"], work)
+        query.awaitTermination()
+        capsys.readouterr()
+        query.explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning(order_id") == 1

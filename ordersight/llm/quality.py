@@ -108,9 +108,11 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their failed lines; all other columns unchanged but for `n_chars`."""
-    judged = judge_documents(docs).where("kept")
-    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
-    return judged.select(*[changed.get(c, F.col("input")[c]).alias(c) for c in docs.columns])
+    # A filter right on the verdict would be moved before the steps above and repeat them all
+    # in its condition; it can't be moved before an explode.
+    judged = judge_documents(docs).select(F.explode(F.array(F.struct("kept", "text", "input"))).alias("judged")).where("judged.kept")
+    changed = {"text": F.col("judged.text"), "n_chars": F.char_length("judged.text").cast("long")}
+    return judged.select(*[(changed[c] if c in changed else F.col("judged.input")[c]).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,9 +15,12 @@ own than may differ has no partner at all, which settles most documents,
 including those that only share a common passage. Of the others' signatures
 the rarest suffice: by the prefix principle linked sets share one of them.
 
+What remains is counted once more by shingle. A set can share no more than the
+shingles that others hold too, which rules out pairs without comparing them.
+
 Candidates are then checked exactly, in two rounds. First every set of a
-signature is compared with the least one, which joins most groups at the cost
-of one comparison per set. Then only sets of one signature that are still in
+signature is compared with the one that has the fewest shingles of its own, the
+likely original, which joins most groups at the cost of one comparison per set. Then only sets of one signature that are still in
 different components are compared. Equal sets are a single node throughout, so
 copies cost nothing, and a group of near copies isn't expanded into all pairs.
 
@@ -44,6 +47,8 @@ SHINGLE = 5
 LETTERS = alphabet(SPACES, fold=True)
 # Sizes from one power of `BAND` to the next share their partitions.
 BAND = 4
+# Whether two sets can be similar enough, by their sizes and what each can share at most.
+POSSIBLE = "7 * least(most, most_a) >= 3 * (n + n_a)"
 _U = np.uint64
 
 
@@ -211,6 +216,22 @@ def hashed_sets(docs: DataFrame, named: DataFrame, nodes: DataFrame) -> DataFram
     return texts.select("node", "text").mapInArrow(collect, "node bigint, hashes binary")
 
 
+def shareable(sets: DataFrame) -> DataFrame:
+    """`node, n, most`: each set's size and how many of its shingles other sets hold too."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, content in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes = np.frombuffer(content, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), node)), pa.array(hashes)], ["node", "hash"])
+
+    rows = sets.select("node", "hashes").mapInArrow(spell, "node bigint, hash bigint")
+    own = rows.groupBy("hash").agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
+    own = own.groupBy("node").agg(F.count("*").alias("own"))
+    sizes = sets.select("node", F.expr("octet_length(hashes) div 8").cast("bigint").alias("n"))
+    return sizes.join(own, "node", "left").select("node", "n", F.expr("n - coalesce(own, 0)").alias("most"))
+
+
 def group_documents(docs: DataFrame) -> DataFrame:
     """`key, doc_id, n_shingles, component, component_id` for every document of `key, doc_id, text`.
 
@@ -219,19 +240,23 @@ def group_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     named = stored(name_documents(docs), "named-documents")
     views = stored(shared_signatures(docs, int(spark.conf.get("spark.sql.shuffle.partitions"))), "shared-signatures")
-    members = views.select("node", "n", F.explode(F.slice("shared.signature", F.lit(1), F.col("wanted").cast("int"))).alias("signature")).distinct()
+    members = views.select("node", F.explode(F.slice("shared.signature", F.lit(1), F.col("wanted").cast("int"))).alias("signature")).distinct()
     sets = stored(hashed_sets(docs, named, views.select("node").distinct()), "shingle-sets")
 
-    least = members.groupBy("signature").agg(F.min("node").alias("a"))
-    tested = stored(members.join(least, "signature").where("a <> node").select("a", F.col("node").alias("b")).distinct(), "first-pairs")
+    # The partner of a set has at least 3/4 of its size.
+    members = stored(members.join(shareable(sets).where("4 * most >= 3 * n"), "node"), "signature-members")
+
+    central = members.groupBy("signature").agg(F.min(F.struct(F.expr("n - most"), "node", "n", "most")).alias("centre"))
+    pairs = members.join(central.select("signature", *(F.col("centre")[c].alias(c + "_a") for c in ("node", "n", "most"))), "signature")
+    tested = stored(pairs.where(f"node_a <> node AND {POSSIBLE}").select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct(), "first-pairs")
     links = stored(linked_pairs(tested, sets), "first-links")
     components = connected_components(links)
 
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("signature")
     placed = stored(placed.join(apart, "signature"), "open-signatures")
-    one, other = placed.select("signature", *(F.col(c).alias(c + "_a") for c in ("node", "n", "component"))), placed
-    pairs = one.join(other, "signature").where("node_a < node AND component_a <> component AND 4 * least(n, n_a) >= 3 * greatest(n, n_a)")
+    one, other = placed.select("signature", *(F.col(c).alias(c + "_a") for c in ("node", "n", "most", "component"))), placed
+    pairs = one.join(other, "signature").where(f"node_a < node AND component_a <> component AND {POSSIBLE}")
     pairs = pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
     components = connected_components(links.unionByName(linked_pairs(pairs, sets)))
 

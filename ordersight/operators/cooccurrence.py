@@ -1,99 +1,40 @@
 """Counting how many groups (orders) each pair of items appears in together.
 
-Small groups are joined with themselves: a group of m items yields m(m-1)/2
-pairs, which the size cap bounds. Large groups never have their pairs listed
-one by one. They are spread over chunks by a hash of the group key; each
-chunk builds the 0/1 incidence matrix of its groups and items and multiplies
-it by itself in fixed-size tiles, so a chunk emits at most one partial count
-per item pair however many groups and rows it holds. A group contributes at
-most one row per distinct item, so even a group holding a large share of all
-rows is bounded by the number of items. The partial counts from both paths are
-then summed per pair with an ordinary aggregation.
+A group's items are dealt into blocks of about `BLOCK` items, and the group is
+joined with itself once for each pair of its blocks. So a join key never holds
+more than two blocks, whatever the group's size, and a very large group is
+spread over as many tasks as it has pairs of blocks. An ordinary group is a
+single block.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAIR_SCHEMA = "item_a long, item_b long, groups long"
+BLOCK = 64
 
 
-def _tile_counts(pdf: pd.DataFrame, tile: int = 2048, rows: int = 4096) -> pd.DataFrame:
-    """Pair counts (item_a < item_b) over the groups in one chunk, by tiled matrix products."""
-    groups, group_idx = np.unique(pdf["group_key"].to_numpy(), return_inverse=True)
-    items, item_idx = np.unique(pdf["item"].to_numpy(), return_inverse=True)
-    out = []
-    n_items = len(items)
-    for a0 in range(0, n_items, tile):
-        for b0 in range(a0, n_items, tile):
-            counts = np.zeros((min(tile, n_items - a0), min(tile, n_items - b0)), dtype=np.int64)
-            in_a = (item_idx >= a0) & (item_idx < a0 + tile)
-            in_b = (item_idx >= b0) & (item_idx < b0 + tile)
-            for g0 in range(0, len(groups), rows):
-                g_rows = (group_idx >= g0) & (group_idx < g0 + rows)
-                height = min(rows, len(groups) - g0)
-                xa = np.zeros((height, counts.shape[0]), dtype=np.float32)
-                xb = np.zeros((height, counts.shape[1]), dtype=np.float32)
-                sel_a, sel_b = g_rows & in_a, g_rows & in_b
-                xa[group_idx[sel_a] - g0, item_idx[sel_a] - a0] = 1.0
-                xb[group_idx[sel_b] - g0, item_idx[sel_b] - b0] = 1.0
-                counts += np.rint(xa.T @ xb).astype(np.int64)
-            ia, ib = np.nonzero(counts)
-            a, b = items[ia + a0], items[ib + b0]
-            keep = a < b
-            out.append(pd.DataFrame({"item_a": a[keep], "item_b": b[keep], "groups": counts[ia, ib][keep]}))
-    if not out:
-        return pd.DataFrame({"item_a": [], "item_b": [], "groups": []}).astype("int64")
-    return pd.concat(out, ignore_index=True).astype("int64")
-
-
-def _chunk_counts(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    return _tile_counts(pdf)
-
-
-def pair_counts(
-    baskets: DataFrame,
-    group_col: str,
-    item_col: str,
-    min_groups: int = 1,
-    small_group: int = 64,
-    chunks: int | None = None,
-) -> DataFrame:
+def pair_counts(baskets: DataFrame, group_col: str, item_col: str, min_groups: int = 1) -> DataFrame:
     """Pairs of distinct items (item_a < item_b) found together in at least `min_groups` groups.
 
     `baskets` holds one row per group and item (repeats are removed here).
     Items in fewer than `min_groups` groups are dropped first, since no pair
     containing them can qualify.
     """
-    spark = baskets.sparkSession
     distinct = baskets.select(F.col(group_col).alias("group_key"), F.col(item_col).alias("item")).where(
         F.col("item").isNotNull()
     ).distinct()
     frequent = distinct.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_groups)
     kept = distinct.join(frequent.select("item"), "item", "left_semi")
-    sizes = kept.groupBy("group_key").agg(F.count(F.lit(1)).alias("size"))
-    sized = kept.join(sizes, "group_key", "inner")
-
-    small = sized.where(F.col("size") <= small_group).select("group_key", "item")
-    small_pairs = (
-        small.alias("l")
-        .join(small.alias("r"), "group_key", "inner")
-        .where(F.col("l.item") < F.col("r.item"))
-        .select(F.col("l.item").alias("item_a"), F.col("r.item").alias("item_b"), F.lit(1).cast("long").alias("groups"))
-    )
-
-    n_chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    large = sized.where(F.col("size") > small_group).select(
-        "group_key", "item", F.pmod(F.xxhash64("group_key"), F.lit(n_chunks)).alias("chunk")
-    )
-    large_pairs = large.groupBy("chunk").applyInPandas(_chunk_counts, PAIR_SCHEMA)
-
+    blocks = kept.groupBy("group_key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    dealt = kept.join(blocks, "group_key").withColumn("block", F.expr("pmod(xxhash64(item), blocks)"))
+    left = dealt.select("group_key", F.col("block").alias("low"), F.explode(F.expr("sequence(block, blocks - 1)")).alias("high"), F.col("item").alias("a"))
+    right = dealt.select("group_key", F.explode(F.expr("sequence(0L, block)")).alias("low"), F.col("block").alias("high"), F.col("item").alias("b"))
+    # Within one block each pair would be met twice.
+    pairs = left.join(right, ["group_key", "low", "high"]).where("low < high OR a < b")
     return (
-        small_pairs.unionByName(large_pairs)
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("groups").alias("groups"))
+        pairs.groupBy(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"))
+        .agg(F.count(F.lit(1)).alias("groups"))
         .where(F.col("groups") >= min_groups)
     )

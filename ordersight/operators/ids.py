@@ -6,7 +6,8 @@ contiguous stretch of the order, and sorted within each partition. A row's
 position inside its partition comes from monotonically_increasing_id(), whose
 low bits count rows in partition order; each partition's offset is the
 running total of the partition sizes before it, a table of one row per
-partition joined back by broadcast. The numbering is the same on every run,
+partition joined back by broadcast. The ranged rows are checkpointed, since a
+second plan of them could draw other range bounds and sizes wouldn't fit. The numbering is the same on every run,
 because the range key ends with each row's position in the input.
 """
 
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ordersight.session import checkpoint_root
+
 _ROW_BITS = 33
 
 
@@ -48,6 +51,8 @@ def assign_ids(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS))
     )
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint()
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

@@ -126,7 +126,7 @@ def _totals(df: DataFrame) -> DataFrame:
             "goods": half_even(goods, 2),
             "fee": fee.cast(MONEY),
             "tax": taxes.cast(MONEY),
-            "total": half_even(goods + fee + taxes, 2),
+            "total": half_even(goods.cast("decimal(36,12)") + (fee + taxes), 2),
         }
     )
 

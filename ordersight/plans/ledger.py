@@ -65,9 +65,10 @@ def merge_ledger(batch: DataFrame, store: str, range_size: int = RANGE_SIZE) ->
     schema = schema_of("inventory_transactions")
     incoming = batch.select(*LEDGER_COLUMNS).withColumn("range", _range_of(range_size))
     touched = sorted(row["range"] for row in incoming.select("range").distinct().collect())
+    rewritten = set(touched)
     previous = _range_folders(spark, store)
     kept = [] if previous is None else previous.collect()
-    old_paths = [row["path"] for row in kept if row["range"] in set(touched)]
+    old_paths = [row["path"] for row in kept if row["range"] in rewritten]
 
     combined = incoming.drop("range")
     if old_paths:
@@ -75,8 +76,10 @@ def merge_ledger(batch: DataFrame, store: str, range_size: int = RANGE_SIZE) ->
     merged = current_versions(combined, "id", "transaction_modified_date", LEDGER_COLUMNS)
 
     version, path = versions.new_version(spark, store)
-    merged.withColumn("range", _range_of(range_size)).write.partitionBy("range").parquet(path)
-    folders = [(r["range"], r["path"]) for r in kept if r["range"] not in set(touched)]
+    # Rows of a range meet in few tasks, so the number of files follows the data.
+    ranged = merged.withColumn("range", _range_of(range_size)).repartitionByRange("range", "id")
+    ranged.write.partitionBy("range").parquet(path)
+    folders = [(r["range"], r["path"]) for r in kept if r["range"] not in rewritten]
     folders += [(r, os.path.join(path, f"range={r}")) for r in touched]
     spark.createDataFrame(folders, "range bigint, path string").coalesce(1).write.parquet(os.path.join(path, RANGES))
     versions.commit(spark, store, version, path)

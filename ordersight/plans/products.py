@@ -310,7 +310,7 @@ def approx_top_products(t: TableSet, min_share: float = 1.0) -> DataFrame:
 
 
 @job
-def product_pair_counts(t: TableSet, min_orders: int = 3, small_order: int = 64) -> DataFrame:
+def product_pair_counts(t: TableSet, min_orders: int = 3) -> DataFrame:
     """Pairs of products bought together in at least `min_orders` orders, for cross-selling.
 
     Lines are grouped by order_id as stored; copies and repeated products in
@@ -319,7 +319,7 @@ def product_pair_counts(t: TableSet, min_orders: int = 3, small_order: int = 64)
     from ordersight.operators.cooccurrence import pair_counts
 
     baskets = t["order_details"].select("order_id", "product_id")
-    pairs = pair_counts(baskets, "order_id", "product_id", min_orders, small_order)
+    pairs = pair_counts(baskets, "order_id", "product_id", min_orders)
     return pairs.select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("groups").alias("order_count")
     )

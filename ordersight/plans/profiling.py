@@ -39,12 +39,13 @@ def resolve_table_name(name: str, known: Sequence[str] = TABLE_NAMES) -> str:
 
 
 @job
-def describe_tables(t: TableSet, names: Sequence[str] = DESCRIBED) -> DataFrame:
-    """Columns and types of the named tables, names resolved in any letter case."""
+def describe_tables(t: TableSet, names: Sequence[str] | None = DESCRIBED) -> DataFrame:
+    """Stored columns and types of the named tables, or of all with `names=None`; letter case of names doesn't matter."""
     rows = []
-    for name in names:
-        table = resolve_table_name(name)
-        for position, field in enumerate(t[table].schema.fields, start=1):
+    known = t.names()
+    for name in known if names is None else names:
+        table = resolve_table_name(name, known)
+        for position, field in enumerate(t.stored(table).schema.fields, start=1):
             rows.append((table.lower(), position, field.name, field.dataType.simpleString(), field.nullable))
     schema = "table_name string, position int, column_name string, data_type string, nullable boolean"
     return t.spark.createDataFrame(rows, schema)

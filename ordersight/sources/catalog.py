@@ -35,7 +35,7 @@ def create_tables(
     for name in tables:
         qualified = f"`{database}`.`{name}`"
         spark.catalog.createTable(
-            f"{database}.{name}", path=os.path.join(location, name), source="parquet", schema=t[name].schema
+            f"{database}.{name}", path=os.path.join(location, name), source="parquet", schema=t.stored(name).schema
         )
         created = spark.table(qualified)
         rows = [(name, i, f.name, f.dataType.simpleString()) for i, f in enumerate(created.schema.fields, start=1)]

@@ -99,7 +99,7 @@ def parse_inserts(lines: DataFrame, table: str, columns: list[tuple[str, str]] |
     complete = insert_lines(lines, table).where("complete")
     tuples = complete.select(
         "line_no",
-        F.posexplode(F.regexp_extract_all(F.substring("text", len(prefix) + 1, 1 << 30), F.lit(TUPLE_PATTERN), 0))
+        F.posexplode(F.regexp_extract_all(F.expr(f"substring(text, {len(prefix) + 1})"), F.lit(TUPLE_PATTERN), 0))
         .alias("tuple_no", "tuple"),
     )
     fields = tuples.select(

@@ -9,6 +9,7 @@ see.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -16,12 +17,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordersight.session import fresh_folder
 from ordersight.sources import versions
-from ordersight.sources.tables import TABLE_NAMES, TableSet, job, schema_of
+from ordersight.sources.tables import TABLE_NAMES, TableSet, job
 
 MANIFEST = "_manifest"
+# The tables' schemas as they were stored, for restores to declare.
+SCHEMAS = "_schemas"
 
 
 def copy_all(copies: dict[str, tuple[DataFrame, str]], parallel: int = 4) -> None:
@@ -54,7 +58,10 @@ def backup_tables(t: TableSet, folder: str, tables: Sequence[str] = TABLE_NAMES)
     """
     spark = t.spark
     version, path = versions.new_version(spark, folder)
-    copy_all({name: (t[name], os.path.join(path, name)) for name in tables})
+    tables_stored = {name: t.stored(name) for name in tables}
+    copy_all({name: (df, os.path.join(path, name)) for name, df in tables_stored.items()})
+    schemas = [(name, df.schema.json()) for name, df in tables_stored.items()]
+    spark.createDataFrame(schemas, "table_name string, schema string").coalesce(1).write.parquet(os.path.join(path, SCHEMAS))
     _counts(spark, path, tables, "row_count").coalesce(1).write.parquet(os.path.join(path, MANIFEST))
     versions.commit(spark, folder, version, path)
     return spark.read.parquet(os.path.join(path, MANIFEST))
@@ -73,15 +80,17 @@ def restore_tables(
 ) -> DataFrame:
     """Restore each table of the newest snapshot into `target`, replacing what stood before.
 
-    Tables are read with their declared schemas and committed together as a
+    Tables are read with the schemas stored in the snapshot and committed together as a
     new version of `target`. Returns table_name, restored_rows (counted from
     the restored files), manifest_rows and matches.
     """
     manifest, data = read_snapshot(spark, folder)
+    rows = spark.read.parquet(os.path.join(data, SCHEMAS)).collect()
+    schemas = {name: StructType.fromJson(json.loads(schema)) for name, schema in rows}
     version, path = versions.new_version(spark, target)
     copy_all(
         {
-            name: (spark.read.schema(schema_of(name)).parquet(os.path.join(data, name)), os.path.join(path, name))
+            name: (spark.read.schema(schemas[name]).parquet(os.path.join(data, name)), os.path.join(path, name))
             for name in tables
         }
     )
@@ -100,7 +109,7 @@ def current_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     current = versions.latest(spark, target)
     if current is None:
         raise FileNotFoundError(f"nothing restored in {target}")
-    return spark.read.schema(schema_of(name)).parquet(os.path.join(current[1], name))
+    return spark.read.parquet(os.path.join(current[1], name))
 
 
 @job

@@ -170,6 +170,21 @@ class TableSet:
             reader = reader.schema(schema_of(name))
         return reader.parquet(path)
 
+    def stored(self, name: str) -> DataFrame:
+        """A table as it is stored, with its own columns, order and types."""
+        if name in self._frames:
+            return self._frames[name]
+        return self.spark.read.parquet(os.path.join(self.folder, f"{name}.parquet"))
+
+    def names(self) -> list[str]:
+        """All tables of the bundle: the supplied frames and those in the folder."""
+        found = {name for name in self._frames if " " not in name}
+        if self.folder is not None:
+            pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.folder, "*.parquet"))
+            files = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+            found |= {f.getPath().getName().removesuffix(".parquet") for f in files}
+        return sorted(found)
+
     def with_frames(self, **frames: DataFrame) -> TableSet:
         """A bundle that reads like this one but with some tables replaced."""
         merged = dict(self._frames)

@@ -47,8 +47,10 @@ def latest(spark: SparkSession, store: str) -> tuple[int, str] | None:
 
 
 def is_committed(spark: SparkSession, store: str, version: int) -> bool:
-    markers = committed(spark, store)
-    return markers is not None and markers.where(F.col("version") == version).limit(1).count() > 0
+    """Whether a version has a marker; found by its name, without reading any marker."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(store, _COMMITS, f"{version:012d}-*", "_SUCCESS"))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.globStatus(pattern))
 
 
 def next_version(spark: SparkSession, store: str) -> int:

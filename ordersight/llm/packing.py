@@ -68,12 +68,16 @@ class WordTokenizer:
         new = words.difference(self.known)
         parts = {word: self._parts(word) for word in new}
         bodies = {x for body, tail in parts.values() for x in (body, tail) if x}.difference(self.known)
-        letters = [b for b in bodies if b.isalpha()]
+        # Some letters become a letter and an accent in lower case, which are tokenized apart.
+        letters = [b for b in bodies if b.isalpha() and b.lower().isalpha()]
         if letters:
             ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, dtype="<u4")
             ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
             data = ids.tobytes()
-            self.known.update(zip(letters, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+            if len(ends) == len(letters):
+                self.known.update(zip(letters, (data[a:b] for a, b in zip([0, *ends], ends))))
+            else:  # A letter that the vocabulary's own rules don't take for one.
+                letters = []
         for body in bodies.difference(letters):
             self.known[body] = np.array(self.tokenizer.encode(body, add_special_tokens=False).ids, dtype="<u4").tobytes()
         for word, (body, tail) in parts.items():

@@ -20,8 +20,9 @@ shingles that others hold too, which rules out pairs without comparing them.
 
 Candidates are then checked exactly, in two rounds. First every set of a
 signature is compared with the one that has the fewest shingles of its own, the
-likely original, which joins most groups at the cost of one comparison per set. Then only sets of one signature that are still in
-different components are compared. Equal sets are a single node throughout, so
+likely original, which joins most groups at the cost of one comparison per set.
+Then only sets of one signature that are still in different components are
+compared, unless short sketches of the two already differ in too many bits. Equal sets are a single node throughout, so
 copies cost nothing, and a group of near copies isn't expanded into all pairs.
 
 Defined results: a null or blank text has an empty set and is linked with
@@ -47,8 +48,13 @@ SHINGLE = 5
 LETTERS = alphabet(SPACES, fold=True)
 # Sizes from one power of `BAND` to the next share their partitions.
 BAND = 4
-# Whether two sets can be similar enough, by their sizes and what each can share at most.
-POSSIBLE = "7 * least(most, most_a) >= 3 * (n + n_a)"
+# A set's sketch has this many 64-bit numbers. Each bit tells whether an odd number of the set's hashes fall on it.
+SKETCH = 8
+# Whether two sets can be similar enough, by their sizes and what each can share at most,
+# and by their sketches: two sets differ in at least as many hashes as their sketches do in bits.
+POSSIBLE = "7 * least(most, most_a) >= 3 * (n + n_a) AND n + n_a >= 7 * ({})".format(
+    " + ".join(f"bit_count(sketch[{i}] ^ sketch_a[{i}])" for i in range(SKETCH))
+)
 _U = np.uint64
 
 
@@ -201,23 +207,30 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(named("a", "x"), "a").join(named("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(check, "a bigint, b bigint")
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """The parity of the number of hashes on each of a few hundred bits."""
+    odd = np.bincount((hashes % _U(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def hashed_sets(docs: DataFrame, named: DataFrame, nodes: DataFrame) -> DataFrame:
-    """`node, hashes` for the given nodes, each taken from one of its documents."""
+    """`node, hashes, sketch` for the given nodes, each taken from one of its documents."""
     chosen = named.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
                 hashes, first = shingle_sets(part.column("text"))
-                content = pa.array([hashes[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("node"), content], ["node", "hashes"])
+                sets = [hashes[a:b] for a, b in zip(first, first[1:])]
+                content, sketches = pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(map(sketch, sets), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([part.column("node"), content, sketches], ["node", "hashes", "sketch"])
 
     texts = docs.join(chosen, "key")
-    return texts.select("node", "text").mapInArrow(collect, "node bigint, hashes binary")
+    return texts.select("node", "text").mapInArrow(collect, "node bigint, hashes binary, sketch array<bigint>")
 
 
 def shareable(sets: DataFrame) -> DataFrame:
-    """`node, n, most`: each set's size and how many of its shingles other sets hold too."""
+    """`node, n, most, sketch`: each set's size and how many of its shingles other sets hold too."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,8 +241,8 @@ def shareable(sets: DataFrame) -> DataFrame:
     rows = sets.select("node", "hashes").mapInArrow(spell, "node bigint, hash bigint")
     own = rows.groupBy("hash").agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
     own = own.groupBy("node").agg(F.count("*").alias("own"))
-    sizes = sets.select("node", F.expr("octet_length(hashes) div 8").cast("bigint").alias("n"))
-    return sizes.join(own, "node", "left").select("node", "n", F.expr("n - coalesce(own, 0)").alias("most"))
+    sizes = sets.select("node", "sketch", F.expr("octet_length(hashes) div 8").cast("bigint").alias("n"))
+    return sizes.join(own, "node", "left").select("node", "n", F.expr("n - coalesce(own, 0)").alias("most"), "sketch")
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
@@ -246,18 +259,20 @@ def group_documents(docs: DataFrame) -> DataFrame:
     # The partner of a set has at least 3/4 of its size.
     members = stored(members.join(shareable(sets).where("4 * most >= 3 * n"), "node"), "signature-members")
 
-    central = members.groupBy("signature").agg(F.min(F.struct(F.expr("n - most"), "node", "n", "most")).alias("centre"))
-    pairs = members.join(central.select("signature", *(F.col("centre")[c].alias(c + "_a") for c in ("node", "n", "most"))), "signature")
+    central = members.groupBy("signature").agg(F.min(F.struct(F.expr("n - most"), "node", "n", "most", "sketch")).alias("centre"))
+    pairs = members.join(central.select("signature", *(F.col("centre")[c].alias(c + "_a") for c in ("node", "n", "most", "sketch"))), "signature")
     tested = stored(pairs.where(f"node_a <> node AND {POSSIBLE}").select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct(), "first-pairs")
     links = stored(linked_pairs(tested, sets), "first-links")
     components = connected_components(links)
 
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("signature")
-    placed = stored(placed.join(apart, "signature"), "open-signatures")
-    one, other = placed.select("signature", *(F.col(c).alias(c + "_a") for c in ("node", "n", "most", "component"))), placed
-    pairs = one.join(other, "signature").where(f"node_a < node AND component_a <> component AND {POSSIBLE}")
-    pairs = pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
+    # Of sets in different components, at least one is outside the signature's largest component.
+    present = placed.groupBy("signature", "component").agg(F.count("*").alias("sets"))
+    largest = present.groupBy("signature").agg(F.max(F.struct("sets", "component"))["component"].alias("main"), F.count("*").alias("components"))
+    placed = stored(placed.join(largest.where("components > 1").drop("components"), "signature"), "open-signatures")
+    outside = placed.where("component <> main").select("signature", *(F.col(c).alias(c + "_a") for c in ("node", "n", "most", "sketch", "component")))
+    pairs = outside.join(placed, "signature").where(f"component_a <> component AND (component = main OR node_a < node) AND {POSSIBLE}")
+    pairs = pairs.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
     components = connected_components(links.unionByName(linked_pairs(pairs, sets)))
 
     joined = named.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -16,6 +16,7 @@ ledger.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from ordersight.sources.tables import TableSet, job, schema_of
 
 LEDGER_COLUMNS = schema_of("inventory_transactions").fieldNames()
 RANGES = "_ranges"
+SUMMARY = "_summary"
 RANGE_SIZE = 1 << 20
 
 
@@ -54,12 +56,24 @@ def read_ledger(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def merge_ledger(batch: DataFrame, store: str, range_size: int = RANGE_SIZE) -> DataFrame:
+def read_summary(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """The summary rows of every id range, as `merge_ledger` stored them."""
+    folders = _range_folders(spark, store)
+    paths = [] if folders is None else [row["path"] for row in folders.select("path").collect()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[os.path.join(os.path.dirname(p), SUMMARY, os.path.basename(p)) for p in paths])
+
+
+def merge_ledger(
+    batch: DataFrame, store: str, range_size: int = RANGE_SIZE, summary: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Merge a batch of movement versions into the ledger at `store`; returns the new ledger.
 
     Only the id ranges the batch touches are read and rewritten. The list of
     touched ranges, one number per range, is the only thing that reaches the
-    driver.
+    driver. `summary` turns a range's rows, with their `range`, into rows that
+    are stored beside it; it must keep at least one row for each range.
     """
     spark = batch.sparkSession
     schema = schema_of("inventory_transactions")
@@ -79,6 +93,9 @@ def merge_ledger(batch: DataFrame, store: str, range_size: int = RANGE_SIZE) ->
     # Rows of a range meet in few tasks, so the number of files follows the data.
     ranged = merged.withColumn("range", _range_of(range_size)).repartitionByRange("range", "id")
     ranged.write.partitionBy("range").parquet(path)
+    if summary is not None:
+        written = spark.read.schema(f"{schema.toDDL()}, range bigint").parquet(path)
+        summary(written).write.partitionBy("range").parquet(os.path.join(path, SUMMARY))
     folders = [(r["range"], r["path"]) for r in kept if r["range"] not in rewritten]
     folders += [(r, os.path.join(path, f"range={r}")) for r in touched]
     spark.createDataFrame(folders, "range bigint, path string").coalesce(1).write.parquet(os.path.join(path, RANGES))

@@ -22,35 +22,27 @@ _COMMITS = "_commits"
 _MARKER_SCHEMA = "version bigint, path string, committed_at timestamp_ntz"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
-def committed(spark: SparkSession, store: str) -> DataFrame | None:
-    """All commit markers of a store (version, path, committed_at), or None if it has none."""
-    folder = os.path.join(store, _COMMITS)
-    if not _exists(spark, folder):
-        return None
-    return spark.read.schema(_MARKER_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+def _finished(spark: SparkSession, store: str, pattern: str) -> list[str]:
+    """Names of the finished commit markers that fit a pattern; no marker is read."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(store, _COMMITS, pattern, "_SUCCESS"))
+    fs = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getParent().getName() for status in fs.globStatus(files) or []]
 
 
 def latest(spark: SparkSession, store: str) -> tuple[int, str] | None:
     """(version, data path) of the newest committed version, or None."""
-    markers = committed(spark, store)
-    if markers is None:
+    names = _finished(spark, store, "*")
+    if not names:
         return None
-    row = markers.orderBy(F.desc("version"), F.desc("committed_at")).select("version", "path").first()
-    return None if row is None else (row["version"], row["path"])
+    # Only the newest version's marker is read; a repeated attempt may have left several.
+    newest = os.path.join(store, _COMMITS, max(names).split("-")[0] + "-*")
+    row = spark.read.schema(_MARKER_SCHEMA).parquet(newest).orderBy(F.desc("committed_at")).first()
+    return row["version"], row["path"]
 
 
 def is_committed(spark: SparkSession, store: str, version: int) -> bool:
-    """Whether a version has a marker; found by its name, without reading any marker."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(store, _COMMITS, f"{version:012d}-*", "_SUCCESS"))
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.globStatus(pattern))
+    """Whether a version has a marker."""
+    return bool(_finished(spark, store, f"{version:012d}-*"))
 
 
 def next_version(spark: SparkSession, store: str) -> int:

@@ -1,83 +1,35 @@
 """Stock on hand kept up to date from the movement change feed read as a stream.
 
-Each movement id's versions live in the stream's state store, kept by a
-built-in streaming aggregation (no Python runs per key). Every row is tagged
-with the time of the micro-batch it arrived in. When a batch updates an id,
-its newest version now is compared with its newest version among rows that
-arrived earlier: if it is newer, the old version's contribution is retracted
-and the new one's added; late or repeated versions change nothing. Each
-micro-batch adds the summed changes to the stored stock table, committed as a
-new version keyed by batch id, so a replayed batch is applied once. Progress
-and state are kept in the checkpoint folder; a restart continues without
-counting anything twice.
+Each micro-batch is merged into a stored ledger that holds one current version
+of every movement. The ledger lies in ranges of movement ids, and beside each
+range lies its stock per product, counted anew whenever the range is rewritten.
+One commit covers both, so stock always belongs to the ledger it came from.
+
+Which version of a movement counts is decided by its modified date alone.
+Copies, late versions, edits that move a movement to another product and
+replayed batches all lead to the same stock, however the feed is cut into
+batches. A restart goes on from the checkpoint folder.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.sources import versions
+from ordersight.plans.ledger import merge_ledger, read_summary
 from ordersight.sources.tables import schema_of
 
 TYPES = ("purchased", "sold", "on_hold", "waste")
 STOCK_SCHEMA = "product_id bigint, purchased bigint, sold bigint, on_hold bigint, waste bigint"
 
 
-def _signed(version: Column, sign: int) -> Column:
-    """One movement version's contribution to the four stock columns, times `sign`."""
-    return F.struct(
-        version["product_id"].alias("product_id"),
-        *[
-            F.when(version["transaction_type"] == code, version["quantity"] * sign).otherwise(0).alias(name)
-            for code, name in enumerate(TYPES, start=1)
-        ],
-    )
-
-
-def stock_changes(updated: DataFrame) -> DataFrame:
-    """Per product, the stock change caused by the ids a micro-batch updated.
-
-    `updated` has one row per updated id with `versions`, the array of every
-    version seen for it, each with the batch time it arrived at.
-    """
-
-    def core(v: Column) -> Column:
-        return F.struct(
-            v["version"].alias("version"),
-            v["product_id"].alias("product_id"),
-            v["transaction_type"].alias("transaction_type"),
-            v["quantity"].alias("quantity"),
-        )
-
-    arrived = F.array_max(F.transform("versions", lambda v: v["arrival"]))
-    newest = F.array_max(F.transform("versions", core))
-    earlier = F.array_max(F.transform(F.filter("versions", lambda v: v["arrival"] < arrived), core))
-    compared = updated.select(newest.alias("new"), earlier.alias("old")).where(
-        F.col("old").isNull() | (F.col("new")["version"] > F.col("old")["version"])
-    )
-    pieces = compared.select(
-        F.inline(
-            F.array(
-                _signed(F.col("new"), 1),
-                F.when(F.col("old").isNotNull(), _signed(F.col("old"), -1)),
-            )
-        )
-    ).where(F.col("product_id").isNotNull())
-    return pieces.groupBy("product_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in TYPES])
-
-
-def _apply(changes: DataFrame, store: str, batch_id: int) -> None:
-    spark = changes.sparkSession
-    if versions.is_committed(spark, store, batch_id):
-        return
-    summed = stock_changes(changes)
-    stored = versions.read_latest(spark, store, STOCK_SCHEMA)
-    if stored is not None:
-        summed = stored.unionByName(summed).groupBy("product_id").agg(*[F.sum(c).alias(c) for c in TYPES])
-    versions.write_version(summed.select("product_id", *[F.col(c).cast("bigint") for c in TYPES]), store, batch_id)
+def stock_by_range(movements: DataFrame) -> DataFrame:
+    """Units of each movement type per id range and product."""
+    quantity = F.col("quantity").cast("bigint")
+    sums = [F.sum(F.when(F.col("transaction_type") == code, quantity).otherwise(0)).alias(name) for code, name in enumerate(TYPES, start=1)]
+    return movements.groupBy("range", F.col("product_id").cast("bigint").alias("product_id")).agg(*sums)
 
 
 def start_stock_stream(spark: SparkSession, feed_source: str, work: str, max_files_per_trigger: int | None = None):
@@ -85,21 +37,10 @@ def start_stock_stream(spark: SparkSession, feed_source: str, work: str, max_fil
     reader = spark.readStream.schema(schema_of("inventory_transactions"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    feed = reader.parquet(feed_source).select(
-        "id",
-        F.struct(
-            F.col("transaction_modified_date").alias("version"),
-            "product_id",
-            F.col("transaction_type").cast("int").alias("transaction_type"),
-            F.col("quantity").cast("bigint").alias("quantity"),
-            F.current_timestamp().alias("arrival"),
-        ).alias("v"),
-    )
-    changes = feed.groupBy("id").agg(F.collect_set("v").alias("versions"))
-    store = os.path.join(work, "stock")
+    store = os.path.join(work, "ledger")
     return (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: _apply(batch, store, batch_id))
+        reader.parquet(feed_source)
+        .writeStream.foreachBatch(lambda batch, _: merge_ledger(batch, store, summary=stock_by_range))
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -108,12 +49,9 @@ def start_stock_stream(spark: SparkSession, feed_source: str, work: str, max_fil
 
 def stock_result(spark: SparkSession, work: str) -> DataFrame:
     """Current stock per product with any movement, and available = purchased - sold - on hold - waste."""
-    stored = versions.read_latest(spark, os.path.join(work, "stock"), STOCK_SCHEMA)
-    if stored is None:
-        stored = spark.createDataFrame([], STOCK_SCHEMA)
-    return stored.select(
-        "product_id", *TYPES, (F.col("purchased") - F.col("sold") - F.col("on_hold") - F.col("waste")).alias("available")
-    )
+    ranges = read_summary(spark, os.path.join(work, "ledger"), STOCK_SCHEMA)
+    stock = ranges.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(*[F.sum(c).alias(c) for c in TYPES])
+    return stock.withColumn("available", F.col("purchased") - F.col("sold") - F.col("on_hold") - F.col("waste"))
 
 
 def run_stock_stream(spark: SparkSession, feed_source: str, work: str, **kwargs) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs over several batches, with copies across batches, late versions and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -47,6 +48,28 @@ def test_stock_stream_replaces_edited_movements_in_any_arrival_order(spark, odd)
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
 
 
+def test_stock_stream_follows_a_movement_to_another_product(spark):
+    """Made-up movements: id 1 moves from product 7 to 8, and its old version arrives again."""
+    from ordersight.sources.tables import schema_of
+
+    schema = schema_of("inventory_transactions")
+
+    def version(id, day, product, kind, quantity):
+        row = {"id": id, "transaction_modified_date": dt.datetime(2024, 1, day), "product_id": product, "transaction_type": kind, "quantity": quantity}
+        return tuple(row.get(f.name) for f in schema.fields)
+
+    source, work = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="work-")
+    batches = [
+        [version(1, 1, 7, 1, 10), version(2, 1, 9, 1, 5)],
+        [version(1, 2, 8, 1, 12), version(3, 2, 9, 2, 2)],
+        [version(1, 1, 7, 1, 10), version(2, 1, 9, 1, 5)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(source, str(i)))
+        result = run_stock_stream(spark, os.path.join(source, "*"), work)
+    assert sorted(map(tuple, result.collect())) == [(8, 12, 0, 0, 0, 12), (9, 5, 2, 0, 0, 3)]
+
+
 def test_monthly_revenue_stream_registers_its_order_table_again_after_a_restart(spark, odd):
     t = TableSet(spark, odd)
     lines = t["order_details"]

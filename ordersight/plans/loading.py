@@ -138,12 +138,14 @@ def raw_load_validate(t: TableSet, out: str | None = None) -> DataFrame:
                 F.count_if(F.col("outcome") == "quarantine").alias("held"),
             )
         ).scalar()
-        read = t[name].agg(F.count(F.lit(1)).alias("rows_read")).withColumn("w", written)
+        read = t[name].agg(
+            F.count(F.lit(1)).alias("rows_read"), F.count_distinct(F.struct("id")).alias("ids")
+        ).withColumn("w", written)
         summaries.append(
             read.select(
                 F.lit(name).alias("table_name"),
                 "rows_read",
-                (F.col("rows_read") - F.col("w.clean") - F.col("w.held")).alias("copies_removed"),
+                (F.col("rows_read") - F.col("ids")).alias("copies_removed"),
                 F.col("w.held").alias("rows_quarantined"),
                 F.col("w.clean").alias("rows_written"),
             )

@@ -18,12 +18,16 @@ packed each; an empty table gives no sequence.
 from __future__ import annotations
 
 import os
+import re
 import string
+import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -36,8 +40,15 @@ END_ID = 1
 BLOCK = 8192
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
+# Letters that the vocabulary's rules, which compose characters and lower their case, turn into
+# a letter and an accent. The accent is grouped with the marks after it.
+ACCENTED = "[{}]".format("".join(
+    c for c in map(chr, range(1 << 16)) if c.isalpha() and not unicodedata.normalize("NFC", c).lower().isalpha()
+))
 # Words whose ids are remembered by a task.
 KNOWN_WORDS = 600_000
+# Bytes of text tokenized at a time.
+TEXT_BYTES = 1 << 23
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -47,12 +58,13 @@ def default_vocabulary() -> str:
 
 
 class WordTokenizer:
-    """Token ids of texts as little-endian 32-bit numbers, with each word's ids remembered.
+    """Token ids of texts as 32-bit numbers, with the ids of words remembered.
 
     For vocabularies that drop white space and mark the last token of a word,
-    where a text's ids are those of its words one after the other. New words
-    made of letters are tokenized many at a time, as one text that is cut again
-    at the marked tokens; other words one by one.
+    where a text's ids are those of its words one after the other. A word of
+    letters and the marks after it are tokenized apart. New words of letters
+    are tokenized many at a time, as one text that is cut again at the marked
+    tokens; others one by one.
     """
 
     def __init__(self, path: str) -> None:
@@ -62,40 +74,50 @@ class WordTokenizer:
         self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
-    def learn(self, words: set[str]) -> None:
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    def look_up(self, parts: list[str]) -> list[bytes]:
+        """The ids of words, or parts of words, that are all different."""
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = words.difference(self.known)
-        parts = {word: self._parts(word) for word in new}
-        bodies = {x for body, tail in parts.values() for x in (body, tail) if x}.difference(self.known)
-        # Some letters become a letter and an accent in lower case, which are tokenized apart.
-        letters = [b for b in bodies if b.isalpha() and b.lower().isalpha()]
-        if letters:
-            ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, dtype="<u4")
-            ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            self.known = {}
+        new = [p for p in parts if p not in self.known]
+        letters = [p for p in new if p.isalpha() and not re.search(ACCENTED, p)]
+        ids = self._ids(" ".join(letters))
+        ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        if len(ends) == len(letters):
             data = ids.tobytes()
-            if len(ends) == len(letters):
-                self.known.update(zip(letters, (data[a:b] for a, b in zip([0, *ends], ends))))
-            else:  # A letter that the vocabulary's own rules don't take for one.
-                letters = []
-        for body in bodies.difference(letters):
-            self.known[body] = np.array(self.tokenizer.encode(body, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        for word, (body, tail) in parts.items():
-            self.known[word] = self.known[body] + self.known[tail] if tail else self.known[body]
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """A word of letters and the marks after it are tokenized apart; any other word is one part."""
-        body = word.rstrip(string.punctuation)
-        if not body.isalpha():
-            return word, ""
-        return body.lower() if body.isascii() else body, word[len(body) :]
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = [(text or "").split() for text in texts]
-        self.learn(set().union(*split))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+            self.known.update(zip(letters, (data[a:b] for a, b in zip([0, *ends], ends))))
+        # Also all letters, if the vocabulary's own rules don't take one of them for a letter.
+        self.known.update((p, self._ids(p).tobytes()) for p in new if p not in self.known)
+        return list(map(self.known.__getitem__, parts))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and where each text's begin, with one more entry for the end.
+
+        Each distinct word is looked up once; its ids are then copied to all its places. Any
+        white space but ASCII's stays in its word, where the vocabulary's own rules split it.
+        """
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = split.flatten().dictionary_encode()
+        whole = words.dictionary
+        body = pc.utf8_rtrim(whole, characters=string.punctuation)
+        apart = pc.and_not(pc.utf8_is_alpha(body), pc.match_substring_regex(whole, ACCENTED))
+        marks = pc.if_else(apart, pc.replace_substring_regex(whole, f"^[^{re.escape(string.punctuation)}]+", ""), "")
+        parts = pa.concat_arrays([pc.if_else(apart, pc.utf8_lower(body), whole), marks]).dictionary_encode()
+
+        ids = self.look_up(parts.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        part = parts.indices.to_numpy().reshape(2, -1).T[words.indices.to_numpy()].ravel()
+        ends = np.append(0, np.cumsum(sizes[part]))
+        places = np.repeat((np.cumsum(sizes) - sizes)[part] - ends[:-1], sizes[part]) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(ids), "<u4")[places], ends[2 * np.append(0, np.cumsum(split.value_lengths().to_numpy()))]
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that each finds the words of those before it."""
+    return WordTokenizer(path)
 
 
 class Room:
@@ -157,7 +179,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = LENGTH, paylo
     schema = pa.schema(fields)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(vocabulary), END_ID.to_bytes(4, "little")
+        tokenizer, end = word_tokenizer(vocabulary), END_ID.to_bytes(4, "little")
         # Tasks number their sequences apart from each other.
         first, pieces = TaskContext.get().partitionId() << 40, []
 
@@ -169,10 +191,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = LENGTH, paylo
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
         for batch in batches:
-            for part in chunks(batch):
-                texts, ids = part.column("text").to_pylist(), part.column("doc_id").to_pylist()
-                for doc, tokens in zip(ids, tokenizer.encode(texts)):
-                    tokens += end
+            for part in chunks(batch, size=TEXT_BYTES):
+                ids, edges = tokenizer.encode(part.column("text"))
+                for doc, first, last in zip(part.column("doc_id").to_pylist(), edges, edges[1:]):
+                    tokens = ids[first:last].tobytes() + end
                     total = len(tokens) // 4
                     for start in range(0, total, length):
                         piece = tokens[4 * start : 4 * (start + length)]

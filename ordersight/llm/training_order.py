@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordersight.llm.packing import END_ID, LENGTH, WordTokenizer, default_vocabulary
+from ordersight.llm.packing import END_ID, LENGTH, TEXT_BYTES, default_vocabulary, word_tokenizer
 from ordersight.llm.tables import read_table, stored
 from ordersight.llm.words import chunks, mix
 from ordersight.session import fresh_folder
@@ -66,7 +66,7 @@ def token_sequences(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> D
     """Sequences of `length` 16-bit ids, compressed, with the ids of the documents in each."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end, pack = WordTokenizer(vocabulary), END_ID.to_bytes(4, "little"), zstandard.ZstdCompressor(3).compress
+        tokenizer, pack = word_tokenizer(vocabulary), zstandard.ZstdCompressor(3).compress
         task, number, rest = TaskContext.get().partitionId(), 0, np.zeros(0, "<u2")
         held: list[tuple[int | None, int]] = []  # documents in `rest` and the place after each
 
@@ -86,10 +86,10 @@ def token_sequences(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> D
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
         for batch in batches:
-            for part in chunks(batch):
-                rows = []
-                for doc, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(part.column("text").to_pylist())):
-                    rest = np.concatenate([rest, np.frombuffer(ids + end, "<u4").astype("<u2")])
+            for part in chunks(batch, size=TEXT_BYTES):
+                rows, (ids, edges) = [], tokenizer.encode(part.column("text"))
+                for doc, first, last in zip(part.column("doc_id").to_pylist(), edges, edges[1:]):
+                    rest = np.concatenate([rest, ids[first:last].astype("<u2"), np.array([END_ID], "<u2")])
                     held.append((doc, len(rest)))
                     whole = len(rest) // length * length
                     rows += [take(rest[i : i + length]) for i in range(0, whole, length)]

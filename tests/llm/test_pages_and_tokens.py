@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -63,6 +64,17 @@ def test_best_fit_decreasing_against_a_search():
         assert sorted(length - e for e in ends.values()) == sorted(rooms)
 
 
+@needs_vocabulary
+def test_word_ids_joined_are_those_of_the_text():
+    """Made-up texts of letters that change when composed or lowered, marks, odd white space and special tokens."""
+    rng = random.Random(3)
+    pieces = [*"aBc' .,!<|>01\x1c\x85\u2028\xa0\u3000\u200b\u0301\u0130\u0958\u01c5\u00df\ufb01\u4e2d\n\t\x00", "<|endoftext|>", "don't", "hello ", "\u00e9t\u00e9, "]
+    texts = [None, "", " ", *("".join(rng.choice(pieces) for _ in range(rng.randint(1, 25))) for _ in range(3000))]
+    ids, edges = packing.word_tokenizer(packing.default_vocabulary()).encode(pa.array(texts))
+    whole = Tokenizer.from_file(packing.default_vocabulary())
+    assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 @needs_vocabulary
 def test_packed_ids_are_the_tokenizers(spark):
     docs = documents(spark)

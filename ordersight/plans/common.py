@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ordersight.functions.measures import net_amount
 from ordersight.operators.dedup import current_versions, once_per_key
-from ordersight.session import checkpoint_root
 from ordersight.sources.tables import TableSet
 
 # Reference SQL fragments (DuckDB) shared by the queries' reference SQL.
@@ -49,14 +48,18 @@ def orders(t: TableSet, *columns: str) -> DataFrame:
 def with_shared_facts(t: TableSet, line_columns: list[str], order_columns: list[str]) -> TableSet:
     """A bundle whose jobs share one de-duplication of lines and orders.
 
-    The de-duplicated facts are checkpointed into the session's checkpoint
-    folder, so several jobs of one report read them instead of each
-    shuffling the raw tables again, and the lineage is cut.
+    Each row is kept as one struct until its copies are gone. Whatever columns
+    a job then uses, it needs the same shuffle, so a query made of several
+    jobs reads and shuffles each table once.
     """
-    checkpoint_root(t.spark)
-    shared_lines = once_per_key(t["order_details"], "id", line_columns).checkpoint()
-    shared_orders = once_per_key(t["sales_orders"], "id", order_columns).checkpoint()
-    return t.with_distinct(order_details=shared_lines, sales_orders=shared_orders)
+
+    def shared(name: str, columns: list[str]) -> DataFrame:
+        rows = t[name].groupBy("id").agg(F.first(F.struct(*columns)).alias("row"))
+        return rows.select("id", "row.*")
+
+    return t.with_distinct(
+        order_details=shared("order_details", line_columns), sales_orders=shared("sales_orders", order_columns)
+    )
 
 
 def priced_lines(t: TableSet, *columns: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Physical plan shape: pruned scans, top-k, anti joins and no Python in revenue jobs."""
 
-from ordersight.plans import products, purchasing, sales
+from ordersight.plans import products, purchasing, reports, sales
 
 
 def _plan(df) -> str:
@@ -33,3 +33,12 @@ def test_top_n_per_country_is_limited_before_the_shuffle(spark, sf001):
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_report_sections_share_one_scan_of_the_facts(spark, sf001):
+    started = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    df = reports.report_dataset(spark, sf001)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) == started
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("order_details.parquet") == 1 and final.count("sales_orders.parquet") == 1

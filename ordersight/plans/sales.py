@@ -381,7 +381,7 @@ def customer_concentration(t: TableSet, k: int = 2) -> DataFrame:
         .limit(k)
         .agg(F.sum("net").alias("top"))
     )
-    total = priced_lines(t).agg(F.sum("net").alias("total"))
+    total = order_sums(t).agg(F.sum("net").alias("total"))
     row = top.withColumn("total", total.scalar())
     return row.select(
         F.lit(k).cast("int").alias("k"),

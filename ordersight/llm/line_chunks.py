@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm.tables import read_table
+from ordersight.llm.tables import join_grouped, read_table
 
 # One line pair in this many ends a chunk.
 ONE_CUT_IN = 4
@@ -57,11 +57,11 @@ def repeated_chunks(keyed: DataFrame) -> DataFrame:
     place = F.struct(*ROW, "first")
     hashed = line_chunks(keyed).select(*ROW, "first", F.xxhash64("text").alias("hash"))
     suspects = hashed.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("hash")
-    rows = hashed.join(suspects, "hash").groupBy(*ROW).agg(F.collect_set("first").alias("suspects"))
+    rows = join_grouped(hashed, suspects, "hash").groupBy(*ROW).agg(F.collect_set("first").alias("suspects"))
     texts = line_chunks(keyed.join(rows, ROW), "suspects").where(F.array_contains("suspects", F.col("first")))
     texts = texts.select(*ROW, "first", "n", "text")
     first = texts.groupBy("text").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept <> last").select("text", "kept")
-    return texts.join(first, "text").where(place != F.col("kept")).groupBy(*ROW).agg(F.collect_set(F.struct("first", "n")).alias("removed"))
+    return join_grouped(texts, first, "text").where(place != F.col("kept")).groupBy(*ROW).agg(F.collect_set(F.struct("first", "n")).alias("removed"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

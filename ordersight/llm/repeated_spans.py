@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm.tables import read_table, stored
+from ordersight.llm.tables import join_grouped, read_table, stored
 from ordersight.llm.words import SPACES, Words, alphabet, chunks, find_words, stretch_hashes
 
 WINDOW = 35
@@ -104,13 +104,13 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     nodes = paths.groupBy("node").agg(F.count("*").alias("places"), F.min("path").alias("a"), F.max("path").alias("b"))
     nodes = nodes.where("places > 1").select("node", (F.col("a") != F.col("b")).alias("branches"))
     span = F.struct("first", "n")
-    marks = paths.join(nodes, "node").groupBy("key").agg(
+    marks = join_grouped(paths, nodes, "node").groupBy("key").agg(
         F.collect_set(F.when(~F.col("branches"), span)).alias("settled"), F.collect_set(F.when(F.col("branches"), span)).alias("branching")
     )
     marks = stored(marks, "repeated-paths")
     windows = spell_windows(keyed.join(marks.where(F.size("branching") > 0).select("key", "branching"), "key"))
     twice = windows.groupBy("window").agg(F.count("*").alias("places")).where("places > 1").select("window")
-    found = windows.join(twice, "window").groupBy("key").agg(F.collect_set("first").alias("found"))
+    found = join_grouped(windows, twice, "window").groupBy("key").agg(F.collect_set("first").alias("found"))
     single = F.transform("found", lambda first: F.struct(first.alias("first"), F.lit(1).cast("bigint").alias("n")))
     none = F.array().cast("array<struct<first: bigint, n: bigint>>")
     both = marks.select("key", "settled").join(found, "key", "left")

@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm.components import connected_components
-from ordersight.llm.tables import read_table, stored
+from ordersight.llm.tables import join_grouped, read_table, stored
 from ordersight.llm.words import SPACES, alphabet, chunks, find_words, mix, stretch_hashes
 
 SHINGLE = 5
@@ -260,7 +260,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
     members = stored(members.join(shareable(sets).where("4 * most >= 3 * n"), "node"), "signature-members")
 
     central = members.groupBy("signature").agg(F.min(F.struct(F.expr("n - most"), "node", "n", "most", "sketch")).alias("centre"))
-    pairs = members.join(central.select("signature", *(F.col("centre")[c].alias(c + "_a") for c in ("node", "n", "most", "sketch"))), "signature")
+    pairs = join_grouped(members, central.select("signature", *(F.col("centre")[c].alias(c + "_a") for c in ("node", "n", "most", "sketch"))), "signature")
     tested = stored(pairs.where(f"node_a <> node AND {POSSIBLE}").select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct(), "first-pairs")
     links = stored(linked_pairs(tested, sets), "first-links")
     components = connected_components(links)
@@ -269,7 +269,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
     # Of sets in different components, at least one is outside the signature's largest component.
     present = placed.groupBy("signature", "component").agg(F.count("*").alias("sets"))
     largest = present.groupBy("signature").agg(F.max(F.struct("sets", "component"))["component"].alias("main"), F.count("*").alias("components"))
-    placed = stored(placed.join(largest.where("components > 1").drop("components"), "signature"), "open-signatures")
+    placed = stored(join_grouped(placed, largest.where("components > 1").drop("components"), "signature"), "open-signatures")
     outside = placed.where("component <> main").select("signature", *(F.col(c).alias(c + "_a") for c in ("node", "n", "most", "sketch", "component")))
     pairs = outside.join(placed, "signature").where(f"component_a <> component AND (component = main OR node_a < node) AND {POSSIBLE}")
     pairs = pairs.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
@@ -277,7 +277,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
 
     joined = named.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = joined.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return joined.join(names, "component", "left").select(
+    return join_grouped(joined, names, "component", "left").select(
         "key", "doc_id", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

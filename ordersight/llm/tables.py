@@ -38,6 +38,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_grouped(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Joins rows with a table that was grouped by `key`, so that a key with many rows is split over tasks.
+
+    Spark splits a hot key only where both sides are moved for the join. A grouped
+    table lies in its key's partitions already and would stay there, and all rows
+    of a hot key would follow it into one task. Wrapped in a struct, the key is new
+    to Spark, and the small grouped side is moved as well.
+    """
+    wrapped = unused_name(rows, "wrapped_key")
+    few = grouped.select(F.struct(F.col(key).alias("k")).alias(wrapped), *(c for c in grouped.columns if c != key))
+    return rows.withColumn(wrapped, F.struct(F.col(key).alias("k"))).join(few, wrapped, how).drop(wrapped)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text as an array; empty for a null text.
 

@@ -45,6 +45,8 @@ def join_grouped(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inne
     table lies in its key's partitions already and would stay there, and all rows
     of a hot key would follow it into one task. Wrapped in a struct, the key is new
     to Spark, and the small grouped side is moved as well.
+
+    Null keys meet each other, unlike in a plain join.
     """
     wrapped = unused_name(rows, "wrapped_key")
     few = grouped.select(F.struct(F.col(key).alias("k")).alias(wrapped), *(c for c in grouped.columns if c != key))

@@ -1,28 +1,32 @@
-"""Removal of repeated passages by content-defined chunks of lines.
+"""Removal of repeated passages: content-defined chunks of lines, and every pair of neighbouring lines.
 
 A text is cut into chunks of lines where a rolling hash over two neighbouring
 lines hits a fixed pattern. The cuts depend on nearby lines only, so a passage
-is cut alike wherever it stands and whatever was inserted before it. Chunks of
-several lines that occur more than once in the whole corpus are removed, but
-for the first occurrence (lowest ``doc_id``, then the earliest line).
-
-Chunks are first counted by hash, which moves no text. Only chunks whose hash
+is cut alike wherever it stands and whatever was inserted before it. Long
+passages are compared by such chunks. Short ones, and the edges of long ones,
+share a chunk with other lines; they are found by comparing each line together
+with the next. So any two lines that follow each other at an earlier place too
+(lowest ``doc_id``, then the earliest line) are removed, and every line stays
+at least where it stands first.
+
+Passages are first counted by hash, which moves no text. Only those whose hash
 repeats are then compared byte by byte, by grouping on the text itself: copies
 meet in each task before anything is moved, so a passage that a third of all
-documents share is no task's burden.
+documents share is no task's burden. Pairs inside a repeated chunk go with it
+and aren't compared again.
 
-Defined results: null and empty texts have no chunks and stay as they are;
-chunks with fewer than two lines that hold words stay; rows with equal id and
-text are treated alike; an empty table stays empty; other columns are passed
-through.
+Defined results: null and empty texts have no passages and stay as they are; a
+single repeated line stays; lines without words don't count as neighbours, and
+go if they lie inside a removed passage; rows with equal id and text are
+treated alike; an empty table stays empty; other columns are passed through.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm.tables import join_grouped, read_table
+from ordersight.llm.tables import A_WORD_CHARACTER, join_grouped, read_table
 
 # One line pair in this many ends a chunk.
 ONE_CUT_IN = 4
@@ -36,46 +40,65 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     )
 
 
-def line_chunks(keyed: DataFrame, *columns: str | Column) -> DataFrame:
-    """The chunks of at least two lines with words: their first line, number of lines and text."""
-    df = keyed.select(*ROW, *columns, F.split("input.text", "\n").alias("lines"))
+def spoken_lines(keyed: DataFrame, *columns: str) -> DataFrame:
+    """The lines with words of each text, as `lines`. Passages are a first line and a number of lines among them."""
+    lines = F.filter(F.split("input.text", "\n"), lambda line: line.rlike(A_WORD_CHARACTER))
+    return keyed.select(*ROW, *columns, lines.alias("lines"))
+
+
+def wording(passage: str) -> str:
+    return f"array_join(slice(lines, {passage}.first + 1, {passage}.n), '\\n')"
+
+
+def hashed_passages(keyed: DataFrame) -> DataFrame:
+    """`first`, `n` and `hash` of all pairs of lines and of all chunks that are longer."""
     # A cut before line i depends on the two lines before it.
-    df = df.withColumn("cuts", F.expr(f"""
+    df = spoken_lines(keyed).withColumn("cuts", F.expr(f"""
         concat(array(0), filter(sequence(1, size(lines)), i ->
             i = size(lines) OR (i > 1 AND pmod(xxhash64(get(lines, i - 2), get(lines, i - 1)), {ONE_CUT_IN}) = 0)))
     """))
-    df = df.withColumn("parts", F.expr("transform(slice(cuts, 2, size(cuts) - 1), (cut, i) -> slice(lines, get(cuts, i) + 1, cut - get(cuts, i)))"))
-    chunk = F.expr(r"""
-        transform(parts, (part, i) -> struct(get(cuts, i) AS first, size(part) AS n,
-            size(filter(part, line -> line rlike '[^\\x20\\x09-\\x0D]')) AS spoken, array_join(part, '\n') AS text))
+    df = df.withColumn("passages", F.expr("""
+        concat(filter(transform(slice(cuts, 2, size(cuts)), (cut, i) -> struct(get(cuts, i) AS first, cut - get(cuts, i) AS n)), c -> c.n > 2),
+            transform(slice(lines, 2, size(lines)), (line, i) -> struct(i AS first, 2 AS n)))
+    """))
+    hashed = F.expr(f"transform(passages, p -> struct(p.first AS first, p.n AS n, xxhash64({wording('p')}) AS hash))")
+    return df.select(*ROW, F.explode(hashed).alias("p")).select(*ROW, "p.first", "p.n", "p.hash")
+
+
+def repeated_passages(keyed: DataFrame) -> DataFrame:
+    """For each row key the passages to remove, as `removed`: an array of first line and number of lines."""
+    place, passage = F.struct(*ROW, "first"), F.struct("first", "n")
+    hashed = hashed_passages(keyed)
+    suspects = hashed.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept <> last").select("hash", "kept")
+    rows = join_grouped(hashed, suspects, "hash").groupBy(*ROW).agg(
+        F.collect_set(F.when(F.col("n") == 2, F.col("first"))).alias("pairs"),
+        F.collect_set(F.when(F.col("n") > 2, passage)).alias("chunks"),
+        F.collect_set(F.when((F.col("n") > 2) & (place != F.col("kept")), passage)).alias("copies"),
+    )
+    compared = F.expr("""
+        concat(chunks, transform(array_except(pairs, flatten(transform(copies, c -> sequence(c.first, c.first + c.n - 2)))),
+            i -> struct(i AS first, 2 AS n)))
     """)
-    return df.select(*ROW, *columns, F.explode(chunk).alias("chunk")).where("chunk.spoken > 1").select(*ROW, *columns, "chunk.first", "chunk.n", "chunk.text")
-
-
-def repeated_chunks(keyed: DataFrame) -> DataFrame:
-    """For each row key the chunks to remove, as `removed`: an array of first line and number of lines."""
-    place = F.struct(*ROW, "first")
-    hashed = line_chunks(keyed).select(*ROW, "first", F.xxhash64("text").alias("hash"))
-    suspects = hashed.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("hash")
-    rows = join_grouped(hashed, suspects, "hash").groupBy(*ROW).agg(F.collect_set("first").alias("suspects"))
-    texts = line_chunks(keyed.join(rows, ROW), "suspects").where(F.array_contains("suspects", F.col("first")))
-    texts = texts.select(*ROW, "first", "n", "text")
+    texts = spoken_lines(keyed.join(rows.select(*ROW, compared.alias("compared")), ROW), "compared")
+    texts = texts.select(*ROW, "lines", F.explode("compared").alias("p")).select(*ROW, "p.first", "p.n", F.expr(wording("p")).alias("text"))
     first = texts.groupBy("text").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept <> last").select("text", "kept")
-    return join_grouped(texts, first, "text").where(place != F.col("kept")).groupBy(*ROW).agg(F.collect_set(F.struct("first", "n")).alias("removed"))
+    return join_grouped(texts, first, "text").where(place != F.col("kept")).groupBy(*ROW).agg(F.collect_set(passage).alias("removed"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Each row as struct `input`, with `text` as it is after the removal and `n_removed` lines gone."""
     keyed = with_row_key(docs)
-    joined = keyed.join(repeated_chunks(keyed), ROW, "left")
-    left = F.expr(r"""
-        array_join(filter(split(input.text, '\n'), (line, i) ->
-            NOT exists(removed, chunk -> i >= chunk.first AND i < chunk.first + chunk.n)), '\n')
-    """)
-    n = F.aggregate("removed", F.lit(0).cast("long"), lambda a, chunk: a + chunk["n"])
-    return joined.select(
-        "input", F.when(F.col("removed").isNull(), F.col("input.text")).otherwise(left).alias("text"), F.coalesce(n, F.lit(0)).alias("n_removed")
-    )
+    df = keyed.join(repeated_passages(keyed), ROW, "left").select("input", "removed")
+    df = df.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("input.text", "\n")))
+    df = df.withColumn("spoken", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("lines", i).rlike(A_WORD_CHARACTER)))
+    df = df.withColumn("left", F.expr("""
+        array_except(sequence(0, size(lines) - 1),
+            flatten(transform(removed, p -> sequence(get(spoken, p.first), get(spoken, p.first + p.n - 1)))))
+    """))
+    left = F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n")
+    n = (F.size("lines") - F.size("left")).cast("long")
+    unchanged = F.col("removed").isNull()
+    return df.select("input", F.when(unchanged, F.col("input.text")).otherwise(left).alias("text"), F.when(unchanged, 0).otherwise(n).alias("n_removed"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

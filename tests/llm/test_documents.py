@@ -76,8 +76,26 @@ def test_repeated_line_chunks(spark):
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     got = {r.doc_id: r for r in line_chunks.without_repeats(docs).select("input.doc_id", "text", "n_removed").collect()}
     assert [got[i].text for i in (0, 2, 3, 4)] == [rows[0], rows[2], None, ""]
-    left = got[1].text.split("\n")
-    assert got[1].n_removed >= 4 and left[0] == "Beta." and left[-1] == "Psi." and len(left) + got[1].n_removed == 14
+    assert got[1].n_removed == 12 and got[1].text == "Beta.\nPsi."
+
+
+def test_repeated_lines_against_all_pairs(spark):
+    plain = [t for t in texts() if t]
+    short = ["\n".join(t.split("\n")[-2:]) for t in plain[:30]]
+    rows = [*plain, *(f"Before {i}.\n{t}\nAfter {i}." for i, t in enumerate(short)), *(t.replace("\n", "\n \n") for t in plain[30:50]), "\n\nA.\n\nB.\n", "A.\nB.\nC."]
+    seen, want = set(), {}
+    for doc, text in enumerate(rows):
+        lines = text.split("\n")
+        spoken = [i for i, line in enumerate(lines) if SPACE.search(line)]
+        gone = set()
+        for a, b in zip(spoken, spoken[1:]):
+            if (lines[a], lines[b]) in seen:
+                gone |= set(range(a, b + 1))
+            seen.add((lines[a], lines[b]))
+        want[doc] = len(gone), "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_removed, r.text) for r in line_chunks.without_repeats(docs).select("input.doc_id", "text", "n_removed").collect()}
+    assert got == want
 
 
 @pytest.mark.parametrize("limit", [20_000, 30])

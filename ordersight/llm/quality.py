@@ -1,7 +1,9 @@
 """Line-first cleaning of documents.
 
 Every line is judged by itself: by its punctuation, by whether it looks like
-navigation, and by whether it is boilerplate. Lines that fail are removed, and
+navigation, and by whether it is boilerplate. Where a sentence runs on over
+several lines, as in text wrapped at a fixed width, one sentence mark counts
+for all of them. Lines that fail are removed, and
 a document that loses too much of its text is rejected as a whole. A few
 counts over the whole text reject very short and highly repetitive documents
 before that.
@@ -26,8 +28,13 @@ MAX_REPEATED_PERCENT = 20
 # A document is rejected when its failed lines hold more than this share of its text.
 MAX_REMOVED_PERCENT = 30
 
-# Prose ends a sentence somewhere in the line.
-SENTENCE_MARK = "[.!?…。]"
+# Prose ends a sentence somewhere in the line, or in those that it runs on to. With the marks of Greek, Armenian, Arabic,
+# Urdu, Indic, Tibetan, Burmese, Ethiopic, Khmer and East Asian scripts.
+SENTENCE_MARK = "[.!?…\u037e\u0589\u061f\u06d4\u0964\u0965\u0f0d\u0f0e\u104a\u104b\u1362\u1367\u17d4\u17d5\u203c-\u203d\u2047-\u2049。｡．！？]"
+# A blank line, or one that goes on in lower case.
+GOES_ON = r"^[\x20\x09-\x0D]*(?:\p{Ll}|\z)"
+# Shorter lines aren't taken for text wrapped at a fixed width.
+MIN_WRAPPED = 30
 # Doubled marks, as in shouted advertising.
 SHOUT = r"[!?]{2}"
 # Separators between the entries of a menu or a breadcrumb trail.
@@ -41,18 +48,43 @@ NOTICE = (
 )
 
 
-def line_passes(line: Column) -> Column:
+def runs_on(before: Column, line: Column, after: Column) -> Column:
+    """Whether a line's last sentence goes on in the line after it.
+
+    It does if that starts in lower case, or if its first word had no room left
+    in this line, going by the lines around.
+    """
+    length = F.char_length(line)
+    needed = length + 1 + F.char_length(F.substring_index(F.trim(after), " ", 1))
+    wrapped = (length >= MIN_WRAPPED) & (needed > F.char_length(after)) & (needed > F.coalesce(F.char_length(before), F.lit(0)))
+    return ~F.substring(line, -3, 3).rlike(SENTENCE_MARK) & (after.rlike(GOES_ON) | wrapped)
+
+
+def line_passes(line: Column, ends: Column, run_length: Column) -> Column:
     """Whether one line is kept. Lines without a word are layout and always pass.
 
+    `ends` says whether the lines that run on into each other hold a sentence mark, `run_length` how long they are.
     Marks are only counted in lines that hold any, which few lines do.
     """
     length = F.char_length(line)
     few = lambda mark, apart: F.regexp_count(line, F.lit(mark)) * apart <= length
     marks = few(SHOUT, 30) & few(MENU_SEPARATOR, 36) & few(SYMBOL, 30)
-    passes = line.rlike(SENTENCE_MARK) & (~line.rlike(f"{SHOUT}|{MENU_SEPARATOR}|{SYMBOL}") | marks) & ((length > NOTICE_LENGTH) | ~line.rlike(NOTICE))
+    passes = ends & (~line.rlike(f"{SHOUT}|{MENU_SEPARATOR}|{SYMBOL}") | marks) & ((run_length > NOTICE_LENGTH) | ~line.rlike(NOTICE))
     return passes | ~line.rlike(A_WORD_CHARACTER)
 
 
+def _with_good_lines(df: DataFrame) -> DataFrame:
+    """Adds `good`: the lines that pass, in order."""
+    line = lambda i: F.get("lines", i)
+    last = lambda i: (i == F.size("lines")) | ~runs_on(line(i - 2), line(i - 1), line(i))
+    df = df.withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("lines")), last))
+    df = df.withColumn("runs", F.expr("transform(ends, (end, i) -> slice(lines, coalesce(get(ends, i - 1), 0) + 1, end - coalesce(get(ends, i - 1), 0)))"))
+    df = df.withColumn("runs", F.transform("runs", lambda run: F.struct(
+        run.alias("lines"), F.exists(run, lambda x: x.rlike(SENTENCE_MARK)).alias("ends"), F.char_length(F.array_join(run, " ")).alias("length")
+    )))
+    return df.withColumn("good", F.flatten(F.transform("runs", lambda run: F.filter(run["lines"], lambda x: line_passes(x, run["ends"], run["length"])))))
+
+
 def _with_repeated_words(df: DataFrame) -> DataFrame:
     """Adds `n_repeat_words`: words inside a five-word window that the same text holds at least twice.
 
@@ -87,7 +119,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     df = docs.select(F.struct("*").alias("input"), words_of(F.col("text")).alias("words"), F.split(text, "\n").alias("lines"))
     df = _with_repeated_words(df)
     df = df.withColumn("spoken", F.filter("lines", lambda line: line.rlike(A_WORD_CHARACTER)))
-    df = df.withColumn("good", F.filter("lines", line_passes))
+    df = _with_good_lines(df)
     original = F.coalesce(F.col("input.text"), F.lit(""))
     df = df.select(
         "input",

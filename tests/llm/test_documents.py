@@ -1,6 +1,8 @@
 """Document operators against plain Python over small corpora with odd rows."""
 
+import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -37,6 +39,21 @@ def test_failed_lines_go_and_clean_documents_stay(spark):
     assert set(kept) == {0, 1} and kept[1].text == good and kept[1].n_chars == len(good) and kept[1].key == "own"
 
 
+def test_wrapped_text_and_other_scripts_stay(spark):
+    plain = [t for t in texts()[:60] if len(t.split()) > 40]
+    wrapped = ["\n".join(textwrap.fill(line, width) for line in t.split("\n")) for t in plain for width in (40, 72, 80)]
+    # Made-up words in Hindi and Arabic letters, and full-width marks.
+    rng = random.Random(4)
+    word = lambda first: "".join(chr(first + rng.randrange(25)) for _ in range(3))
+    scripts = ["\n".join(" ".join(word(first) for _ in range(12)) + mark for _ in range(4)) for first, mark in ((0x915, " \u0964"), (0x628, "\u061f"), (0x4E00, "\uff1f"))]
+    titles = [t.title() for t in wrapped if t.isascii()]
+    rows = [*plain, *wrapped, *scripts, *titles]
+    menu = "\n".join("home news sport weather contact about help shop blog jobs press".split())
+    docs = spark.createDataFrame(list(enumerate([*rows, menu, f"{rows[0]}\n{menu}"])), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in quality.clean_documents(docs).collect()}
+    assert got == dict(enumerate(rows)) | {len(rows) + 1: rows[0]}
+
+
 def test_long_repeats_against_all_windows(spark):
     docs = documents(spark)
     rows = [(r.doc_id, SPACE.findall(r.text or "")) for r in docs.collect()]

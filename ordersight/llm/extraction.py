@@ -9,7 +9,9 @@ is at least that dense, the subtree with the largest sum belongs to the main
 text. So an article in several parts is found whole, and a thin menu isn't.
 
 Parts that say what they are, such as ``nav``, ``aside`` or a ``div`` of class
-``comments``, are left out before anything is measured.
+``comments``, are left out before anything is measured. A name only counts as a
+whole, so ``has-sidebar`` is no sidebar, and never for a part that holds the
+article, or most of the text of a page without one: density decides there.
 
 Pages are handled one by one where they are read, without a shuffle.
 
@@ -41,6 +43,9 @@ ASIDE_NAMES = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice popup promo promotion related respond share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside them in a name, as in `comments-area`.
+PLACES = frozenset("area bar block body bottom box container inner item left list right section site slot top unit wrap wrapper".split())
+ARTICLES = ("article", "main")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
@@ -50,17 +55,24 @@ GROUPS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
           "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 
 
+def names_aside(names: str) -> bool:
+    """Whether one of the names in a class, id or role says that the element is no main text."""
+    parts = ({w for w in re.split(r"[^a-z]+", name) if w} for name in names.lower().split())
+    return any(p & ASIDE_NAMES and p <= ASIDE_NAMES | PLACES for p in parts)
+
+
 class Page(HTMLParser):
     """A page's elements in order, each after its parent, and its pieces of text."""
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.parents, self.tags, self.linked, self.aside = [-1], ["body"], [False], [False]
+        self.parents, self.tags, self.linked, self.aside, self.named = [-1], ["body"], [False], [False], [False]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.open, self.block = [0], 0
         # A tag cut off at the end of the page is no text.
         self.feed(re.sub(r"<[/!?a-zA-Z][^<>]*\Z", "", html))
         self.close()
+        self._leave_out_named()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -76,12 +88,12 @@ class Page(HTMLParser):
         if tag in GROUPS:
             self._close(*GROUPS[tag])
         parent = self.open[-1]
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        header = tag == "header" and not any(self.tags[n] in ("article", "main") for n in self.open)
+        header = tag == "header" and not any(self.tags[n] in ARTICLES for n in self.open)
         self.parents.append(parent)
         self.tags.append(tag)
         self.linked.append(tag == "a" or self.linked[parent])
-        self.aside.append(self.aside[parent] or header or tag in ASIDES or bool(names & ASIDE_NAMES))
+        self.aside.append(self.aside[parent] or header or tag in ASIDES)
+        self.named.append(any(k in ("class", "id", "role") and v and names_aside(v) for k, v in attrs))
         self.open.append(len(self.tags) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -97,6 +109,26 @@ class Page(HTMLParser):
             if self.tags[self.open[depth]] in within:
                 return
 
+    def _leave_out_named(self) -> None:
+        """Drops the parts whose names say that they are no main text."""
+        if not any(self.named):
+            return
+        chars = [0] * len(self.tags)
+        for element, _, text in self.texts:
+            chars[element] += len(text.strip())
+        chars = summed(chars, self.parents)
+        # The article is the one with the most text; comments and teasers can be articles too.
+        articles = [i for i, tag in enumerate(self.tags) if tag in ARTICLES and chars[i] and not self.named[i]]
+        article = max(articles, key=chars.__getitem__, default=-1)
+        holders, i = set(), article
+        while i >= 0:
+            holders.add(i)
+            i = self.parents[i]
+        for i in range(1, len(self.tags)):
+            named = self.named[i] and i not in holders and (article >= 0 or 2 * chars[i] <= chars[0])
+            self.aside[i] |= named or self.aside[self.parents[i]]
+        self.texts = [t for t in self.texts if not self.aside[t[0]]]
+
     def handle_data(self, data: str) -> None:
         if not self.aside[self.open[-1]]:
             self.texts.append((self.open[-1], self.block, data))

@@ -45,6 +45,17 @@ def test_main_text_of_pages():
     assert extraction.main_text("<div>" * 3000 + "deep text") == "deep text"
 
 
+def test_names_that_only_contain_a_word_keep_the_article():
+    article = "<p>First part of the text, which is long enough.</p><p>Second part of the text, also long.</p>"
+    want = "First part of the text, which is long enough.\nSecond part of the text, also long."
+    comments = '<div class="comments-area"><article class="comment-body"><p>A comment.</p></article></div>'
+    for name in ("content has-sidebar", "no-sidebar", "post no-comments", "sidebar-right", "sidebar"):
+        assert extraction.main_text(f'<body><div class="{name}"><div>{article}</div></div>{comments}</body>') == want
+        assert extraction.main_text(f'<body><div id="{name}"><article>{article}</article>{comments}</div></body>') == want
+    long = f'<div id="comments">{"<p>A long comment on the text.</p>" * 20}</div>'
+    assert extraction.main_text(f"<body><article>{article}</article>{long}</body>") == want
+
+
 def test_best_fit_decreasing_against_a_search():
     rng = random.Random(2)
     for _ in range(200):

@@ -193,8 +193,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = LENGTH, paylo
         for batch in batches:
             for part in chunks(batch, size=TEXT_BYTES):
                 ids, edges = tokenizer.encode(part.column("text"))
-                for doc, first, last in zip(part.column("doc_id").to_pylist(), edges, edges[1:]):
-                    tokens = ids[first:last].tobytes() + end
+                for doc, begin, stop in zip(part.column("doc_id").to_pylist(), edges, edges[1:]):
+                    tokens = ids[begin:stop].tobytes() + end
                     total = len(tokens) // 4
                     for start in range(0, total, length):
                         piece = tokens[4 * start : 4 * (start + length)]

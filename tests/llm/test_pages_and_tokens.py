@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from ordersight.llm import extraction, packing, training_order, url_rules
 from ordersight.llm.tables import stored
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, texts
 
 needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names the vocabularies")
 
@@ -99,6 +99,32 @@ def test_packed_ids_are_the_tokenizers(spark):
     assert whole and set(whole) <= set(want)
 
 
+@needs_vocabulary
+def test_packed_rows_over_many_tasks(spark):
+    """Every returned column against plain Python: ids, places and checksums of all pieces."""
+    docs = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string").repartition(32)
+    tokenizer = Tokenizer.from_file(packing.default_vocabulary())
+    pieces = packing.pack_documents(docs, packing.default_vocabulary(), 128, payload=zlib.crc32, payload_type="ids_crc32 bigint").collect()
+    by_doc, by_sequence = {}, {}
+    for p in pieces:
+        by_doc.setdefault(p.doc_id, []).append(p)
+        by_sequence.setdefault(p.sequence_id, []).append((p.offset, p.length))
+    for r in docs.collect():
+        ids, at = np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, packing.END_ID], "<u4"), 0
+        for p in sorted(by_doc.pop(r.doc_id), key=lambda p: p.start):
+            assert (p.start, p.doc_tokens, p.ids_crc32) == (at, len(ids), zlib.crc32(ids[at : at + p.length].tobytes()))
+            at += p.length
+        assert at == len(ids)
+    assert not by_doc
+    for places in by_sequence.values():
+        at = 0
+        for offset, length in sorted(places):
+            assert offset == at
+            at += length
+        assert at <= 128
+    assert packing.pack_documents(docs.limit(0), packing.default_vocabulary()).count() == 0
+
+
 def test_permutation():
     for n in (1, 2, 3, 100, 4097):
         assert sorted(training_order.permute(np.arange(n), n, 5).tolist()) == list(range(n))

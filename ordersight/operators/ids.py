@@ -29,10 +29,12 @@ def assign_ids(
     key: str,
     order_by: Sequence[str],
     partitions: int | None = None,
+    top: int | None = None,
 ) -> DataFrame:
     """Fill NULL `key` values with max(existing key) + 1, + 2, ... in `order_by` order.
 
-    Ordering is ascending with NULLs first. Existing keys, repeated or not,
+    `top` continues after that key instead, for rows that will join a table
+    which holds the keys so far. Ordering is ascending with NULLs first. Existing keys, repeated or not,
     are kept; rows keep their columns and order of columns. `df` should be
     a scan (or other deterministic input): rows equal in every ordering
     column are told apart by their position in the input, so a large group
@@ -40,7 +42,7 @@ def assign_ids(
     if a partition is recomputed.
     """
     columns = df.columns
-    top = df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
+    top = df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar() if top is None else F.lit(top)
     keyed = df.where(F.col(key).isNotNull())
     keyless = df.where(F.col(key).isNull()).withColumn("_tie", F.monotonically_increasing_id())
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -64,3 +66,8 @@ def assign_ids(
         key, (top + F.col("_offset") + F.col("_row") + 1).cast("bigint")
     )
     return keyed.select(*columns).unionByName(numbered.select(*columns))
+
+
+def largest_id(df: DataFrame, key: str = "id") -> int:
+    """The largest key of a table, 0 if it has none."""
+    return df.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]

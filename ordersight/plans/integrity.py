@@ -189,3 +189,63 @@ def _column_violations_sql() -> str:
 
 
 COLUMN_VIOLATIONS_SQL = _column_violations_sql()
+
+
+def _broken(df: DataFrame, table: str, **rules: F.Column) -> DataFrame:
+    """One row for each record of `df` and rule that it breaks."""
+    names = F.filter(F.array(*[F.when(test, F.lit(name)) for name, test in rules.items()]), lambda x: x.isNotNull())
+    return df.select(F.lit(table).alias("table_name"), "record_id", F.explode(names).alias("rule"))
+
+
+def _facts(*sources: tuple[DataFrame, str, dict[str, F.Column]]) -> DataFrame:
+    """All that several tables say about a record, in one row per record.
+
+    Each source gives a table, the column that names the record, and facts about
+    it. Tasks sum up what they hold of a record before anything is moved, so all
+    rules share one shuffle whatever their number.
+    """
+    names = dict.fromkeys(name for _, _, facts in sources for name in facts)
+    rows = [
+        df.select(F.col(key).alias("record_id"), *(facts.get(n, F.lit(None)).alias(n) for n in names)).where("record_id IS NOT NULL")
+        for df, key, facts in sources
+    ]
+    return _union(rows).groupBy("record_id").agg(*(F.max(n).alias(n) for n in names))
+
+
+@job
+def workflow_violations(t: TableSet) -> DataFrame:
+    """Sales and purchase records whose state skips a step that the order process demands."""
+    yes = F.lit(True)
+    state = {"known": yes, "status_id": F.col("status_id").cast("int")}
+    sales = _facts(
+        (t["sales_orders"], "id", {**state, "shipped": F.col("shipped_date").isNotNull()}),
+        (t["invoices"], "order_id", {"invoiced": yes}),
+        (t["order_details"], "order_id", {"lined": yes}),
+    )
+    purchases = _facts((t["purchase_orders"], "id", state), (t["purchase_order_details"], "purchase_order_id", {"lined": yes}))
+    received = t["purchase_order_details"].withColumnRenamed("id", "record_id")
+    missing = lambda fact: F.col(fact).isNull()
+    return _union([
+        _broken(
+            sales.where("known"), "sales_orders",
+            shipped_not_invoiced=F.col("status_id").isin(2, 3) & missing("invoiced"),
+            closed_not_shipped=(F.col("status_id") == 3) & ~F.col("shipped"),
+            invoiced_without_lines=F.col("invoiced") & missing("lined"),
+        ),
+        _broken(purchases.where("known"), "purchase_orders", approved_without_lines=F.col("status_id").isin(2, 3) & missing("lined")),
+        _broken(received, "purchase_order_details", posted_not_received=F.col("posted_to_inventory") & missing("date_received")),
+    ])
+
+
+WORKFLOW_VIOLATIONS_SQL = """
+WITH o AS (SELECT DISTINCT id, status_id, shipped_date, id IN (SELECT order_id FROM invoices WHERE order_id IS NOT NULL) AS invoiced,
+                  id IN (SELECT order_id FROM order_details) AS lined
+           FROM sales_orders)
+SELECT 'sales_orders' AS table_name, id AS record_id, 'shipped_not_invoiced' AS rule FROM o WHERE status_id IN (2, 3) AND NOT invoiced
+UNION ALL SELECT 'sales_orders', id, 'closed_not_shipped' FROM o WHERE status_id = 3 AND shipped_date IS NULL
+UNION ALL SELECT 'sales_orders', id, 'invoiced_without_lines' FROM o WHERE invoiced AND NOT lined
+UNION ALL SELECT 'purchase_orders', id, 'approved_without_lines' FROM purchase_orders
+WHERE status_id IN (2, 3) AND id NOT IN (SELECT purchase_order_id FROM purchase_order_details)
+UNION ALL SELECT 'purchase_order_details', id, 'posted_not_received' FROM purchase_order_details
+WHERE posted_to_inventory AND date_received IS NULL
+"""

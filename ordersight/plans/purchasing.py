@@ -1,15 +1,17 @@
 """Purchasing jobs: open and received purchase lines, spend, lead times, approvals.
 
 Purchase lines are unique by id; they reach suppliers through their purchase
-order's supplier_id (there is no supplier table).
+order's supplier_id.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.functions.measures import day_span, display_name, half_even, mean_half_up, month_key
+from ordersight.functions.measures import day_span, display_name, half_even, mean_half_up, month_key, ratio_half_even
 from ordersight.plans.inventory import active_purchase_lines
 from ordersight.sources.tables import TableSet, job
 
@@ -249,3 +251,41 @@ FROM b
 
 
 SUPPLIER_PRODUCT_COVERAGE_SQL = _coverage_sql()
+
+
+@job
+def supplier_scorecard(t: TableSet, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Purchase value and punctuality of every supplier, with or without purchases.
+
+    Lines are judged by calendar date against their order's expected date; those
+    still to be received are overdue once that date has passed.
+    """
+    expected, received = F.to_date("expected_date"), F.to_date("date_received")
+    sums = _lines_with_orders(t, "supplier_id", "expected_date").groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum(_line_value()).alias("spend"),
+        F.count_if(received <= expected).alias("on_time_lines"),
+        F.count_if(received > expected).alias("late_lines"),
+        F.count_if(received.isNull() & (expected < F.lit(as_of))).alias("overdue_lines"),
+    )
+    suppliers = t["suppliers"].select(F.col("id").alias("supplier_id"), "company", "country_region")
+    scored = suppliers.join(sums, "supplier_id", "left").na.fill(0, ["line_count", "on_time_lines", "late_lines", "overdue_lines"])
+    judged = F.col("on_time_lines") + F.col("late_lines") + F.col("overdue_lines")
+    return scored.select(
+        "supplier_id", "company", "country_region", "line_count", half_even(F.coalesce("spend", F.lit(0)), 2).alias("spend"),
+        "on_time_lines", "late_lines", "overdue_lines", ratio_half_even(F.col("on_time_lines"), judged, scale=0).alias("on_time_pct"),
+    )
+
+
+SUPPLIER_SCORECARD_SQL = """
+WITH l AS (SELECT po.supplier_id, CAST(d.quantity * d.unit_cost AS DECIMAL(38,8)) AS value,
+                  CAST(po.expected_date AS DATE) AS expected, CAST(d.date_received AS DATE) AS received
+           FROM purchase_order_details d JOIN purchase_orders po ON d.purchase_order_id = po.id),
+c AS (SELECT s.id AS supplier_id, s.company, s.country_region, COUNT(l.value) AS line_count,
+             CAST(round_even(COALESCE(SUM(l.value), 0), 2) AS DECIMAL(38,2)) AS spend,
+             COUNT(*) FILTER (received <= expected) AS on_time_lines, COUNT(*) FILTER (received > expected) AS late_lines,
+             COUNT(*) FILTER (received IS NULL AND expected < DATE '2025-01-01') AS overdue_lines
+      FROM suppliers s LEFT JOIN l ON l.supplier_id = s.id GROUP BY ALL)
+SELECT *, round_even(CAST(100 * on_time_lines AS DECIMAL(18,6)) / nullif(on_time_lines + late_lines + overdue_lines, 0), 1) AS on_time_pct
+FROM c
+"""

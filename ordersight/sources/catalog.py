@@ -1,4 +1,4 @@
-"""Creating the order database's namespace and its typed, empty tables in the catalog."""
+"""The order database in the catalog: creating its typed, empty tables, and listing what a database holds."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.session import fresh_folder
@@ -50,3 +50,19 @@ def schema_create(t: TableSet, database: str | None = None, replace: bool = True
     """Create the order database's namespace (dropped first with `replace`) and describe it."""
     name = database or f"order_db_{uuid.uuid4().hex[:12]}"
     return create_tables(t, name, fresh_folder(t.spark, "catalog"), replace=replace)
+
+
+def list_tables(spark: SparkSession, database: str | None = None, folder: str | None = None) -> DataFrame:
+    """Every table found in a catalog namespace, or among the parquet tables of a folder, with its number of columns.
+
+    Nothing but the place is given: tables that the library doesn't know are
+    listed too, and so are empty ones. Only metadata is read.
+    """
+    if database is None:
+        t = TableSet(spark, folder)
+        found = {name: t.stored(name) for name in t.names()}
+    else:
+        tables = [x.name for x in spark.catalog.listTables(database) if not x.isTemporary]
+        found = {name: spark.table(f"`{database}`.`{name}`") for name in tables}
+    rows = [(name.lower(), len(df.columns)) for name, df in found.items()]
+    return spark.createDataFrame(rows, "table_name string, column_count int")

@@ -88,13 +88,8 @@ def insert_lines(lines: DataFrame, table: str) -> DataFrame:
     return lines.where(F.col("text").startswith(prefix)).withColumn("complete", F.col("text").endswith(");"))
 
 
-def parse_inserts(lines: DataFrame, table: str, columns: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Typed rows of `table` from the complete insert lines of a backup.
-
-    `lines` has columns line_no and text. Every tuple is one row; values that
-    do not fit their type (such as 31 April) become NULL while the row stays.
-    """
-    columns = columns or DUMP_COLUMNS[table]
+def insert_fields(lines: DataFrame, table: str) -> DataFrame:
+    """`line_no, raw` for every tuple of the complete insert lines; `raw` holds its values as written, quotes included."""
     prefix = insert_prefix(table)
     complete = insert_lines(lines, table).where("complete")
     tuples = complete.select(
@@ -102,17 +97,25 @@ def parse_inserts(lines: DataFrame, table: str, columns: list[tuple[str, str]] |
         F.posexplode(F.regexp_extract_all(F.expr(f"substring(text, {len(prefix) + 1})"), F.lit(TUPLE_PATTERN), 0))
         .alias("tuple_no", "tuple"),
     )
-    fields = tuples.select(
+    return tuples.select(
         "line_no",
-        "tuple_no",
         F.regexp_extract_all(
             F.expr("substring(tuple, 2, length(tuple) - 2)"), F.lit(FIELD_PATTERN), 0
         ).alias("raw"),
     )
+
+
+def parse_inserts(lines: DataFrame, table: str, columns: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Typed rows of `table` from the complete insert lines of a backup.
+
+    `lines` has columns line_no and text. Every tuple is one row; values that
+    do not fit their type (such as 31 April) become NULL while the row stays.
+    """
+    columns = columns or DUMP_COLUMNS[table]
     typed = [
         _decode(F.element_at("raw", i + 1)).try_cast(kind).alias(name) for i, (name, kind) in enumerate(columns)
     ]
-    return fields.select(*typed)
+    return insert_fields(lines, table).select(*typed)
 
 
 def create_columns(lines: DataFrame, table: str) -> list[tuple[str, str]]:
@@ -183,6 +186,51 @@ def database_restore(t: TableSet, out: str | None = None, tables: tuple[str, ...
     return spark.read.parquet(os.path.join(out, "manifest"))
 
 
+NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def fits_type(text: Column, kind: str) -> Column:
+    """Whether the whole text is a value of the Spark type `kind`. Decimals may have more places than the type keeps."""
+    if kind == "bigint":
+        return text.rlike(r"^[+-]?[0-9]+\z") & text.try_cast("bigint").isNotNull()
+    if kind.startswith("decimal"):
+        precision, scale = map(int, re.findall(r"\d+", kind))
+        # A wide type first: one that just fits would round a value up to one digit more.
+        value = F.abs(text.try_cast(f"decimal(38,{38 - precision})"))
+        return text.rlike(rf"^{NUMBER}\z") & F.coalesce(value < F.lit(10 ** (precision - scale)), F.lit(False))
+    if kind == "double":
+        return text.rlike(rf"^{NUMBER}\z") & (F.abs(text.try_cast("double")) < F.lit(float("inf")))
+    if kind == "timestamp_ntz":
+        return text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z") & text.try_cast("timestamp_ntz").isNotNull()
+    return F.lit(True)
+
+
+def misfits(lines: DataFrame, table: str) -> DataFrame:
+    """`line_no, table_name, column_name, value` for every value that doesn't fit its column's type."""
+    values = [
+        F.struct(F.lit(name).alias("column_name"), value.alias("value"), fits_type(value, kind).alias("fits"))
+        for i, (name, kind) in enumerate(DUMP_COLUMNS[table])
+        if kind != "string" and (value := _decode(F.element_at("raw", i + 1))) is not None
+    ]
+    found = insert_fields(lines, table).select("line_no", F.lit(table).alias("table_name"), F.explode(F.array(*values)).alias("v"))
+    return found.where("v.value IS NOT NULL AND NOT v.fits").select("line_no", "table_name", "v.column_name", "v.value")
+
+
+@job
+def backup_type_violations(t: TableSet, out: str | None = None) -> DataFrame:
+    """How many values of a backup's text don't fit their column's type, per table and column.
+
+    The values themselves are written to `out` with their line numbers, since
+    loading would turn them into NULLs.
+    """
+    out = out or fresh_folder(t.spark, "misfits")
+    lines = t["dump_lines"].select("line_no", "text")
+    found = misfits(lines, "customers").unionByName(misfits(lines, "order_details"))
+    found.write.parquet(out)
+    written = t.spark.read.schema(found.schema).parquet(out)
+    return written.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def _dump_rows_sql(table: str) -> str:
     prefix = insert_prefix(table)
     kinds = {"bigint": "BIGINT", "string": "VARCHAR", "double": "DOUBLE", "timestamp_ntz": "TIMESTAMP"}

@@ -44,6 +44,10 @@ TABLE_DDL: dict[str, str] = {
         "id BIGINT, company STRING, last_name STRING, first_name STRING, business_phone STRING, "
         "city STRING, country_region STRING"
     ),
+    "suppliers": (
+        "id BIGINT, company STRING, last_name STRING, first_name STRING, job_title STRING, "
+        "business_phone STRING, city STRING, country_region STRING"
+    ),
     "products": (
         "supplier_ids STRING, id BIGINT, product_code STRING, product_name STRING, description STRING, "
         "standard_cost DECIMAL(19,4), list_price DECIMAL(19,4), reorder_level INT, target_level INT, "
@@ -89,8 +93,8 @@ TABLE_DDL: dict[str, str] = {
     "dump_lines": "line_no BIGINT, text STRING",
 }
 
-# The twelve tables of the order database, in the order used by whole-set jobs.
-TABLE_NAMES: tuple[str, ...] = tuple(TABLE_DDL)
+# The twelve tables that whole-set jobs cover, in their order. Suppliers are only looked up.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in TABLE_DDL if name != "suppliers")
 
 # Primary key of each table.
 PRIMARY_KEYS: dict[str, str] = {name: "id" for name in TABLE_NAMES}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from ordersight.sources.tables import TABLE_NAMES, TableSet, schema_of
+from ordersight.sources.tables import TABLE_DDL, TableSet, schema_of
 
 
 def table_set(spark: SparkSession, **rows: list[dict]) -> TableSet:
@@ -13,7 +13,7 @@ def table_set(spark: SparkSession, **rows: list[dict]) -> TableSet:
     Tables not given are empty.
     """
     frames = {}
-    for name in TABLE_NAMES:
+    for name in TABLE_DDL:
         schema = schema_of(name)
         data = [tuple(r.get(f.name) for f in schema.fields) for r in rows.get(name, [])]
         frames[name] = spark.createDataFrame(data, schema)

@@ -9,11 +9,11 @@ with the next. So any two lines that follow each other at an earlier place too
 (lowest ``doc_id``, then the earliest line) are removed, and every line stays
 at least where it stands first.
 
-Passages are first counted by hash, which moves no text. Only those whose hash
-repeats are then compared byte by byte, by grouping on the text itself: copies
-meet in each task before anything is moved, so a passage that a third of all
-documents share is no task's burden. Pairs inside a repeated chunk go with it
-and aren't compared again.
+Passages are first counted by hash, which moves no text. Those whose hash
+repeats are then compared byte by byte: each wording is sent once per task, so
+a passage that a third of all documents share is no task's burden. If one hash
+turns out to stand for several wordings, only repeats of the same wording go.
+Pairs inside a repeated chunk go with it and aren't compared again.
 
 Defined results: null and empty texts have no passages and stay as they are; a
 single repeated line stays; lines without words don't count as neighbours, and
@@ -26,10 +26,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm.tables import A_WORD_CHARACTER, join_grouped, read_table
+from ordersight.llm.tables import A_WORD_CHARACTER, join_grouped, read_table, stored
 
 # One line pair in this many ends a chunk.
 ONE_CUT_IN = 4
+HASH = "xxhash64({})"
 # Rows are told apart by id and text.
 ROW = ["row_id", "row_text"]
 
@@ -61,28 +62,41 @@ def hashed_passages(keyed: DataFrame) -> DataFrame:
         concat(filter(transform(slice(cuts, 2, size(cuts)), (cut, i) -> struct(get(cuts, i) AS first, cut - get(cuts, i) AS n)), c -> c.n > 2),
             transform(slice(lines, 2, size(lines)), (line, i) -> struct(i AS first, 2 AS n)))
     """))
-    hashed = F.expr(f"transform(passages, p -> struct(p.first AS first, p.n AS n, xxhash64({wording('p')}) AS hash))")
+    hashed = F.expr(f"transform(passages, p -> struct(p.first AS first, p.n AS n, {HASH.format(wording('p'))} AS hash))")
     return df.select(*ROW, F.explode(hashed).alias("p")).select(*ROW, "p.first", "p.n", "p.hash")
 
 
 def repeated_passages(keyed: DataFrame) -> DataFrame:
     """For each row key the passages to remove, as `removed`: an array of first line and number of lines."""
-    place, passage = F.struct(*ROW, "first"), F.struct("first", "n")
+    place = F.struct(*ROW, "first")
     hashed = hashed_passages(keyed)
     suspects = hashed.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept <> last").select("hash", "kept")
+    copied, pair = place != F.col("kept"), F.col("n") == 2
     rows = join_grouped(hashed, suspects, "hash").groupBy(*ROW).agg(
-        F.collect_set(F.when(F.col("n") == 2, F.col("first"))).alias("pairs"),
-        F.collect_set(F.when(F.col("n") > 2, passage)).alias("chunks"),
-        F.collect_set(F.when((F.col("n") > 2) & (place != F.col("kept")), passage)).alias("copies"),
+        F.collect_set(F.when(pair, F.col("first"))).alias("pairs"),
+        F.collect_set(F.when(pair & copied, F.col("first"))).alias("copied_pairs"),
+        F.collect_set(F.when(~pair, F.struct("first", "n"))).alias("chunks"),
+        F.collect_set(F.when(~pair & copied, F.struct("first", "n"))).alias("copied_chunks"),
     )
-    compared = F.expr("""
-        concat(chunks, transform(array_except(pairs, flatten(transform(copies, c -> sequence(c.first, c.first + c.n - 2)))),
-            i -> struct(i AS first, 2 AS n)))
-    """)
-    texts = spoken_lines(keyed.join(rows.select(*ROW, compared.alias("compared")), ROW), "compared")
+    inside = "flatten(transform(copied_chunks, c -> sequence(c.first, c.first + c.n - 2)))"
+    passages = lambda chunks, pairs: F.expr(f"concat({chunks}, transform(array_except({pairs}, {inside}), i -> struct(i AS first, 2 AS n)))")
+    rows = stored(rows.select(*ROW, passages("chunks", "pairs").alias("compared"), passages("copied_chunks", "copied_pairs").alias("removed")), "repeated-passages")
+    return without_clashes(keyed, rows).select(*ROW, "removed").where(F.size("removed") > 0)
+
+
+def without_clashes(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """`rows`, where passages whose hash also belongs to another wording are only removed if their own wording was seen before."""
+    texts = spoken_lines(keyed.join(rows.select(*ROW, "compared"), ROW), "compared")
     texts = texts.select(*ROW, "lines", F.explode("compared").alias("p")).select(*ROW, "p.first", "p.n", F.expr(wording("p")).alias("text"))
-    first = texts.groupBy("text").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept <> last").select("text", "kept")
-    return join_grouped(texts, first, "text").where(place != F.col("kept")).groupBy(*ROW).agg(F.collect_set(passage).alias("removed"))
+    texts = texts.withColumn("hash", F.expr(HASH.format("text")))
+    clashes = texts.select("hash", "text").distinct().groupBy("hash").agg(F.count("*").alias("wordings")).where("wordings > 1").select("hash")
+    clashes = stored(clashes, "clashing-passages")
+    if clashes.isEmpty():
+        return rows
+    first = texts.join(clashes, "hash").groupBy("text").agg(F.min(F.struct(*ROW, "first", "n")).alias("p")).select("p.*")
+    first = first.groupBy(*ROW).agg(F.collect_list(F.struct("first", "n")).alias("original"))
+    originals = F.coalesce("original", F.array().cast("array<struct<first: int, n: int>>"))
+    return rows.join(first, ROW, "left").withColumn("removed", F.array_except("removed", originals))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -103,7 +117,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without repeated passages; a document of which no word is left is dropped."""
-    df = without_repeats(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    # A filter right on the text would be moved before the steps that make it, and repeat them for
+    # every line in its condition; it can't be moved before an explode.
+    df = without_repeats(docs).select(F.explode(F.array(F.struct("input", "text", "n_removed"))).alias("row")).select("row.*")
+    df = df.where((F.col("n_removed") == 0) | F.col("text").rlike(A_WORD_CHARACTER))
     changed = {"text": F.col("text"), "n_chars": F.when(F.col("n_removed") == 0, F.col("input")["n_chars"]).otherwise(F.char_length("text"))}
     return df.select(*[(changed[c] if c in changed else F.col("input")[c]).alias(c) for c in docs.columns])
 

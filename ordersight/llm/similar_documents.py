@@ -34,6 +34,8 @@ stays empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +52,8 @@ LETTERS = alphabet(SPACES, fold=True)
 BAND = 4
 # A set's sketch has this many 64-bit numbers. Each bit tells whether an odd number of the set's hashes fall on it.
 SKETCH = 8
+# Signatures are compared in buckets of about this many, one bucket at a time.
+BUCKET_SIGNATURES = 1 << 19
 # Whether two sets can be similar enough, by their sizes and what each can share at most,
 # and by their sketches: two sets differ in at least as many hashes as their sketches do in bits.
 POSSIBLE = "7 * least(most, most_a) >= 3 * (n + n_a) AND n + n_a >= 7 * ({})".format(
@@ -132,6 +136,36 @@ def name_documents(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(name, "key bigint, doc_id bigint, node bigint, n_shingles bigint")
 
 
+def shared_in_bucket(bucket: int, packed: Iterator[tuple[int, bytes, bytes, bytes]]) -> Iterator[pa.RecordBatch]:
+    """The signatures of one bucket that several sets have, with each of those sets."""
+    views, owners, found, n = [], [], [], 0
+    for _, about, owner, high in packed:
+        views.append(np.frombuffer(about, np.int64).reshape(-1, 4))
+        owners.append(np.frombuffer(owner, "<u4").astype(np.int64) + n)
+        wide = np.zeros((len(high) // 6, 4), "<u2")
+        wide[:, :3] = np.frombuffer(high, "<u2").reshape(-1, 3)
+        # The rest of a signature follows from its bucket.
+        found.append(wide.view("<u8")[:, 0])
+        n += len(views[-1])
+    about, owner, signature = np.concatenate(views), np.concatenate(owners), np.concatenate(found)
+    del views, owners, found
+    order = np.lexsort((about[owner, 1], about[owner, 0], signature))
+    owner, signature = owner[order], signature[order]
+    node = about[owner, 0]
+    new = np.append(True, (signature[1:] != signature[:-1]) | (node[1:] != node[:-1]) | (about[owner[1:], 1] != about[owner[:-1], 1]))
+    owner, signature = owner[new], signature[new]
+    starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
+    sizes = np.diff(np.append(starts, len(signature)))
+    holders = np.repeat(sizes, sizes)
+    shared = holders > 1
+    owner, signature, holders = owner[shared], signature[shared], holders[shared]
+    names = mix(signature ^ mix(np.array([bucket], dtype=_U))).view(np.int64)
+    for i in range(0, len(owner), 100_000):
+        part = slice(i, i + 100_000)
+        columns = [*about[owner[part]].T, holders[part], names[part]]
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["node", "band", "n", "filled", "holders", "signature"])
+
+
 def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
     """`node, band, n, filled, shared`: the views that may have a partner, with the signatures others have too.
 
@@ -157,33 +191,12 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 3])], ["bucket", "views", "owner", "signature"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        views, owners, found, n = [], [], [], 0
-        for batch in batches:
-            for bucket, about, owner, high in zip(*(c.to_pylist() for c in batch.columns)):
-                views.append(np.frombuffer(about, np.int64).reshape(-1, 4))
-                owners.append(np.frombuffer(owner, "<u4").astype(np.int64) + n)
-                wide = np.zeros((len(high) // 6, 4), "<u2")
-                wide[:, :3] = np.frombuffer(high, "<u2").reshape(-1, 3)
-                found.append((wide.view("<u8")[:, 0] << _U(16)) | _U(bucket & 0xFFFF))
-                n += len(views[-1])
-        if not views:
-            return
-        about, owner, signature = np.concatenate(views), np.concatenate(owners), np.concatenate(found)
-        del views, owners, found
-        order = np.lexsort((about[owner, 1], about[owner, 0], signature))
-        owner, signature = owner[order], signature[order]
-        node = about[owner, 0]
-        new = np.append(True, (signature[1:] != signature[:-1]) | (node[1:] != node[:-1]) | (about[owner[1:], 1] != about[owner[:-1], 1]))
-        owner, signature = owner[new], signature[new]
-        starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
-        holders = np.repeat(np.diff(np.append(starts, len(signature))), np.diff(np.append(starts, len(signature))))
-        shared = holders > 1
-        owner, signature, holders = owner[shared], signature[shared], holders[shared]
-        for i in range(0, len(owner), 100_000):
-            columns = [*about[owner[i : i + 100_000]].T, holders[i : i + 100_000], signature[i : i + 100_000].view(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["node", "band", "n", "filled", "holders", "signature"])
-
-    packed = docs.select("text").mapInArrow(pack, "bucket bigint, views binary, owner binary, signature binary").repartition(buckets, "bucket")
+        rows = (tuple(column[i].as_py() for column in batch.columns) for batch in batches for i in range(batch.num_rows))
+        for bucket, packed in groupby(rows, key=itemgetter(0)):
+            yield from shared_in_bucket(bucket, packed)
+
+    packed = docs.select("text").mapInArrow(pack, "bucket bigint, views binary, owner binary, signature binary")
+    packed = packed.repartition("bucket").sortWithinPartitions("bucket")
     rows = packed.mapInArrow(meet, "node bigint, band bigint, n bigint, filled bigint, holders bigint, signature bigint")
     shared = F.sort_array(F.collect_list(F.struct("holders", "signature")))
     views = rows.groupBy("node", "band", "n", "filled").agg(shared.alias("shared"))
@@ -250,9 +263,10 @@ def group_documents(docs: DataFrame) -> DataFrame:
 
     `component` names the group whatever its ids are; it is null for an empty set.
     """
-    spark = docs.sparkSession
     named = stored(name_documents(docs), "named-documents")
-    views = stored(shared_signatures(docs, int(spark.conf.get("spark.sql.shuffle.partitions"))), "shared-signatures")
+    # A set has about as many signatures as shingles.
+    buckets = named.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0] // BUCKET_SIGNATURES + 1
+    views = stored(shared_signatures(docs, buckets), "shared-signatures")
     members = views.select("node", F.explode(F.slice("shared.signature", F.lit(1), F.col("wanted").cast("int"))).alias("signature")).distinct()
     sets = stored(hashed_sets(docs, named, views.select("node").distinct()), "shingle-sets")
 

@@ -46,9 +46,9 @@ ACCENTED = "[{}]".format("".join(
     c for c in map(chr, range(1 << 16)) if c.isalpha() and not unicodedata.normalize("NFC", c).lower().isalpha()
 ))
 # Words whose ids are remembered by a task.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 200_000
 # Bytes of text tokenized at a time.
-TEXT_BYTES = 1 << 23
+TEXT_BYTES = 1 << 21
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 

@@ -97,12 +97,19 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
     df = df.withColumn("bits", F.when(F.size(F.array_distinct("hashes")) < F.size("hashes"), F.length(F.bin(F.size("hashes")))))
     numbered = F.expr("transform(hashes, (h, i) -> shiftleft(h, bits) | i)")
     df = df.withColumn("windows", F.when(F.col("bits").isNotNull(), F.sort_array(numbered)))
+    df = df.withColumn("order", F.expr("transform(windows, w -> int(w & (shiftleft(1L, bits) - 1)))"))
+    # In very long texts different hashes can agree in the bits left for them. Whole hashes are sorted then.
+    mixed = F.expr("""
+        exists(sequence(1, size(windows) - 1), i -> shiftright(get(windows, i) ^ get(windows, i - 1), bits) = 0
+            AND get(hashes, get(order, i)) <> get(hashes, get(order, i - 1)))
+    """)
+    exact = F.expr("transform(sort_array(transform(hashes, (h, i) -> struct(h, i AS place))), w -> w.place)")
+    df = df.withColumn("order", F.when(mixed, exact).otherwise(F.col("order")))
     df = df.withColumn("second", F.expr("""
-        filter(sequence(1, size(windows) - 1), i -> shiftright(get(windows, i) ^ get(windows, i - 1), bits) = 0)
+        filter(sequence(1, size(order) - 1), i -> get(hashes, get(order, i)) = get(hashes, get(order, i - 1)))
     """))
     df = df.withColumn("places", F.expr("""
-        sort_array(array_distinct(transform(
-            concat(second, transform(second, i -> i - 1)), i -> get(windows, i) & (shiftleft(1L, bits) - 1))))
+        sort_array(array_distinct(transform(concat(second, transform(second, i -> i - 1)), i -> bigint(get(order, i)))))
     """))
     covered = F.transform("places", lambda p, i: F.least(F.lit(WINDOW).cast("long"), F.get("places", i + 1) - p))
     total = F.aggregate(covered, F.lit(0).cast("long"), lambda a, n: a + n)

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -69,6 +70,8 @@ class Page(HTMLParser):
         self.parents, self.tags, self.linked, self.aside, self.named = [-1], ["body"], [False], [False], [False]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.open, self.block = [0], 0
+        # Where in `open` the elements of each tag are, so that one is found without a search.
+        self.depths: dict[str, list[int]] = defaultdict(list)
         # A tag cut off at the end of the page is no text.
         self.feed(re.sub(r"<[/!?a-zA-Z][^<>]*\Z", "", html))
         self.close()
@@ -88,12 +91,13 @@ class Page(HTMLParser):
         if tag in GROUPS:
             self._close(*GROUPS[tag])
         parent = self.open[-1]
-        header = tag == "header" and not any(self.tags[n] in ARTICLES for n in self.open)
+        header = tag == "header" and not any(self.depths[t] for t in ARTICLES)
         self.parents.append(parent)
         self.tags.append(tag)
         self.linked.append(tag == "a" or self.linked[parent])
         self.aside.append(self.aside[parent] or header or tag in ASIDES)
         self.named.append(any(k in ("class", "id", "role") and v and names_aside(v) for k, v in attrs))
+        self.depths[tag].append(len(self.open))
         self.open.append(len(self.tags) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -102,12 +106,12 @@ class Page(HTMLParser):
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         """Closes the innermost open element of these tags, and all inside it, unless one of `within` comes first."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.tags[self.open[depth]] in tags:
-                del self.open[depth:]
-                return
-            if self.tags[self.open[depth]] in within:
-                return
+        innermost = lambda names: max((self.depths[t][-1] for t in names if self.depths[t]), default=0)
+        depth = innermost(tags)
+        if depth > innermost(within - tags):
+            for element in self.open[depth:]:
+                self.depths[self.tags[element]].pop()
+            del self.open[depth:]
 
     def _leave_out_named(self) -> None:
         """Drops the parts whose names say that they are no main text."""

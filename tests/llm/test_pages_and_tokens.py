@@ -42,7 +42,9 @@ def test_main_text_of_pages():
     assert extraction.main_text(page) == want
     assert extraction.main_text(f"<body><div>{article}</div><div>{article}</div></bo") == f"{want}\n{want}"
     assert [extraction.main_text(x) for x in (None, "", "<p>", "plain <")] == ["", "", "", "plain <"]
-    assert extraction.main_text("<div>" * 3000 + "deep text") == "deep text"
+    # Fifty thousand open elements take as long as fifty thousand closed ones.
+    assert extraction.main_text("<div><p>" * 25_000 + "deep text") == "deep text"
+    assert extraction.main_text("<p><table>" + "<div>" * 50_000 + "deep text") == "deep text"
 
 
 def test_names_that_only_contain_a_word_keep_the_article():

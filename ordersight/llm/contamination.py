@@ -1,16 +1,17 @@
 """Benchmark decontamination: finding test questions and answers in documents.
 
 Items and documents are normalised alike: A-Z in lower case, every run of
-other ASCII characters than letters and digits one separator. Each window of
-13 consecutive item words (a shorter item is one window) is a pattern of an
-Aho-Corasick automaton, which finds all patterns in one scan of a text. A byte
-position in the normalised text is mapped back to the word it belongs to, and
-from there to the original text.
-
-The automaton travels to every task, so its size must not follow the benchmark
-table. Items are dealt into blocks of about `BLOCK_PATTERNS` windows; each block is one
-automaton and one scan of the documents, which adds its finds to those of the
-scans before. An ordinary benchmark is a single block.
+other ASCII characters than letters and digits one separator. A document word
+is hit if it lies in 13 consecutive words of an item (or in a whole shorter
+item). Any 13 words hold one of the item's 7-word seeds, which start at every
+seventh word. An Aho-Corasick automaton finds all seeds in one scan of a text,
+and each find is extended in both directions as far as text and item agree. So
+the automaton needs a tenth of the memory that all windows would take. Places
+are counted in words and are mapped back to the original text.
+
+The items travel to every task: a benchmark is a set of questions, and doesn't
+grow with the corpus. Documents are read once whatever its size; if it has more
+than `BLOCK_SEEDS` seeds, several automata scan each batch of texts in turn.
 
 Defined results: a null or wordless document has no words and isn't
 contaminated; a null or wordless item has no window; items with equal texts
@@ -30,11 +31,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from ordersight.llm.tables import read_table, stored, unused_name
+from ordersight.llm.tables import read_table, unused_name
 from ordersight.llm.words import chunks
 
 WINDOW = 13
-BLOCK_PATTERNS = 20_000
+# With one seed at every `SEED`th word, each window holds a whole one.
+SEED = (WINDOW + 1) // 2
+# An automaton takes about 2 kB a seed.
+BLOCK_SEEDS = 100_000
 # A document is contaminated when at least one word in this many lies inside a window.
 ONE_WORD_IN = 20
 
@@ -59,29 +63,31 @@ def normalised_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(NORMAL).split()
 
 
-def item_blocks(benchmark: DataFrame, limit: int = BLOCK_PATTERNS) -> Iterator[list[tuple[int, list[bytes]]]]:
-    """The items' words, in blocks of about `limit` windows; the driver holds one block at a time."""
-    block, patterns = [], 0
+def item_blocks(benchmark: DataFrame, limit: int) -> list[list[tuple[int, list[bytes]]]]:
+    """The items' words, in blocks of about `limit` seeds."""
+    blocks, seeds = [[]], 0
     for item, text in benchmark.select("item_id", "text").toLocalIterator():
         if words := normalised_words(text):
-            block.append((item, words))
-            patterns += max(1, len(words) - WINDOW + 1)
-            if patterns >= limit:
-                yield block
-                block, patterns = [], 0
-    if block:
-        yield block
+            if seeds >= limit:
+                blocks.append([])
+                seeds = 0
+            blocks[-1].append((item, words))
+            seeds += len(words) // SEED + 1
+    return blocks
 
 
 def build_automaton(block: list[tuple[int, list[bytes]]]) -> ahocorasick.Automaton:
-    """An automaton over the windows of a block; each knows its length in words and its items."""
-    owners = defaultdict(set)
-    for item, words in block:
-        for i in range(max(1, len(words) - WINDOW + 1)):
-            owners[b" ".join(words[i : i + WINDOW])].add(item)
+    """An automaton over the seeds of a block; each knows its length in words and its places: item and first word."""
+    places = defaultdict(list)
+    for number, (_, words) in enumerate(block):
+        if len(words) < WINDOW:
+            places[b" ".join(words)].append((number, 0))
+        else:
+            for first in range(0, len(words) - SEED + 1, SEED):
+                places[b" ".join(words[first : first + SEED])].append((number, first))
     automaton = ahocorasick.Automaton()
-    for pattern, items in owners.items():
-        automaton.add_word(f" {pattern.decode()} ", (pattern.count(b" ") + 1, sorted(items, key=str)))
+    for seed, found in places.items():
+        automaton.add_word(f" {seed.decode()} ", (seed.count(b" ") + 1, found))
     automaton.make_automaton()
     return automaton
 
@@ -97,50 +103,59 @@ def united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def scan_text(automaton: ahocorasick.Automaton, text: str | None) -> tuple[int, list[tuple[int, int]], set[int]]:
+def agreement(text: list[bytes], item: list[bytes], at: int, place: int) -> tuple[int, int]:
+    """The longest stretch of `text` around word `at` that agrees with `item` around word `place`, as first and following word."""
+    shift, first, end = at - place, at, at
+    while first > max(shift, 0) and text[first - 1] == item[first - 1 - shift]:
+        first -= 1
+    while end < min(len(text), len(item) + shift) and text[end] == item[end - shift]:
+        end += 1
+    return first, end
+
+
+def scan_text(automaton: ahocorasick.Automaton, block: list[tuple[int, list[bytes]]], text: str | None) -> tuple[int, list[tuple[int, int]], set[int]]:
     """Number of words, stretches inside windows, and items found."""
     words = normalised_words(text)
     normal = f" {b' '.join(words).decode()} "
-    spans, items, at, seen = [], set(), 0, 0
-    for end, (length, owners) in automaton.iter(normal) if len(automaton) else ():
+    spans, items, at, seen, reached = [], set(), 0, 0, {}
+    for end, (length, places) in automaton.iter(normal) if len(automaton) else ():
         # Words that end up to here; matches come in order of their ends.
         seen, at = seen + normal.count(" ", at, end), end
-        spans.append((seen - length, seen - 1))
-        items.update(owners)
+        for number, place in places:
+            item, wanted = block[number]
+            # Seeds of one stretch are all at the same distance from their places in the item.
+            line = number, seen - length - place
+            if reached.get(line, 0) >= seen:
+                continue
+            first, reached[line] = agreement(words, wanted, seen - length, place)
+            if reached[line] - first >= min(WINDOW, len(wanted)):
+                spans.append((first, reached[line] - 1))
+                items.add(item)
     return len(words), united(spans), items
 
 
-def scan_documents(docs: DataFrame, benchmark: DataFrame, keep: list[str], name: str) -> DataFrame:
+def scan_documents(docs: DataFrame, benchmark: DataFrame, keep: list[str], name: str, limit: int = BLOCK_SEEDS) -> DataFrame:
     """The columns `keep` of `docs`, and a struct `name` of what was found in `text`."""
-    blocks = item_blocks(benchmark)
-    block, following = next(blocks, []), next(blocks, None)
-    while following is not None:
-        docs = stored(_scan(docs, block, list(dict.fromkeys([*keep, "text"])), name), "contamination")
-        block, following = following, next(blocks, None)
-    return _scan(docs, block, keep, name)
-
-
-def _scan(docs: DataFrame, block: list[tuple[int, list[bytes]]], keep: list[str], name: str) -> DataFrame:
-    """One scan with one automaton; finds of earlier scans, in column `name`, are kept."""
+    blocks = item_blocks(benchmark, limit)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = build_automaton(block)
+        only = build_automaton(blocks[0]) if len(blocks) == 1 else None
         for batch in batches:
-            for part in chunks(batch):
-                rows = []
-                earlier = part.column(name).to_pylist() if name in part.schema.names else [None] * part.num_rows
-                for text, before in zip(part.column("text").to_pylist(), earlier):
-                    n_words, spans, items = scan_text(automaton, text)
-                    if before:
-                        spans = united(spans + [(s["first"], s["last"]) for s in before["spans"]])
-                        items |= set(before["items"])
-                    spans = [{"first": first, "last": last} for first, last in spans]
-                    rows.append({"n_words": n_words, "spans": spans, "items": list(items)})
+            # Several automata are built anew for each batch, so it isn't cut up then.
+            for part in chunks(batch) if only is not None else [batch]:
+                found = [(0, [], set()) for _ in range(part.num_rows)]
+                for block in blocks:
+                    automaton = only if only is not None else build_automaton(block)
+                    for i, text in enumerate(part.column("text").to_pylist()):
+                        n_words, spans, items = scan_text(automaton, block, text)
+                        found[i] = n_words, found[i][1] + spans, found[i][2] | items
+                rows = [
+                    {"n_words": n, "spans": [{"first": a, "last": b} for a, b in united(spans)], "items": list(items)} for n, spans, items in found
+                ]
                 yield pa.RecordBatch.from_arrays([*map(part.column, keep), pa.array(rows, FOUND_ARROW)], [*keep, name])
 
     kept = StructType([docs.schema[c] for c in keep])
-    wanted = docs.select(*dict.fromkeys([*keep, "text", *([name] if name in docs.columns else [])]))
-    return wanted.mapInArrow(scan, StructType([*kept, StructField(name, FOUND)]))
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(scan, StructType([*kept, StructField(name, FOUND)]))
 
 
 def _hit_words(name: str) -> Column:

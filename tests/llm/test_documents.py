@@ -87,6 +87,23 @@ def test_similar_documents_against_all_pairs(spark):
     assert kept.columns == docs.columns and kept.count() == len({g for g, (_, s) in zip(group, rows) if s}) + blank
 
 
+def test_counts_of_a_very_long_text(spark):
+    words = [f"w{i}" for i in range(3_000_000)]
+    words[2_000_000:2_000_000] = words[5:15]
+    text = " ".join(words)
+    row = quality.judge_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).select("n_words", "word_chars", "n_repeat_words").first()
+    assert tuple(row) == (3_000_010, len(text) - 3_000_009, 20)
+
+
+def test_one_hash_for_several_passages(spark, monkeypatch):
+    """With a hash of few values, only lines that really stand twice go."""
+    monkeypatch.setattr(line_chunks, "HASH", "pmod(xxhash64({}), 3)")
+    rows = ["A.\nB.", "C.\nD.", "E.\nF.", "G.\nH.", "A.\nB.", "I.\nJ.\nC.\nD."]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_chunks.without_repeats(docs).select("input.doc_id", "text").collect()}
+    assert [got[i] for i in range(4)] == rows[:4] and got[4] == "" and got[5] == "I.\nJ."
+
+
 def test_repeated_line_chunks(spark):
     passage = "\n".join(f"Line {w} of the passage." for w in "a b c d e f g h i j k l".split())
     rows = [f"Alpha.\n{passage}\nOmega.", f"Beta.\n{passage}\nPsi.", "Unique one.\nUnique two.\nUnique three.", None, ""]
@@ -115,12 +132,11 @@ def test_repeated_lines_against_all_pairs(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("limit", [20_000, 30])
-def test_contamination_against_all_windows(spark, monkeypatch, limit):
-    monkeypatch.setattr(contamination.item_blocks, "__defaults__", (limit,))
+@pytest.mark.parametrize("limit", [20_000, 5])
+def test_contamination_against_all_windows(spark, limit):
     plain = texts()
-    items = [(1, plain[3]), (2, plain[3]), (3, "Short item, here"), (4, None), (5, " - "), (10, plain[41])]
-    rows = [*plain, "x " * 30 + "SHORT--item; here " + "y " * 20, "short item here"]
+    items = [(1, plain[3]), (2, plain[3]), (3, "Short item, here"), (4, None), (5, " - "), (10, plain[41]), (11, "again and " * 20)]
+    rows = [*plain, "again and " * 50, " ".join(plain[3].split()[3:15]), " ".join(plain[3].split()[3:16]), "x " * 30 + "SHORT--item; here " + "y " * 20, "short item here"]
     docs = documents(spark, rows)
     norm = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     windows = defaultdict(set)
@@ -138,11 +154,22 @@ def test_contamination_against_all_windows(spark, monkeypatch, limit):
                     found |= owners
         want[r.doc_id, len(words), len(hit), tuple(sorted(found))] += 1
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    got = contamination.scan_documents(docs, benchmark, ["doc_id"], "found").collect()
+    got = contamination.scan_documents(docs, benchmark, ["doc_id"], "found", limit).collect()
     assert Counter((r.doc_id, r.found.n_words, sum(s.last - s.first + 1 for s in r.found.spans), tuple(sorted(r.found["items"]))) for r in got) == want
     assert contamination.original_spans("A, b--C d", [(1, 2)]) == [(3, 7)]
 
 
+def test_a_large_benchmark_is_found_in_one_scan(spark):
+    rng = random.Random(8)
+    items = [(i, " ".join(f"w{rng.randrange(5000)}" for _ in range(62))) for i in range(2000)]
+    rows = [f"Before it. {' '.join(text.split()[i % 40 :][:13])}, after it." for i, text in items[::50]]
+    benchmark = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
+    assert len(contamination.item_blocks(benchmark, contamination.BLOCK_SEEDS)) == 1
+    found = contamination.scan_documents(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), benchmark, ["doc_id"], "found")
+    assert "Scan parquet" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: (r.found["items"], [tuple(s) for s in r.found.spans]) for r in found.collect()} == {i: ([50 * i], [(2, 14)]) for i in range(40)}
+
+
 def test_shards_are_even_gapless_and_move_little(spark):
     records = shards.slotted(documents(spark), 64).cache()
     sizes = shards.slot_sizes(records)

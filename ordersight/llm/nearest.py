@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -39,12 +40,12 @@ ONE_QUERY_IN = 50
 # Bytes of query vectors in a block, and vectors in a lane.
 BLOCK_BYTES = 1 << 25
 LANE_VECTORS = 1 << 14
+BATCH_BYTES = 1 << 21
 # Queries and cells multiplied at a time.
 TILE = 1024
 # Candidates that a task keeps before it drops those ruled out meanwhile.
 HELD = 1 << 20
 
-_PACKED = "length int, block int, lane int, is_cells boolean, ids binary, widths binary, content binary"
 _BOUNDS = "query_id bigint, vec_id bigint, lower double, upper double"
 
 
@@ -110,26 +111,28 @@ class Bounds:
             yield pa.RecordBatch.from_arrays([pa.array(c[part]) for c in (self.ids[query], vector, lower, upper)], names)
 
 
-def _pack(vectors: DataFrame, blocks: int, lanes: int, is_cells: bool) -> DataFrame:
-    """Vectors in batches of one length and one block or lane, as bytes; copied to every pair that they take part in."""
+def _pack(vectors: DataFrame, places: int, copies: int, is_cells: bool) -> DataFrame:
+    """Vectors as bytes, in batches of one length; each batch has its block or lane, and a copy for every pair that it takes part in."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = TaskContext.get().partitionId() * 7919
         for batch in batches:
-            ids, home = batch.column("vec_id").to_numpy(), batch.column("home").to_numpy()
             lengths = batch.column("x").value_lengths().to_numpy()
-            for length, place in sorted(set(zip(lengths.tolist(), home.tolist()))):
-                rows = np.flatnonzero((lengths == length) & (home == place))
-                x = matrix(batch.column("x").take(pa.array(rows)))
-                widths, content = to_cells(x) if is_cells else (np.zeros(0, np.int64), x)
-                columns = [[length], [None if is_cells else place], [place if is_cells else None], [is_cells], [ids[rows].tobytes()], [widths.tobytes()], [content.tobytes()]]
-                types = [pa.int32()] * 3 + [pa.bool_()] + [pa.binary()] * 3
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [c.split()[0] for c in _PACKED.split(", ")])
-
-    home = F.pmod(F.xxhash64("vec_id"), F.lit(lanes if is_cells else blocks)).cast("int")
-    # Vectors of one lane are brought together first, so that they are packed in full batches.
-    packed = vectors.withColumn("home", home).repartition("home").sortWithinPartitions("home").mapInArrow(pack, _PACKED)
-    other, n = ("block", blocks) if is_cells else ("lane", lanes)
-    return packed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).select(*(c.split()[0] for c in _PACKED.split(", ")))
+            for length in np.unique(lengths).tolist():
+                rows = np.flatnonzero(lengths == length)
+                most = max(1, BATCH_BYTES // (8 * length))
+                for part in (rows[i : i + most] for i in range(0, len(rows), most)):
+                    ids, x = batch.column("vec_id").to_numpy()[part], matrix(batch.column("x").take(pa.array(part)))
+                    widths, content = to_cells(x) if is_cells else (np.zeros(0, np.int64), x)
+                    place += 1
+                    columns = [length, place % places, is_cells, ids.tobytes(), widths.tobytes(), content.tobytes()]
+                    types = [pa.int32()] * 2 + [pa.bool_()] + [pa.binary()] * 3
+                    yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(columns, types)], ["length", "place", "is_cells", "ids", "widths", "content"])
+
+    packed = vectors.mapInArrow(pack, "length int, place int, is_cells boolean, ids binary, widths binary, content binary")
+    copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    own, other = ("lane", "block") if is_cells else ("block", "lane")
+    return packed.withColumnRenamed("place", own).withColumn(other, copy).select("length", "block", "lane", "is_cells", "ids", "widths", "content")
 
 
 def possible_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -159,7 +162,7 @@ def possible_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataF
     n_vectors = vectors.count()
     blocks = -(-n_queries * 8 * (longest or 1) // BLOCK_BYTES) or 1
     lanes = -(-n_vectors // LANE_VECTORS) or 1
-    met = _pack(queries, blocks, lanes, False).unionByName(_pack(vectors, blocks, lanes, True))
+    met = _pack(queries, blocks, lanes, False).unionByName(_pack(vectors, lanes, blocks, True))
     key = ["length", "block", "lane"]
     return met.repartition(*key).sortWithinPartitions(*key, "is_cells").mapInArrow(scan, _BOUNDS)
 

@@ -31,7 +31,8 @@ from ordersight.llm.tables import A_WORD_CHARACTER, join_grouped, read_table, st
 # One line pair in this many ends a chunk.
 ONE_CUT_IN = 4
 HASH = "xxhash64({})"
-# Rows are told apart by id and text.
+# Rows are told apart by id and text. What is joined to them by these columns grows with the corpus, so it is
+# never sent to every task as a whole: merge joins keep the plan alike at every size.
 ROW = ["row_id", "row_text"]
 
 
@@ -86,7 +87,7 @@ def repeated_passages(keyed: DataFrame) -> DataFrame:
 
 def without_clashes(keyed: DataFrame, rows: DataFrame) -> DataFrame:
     """`rows`, where passages whose hash also belongs to another wording are only removed if their own wording was seen before."""
-    texts = spoken_lines(keyed.join(rows.select(*ROW, "compared"), ROW), "compared")
+    texts = spoken_lines(keyed.join(rows.select(*ROW, "compared").hint("merge"), ROW), "compared")
     texts = texts.select(*ROW, "lines", F.explode("compared").alias("p")).select(*ROW, "p.first", "p.n", F.expr(wording("p")).alias("text"))
     texts = texts.withColumn("hash", F.expr(HASH.format("text")))
     clashes = texts.select("hash", "text").distinct().groupBy("hash").agg(F.count("*").alias("wordings")).where("wordings > 1").select("hash")
@@ -102,7 +103,7 @@ def without_clashes(keyed: DataFrame, rows: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Each row as struct `input`, with `text` as it is after the removal and `n_removed` lines gone."""
     keyed = with_row_key(docs)
-    df = keyed.join(repeated_passages(keyed), ROW, "left").select("input", "removed")
+    df = keyed.join(repeated_passages(keyed).hint("merge"), ROW, "left").select("input", "removed")
     df = df.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("input.text", "\n")))
     df = df.withColumn("spoken", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("lines", i).rlike(A_WORD_CHARACTER)))
     df = df.withColumn("left", F.expr("""

@@ -53,12 +53,14 @@ BAND = 4
 # A set's sketch has this many 64-bit numbers. Each bit tells whether an odd number of the set's hashes fall on it.
 SKETCH = 8
 # Signatures are compared in buckets of about this many, one bucket at a time.
-BUCKET_SIGNATURES = 1 << 19
+BUCKET_SIGNATURES = 1 << 20
 # Whether two sets can be similar enough, by their sizes and what each can share at most,
 # and by their sketches: two sets differ in at least as many hashes as their sketches do in bits.
 POSSIBLE = "7 * least(most, most_a) >= 3 * (n + n_a) AND n + n_a >= 7 * ({})".format(
     " + ".join(f"bit_count(sketch[{i}] ^ sketch_a[{i}])" for i in range(SKETCH))
 )
+# What travels with a set's signatures.
+VIEW = np.dtype([("node", "<i8"), ("band", "i1"), ("n", "<i4"), ("filled", "<i4")])
 _U = np.uint64
 
 
@@ -140,8 +142,8 @@ def shared_in_bucket(bucket: int, packed: Iterator[tuple[int, bytes, bytes, byte
     """The signatures of one bucket that several sets have, with each of those sets."""
     views, owners, found, n = [], [], [], 0
     for _, about, owner, high in packed:
-        views.append(np.frombuffer(about, np.int64).reshape(-1, 4))
-        owners.append(np.frombuffer(owner, "<u4").astype(np.int64) + n)
+        views.append(np.frombuffer(about, VIEW))
+        owners.append(np.frombuffer(owner, "<u2" if len(views[-1]) <= 1 << 16 else "<u4").astype(np.int64) + n)
         wide = np.zeros((len(high) // 6, 4), "<u2")
         wide[:, :3] = np.frombuffer(high, "<u2").reshape(-1, 3)
         # The rest of a signature follows from its bucket.
@@ -149,10 +151,10 @@ def shared_in_bucket(bucket: int, packed: Iterator[tuple[int, bytes, bytes, byte
         n += len(views[-1])
     about, owner, signature = np.concatenate(views), np.concatenate(owners), np.concatenate(found)
     del views, owners, found
-    order = np.lexsort((about[owner, 1], about[owner, 0], signature))
+    order = np.lexsort((about["band"][owner], about["node"][owner], signature))
     owner, signature = owner[order], signature[order]
-    node = about[owner, 0]
-    new = np.append(True, (signature[1:] != signature[:-1]) | (node[1:] != node[:-1]) | (about[owner[1:], 1] != about[owner[:-1], 1]))
+    node, band = about["node"][owner], about["band"][owner]
+    new = np.append(True, (signature[1:] != signature[:-1]) | (node[1:] != node[:-1]) | (band[1:] != band[:-1]))
     owner, signature = owner[new], signature[new]
     starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
     sizes = np.diff(np.append(starts, len(signature)))
@@ -162,8 +164,8 @@ def shared_in_bucket(bucket: int, packed: Iterator[tuple[int, bytes, bytes, byte
     names = mix(signature ^ mix(np.array([bucket], dtype=_U))).view(np.int64)
     for i in range(0, len(owner), 100_000):
         part = slice(i, i + 100_000)
-        columns = [*about[owner[part]].T, holders[part], names[part]]
-        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["node", "band", "n", "filled", "holders", "signature"])
+        columns = [*(about[c][owner[part]] for c in VIEW.names), holders[part], names[part]]
+        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["node", "band", "n", "filled", "holders", "signature"])
 
 
 def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
@@ -179,7 +181,8 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
                 view, signature, sets, bands, filled = signatures(hashes, first)
                 if not len(view):
                     continue
-                about = np.stack([set_names(hashes, first)[sets], bands, np.diff(first)[sets], filled], axis=1)
+                about = np.zeros(len(sets), VIEW)
+                about["node"], about["band"], about["n"], about["filled"] = set_names(hashes, first)[sets], bands, np.diff(first)[sets], filled
                 bucket = (signature % _U(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -187,7 +190,7 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
                 for b in np.flatnonzero(np.diff(edges)):
                     own, local = np.unique(view[order[edges[b] : edges[b + 1]]], return_inverse=True)
                     high = (signature[order[edges[b] : edges[b + 1]]] >> _U(16)).astype("<u8").view("<u2").reshape(-1, 4)[:, :3]
-                    rows.append((int(b), about[own].tobytes(), local.astype("<u4").tobytes(), high.tobytes()))
+                    rows.append((int(b), about[own].tobytes(), local.astype("<u2" if len(own) <= 1 << 16 else "<u4").tobytes(), high.tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 3])], ["bucket", "views", "owner", "signature"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +241,8 @@ def hashed_sets(docs: DataFrame, named: DataFrame, nodes: DataFrame) -> DataFram
                 content, sketches = pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(map(sketch, sets), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column("node"), content, sketches], ["node", "hashes", "sketch"])
 
-    texts = docs.join(chosen, "key")
+    # The chosen rows grow with the corpus, so they are never sent to every task as a whole.
+    texts = docs.join(chosen.hint("merge"), "key")
     return texts.select("node", "text").mapInArrow(collect, "node bigint, hashes binary, sketch array<bigint>")
 
 
@@ -310,7 +314,7 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     lowest = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key"))["key"]
     chosen = groups.where("component IS NOT NULL").groupBy("component").agg(lowest.alias("key")).select("key")
     # Rows of equal id and text have one key; one of them stays.
-    kept = keyed.join(chosen, "key").groupBy("key").agg(F.first("input").alias("input")).select("input.*")
+    kept = keyed.join(chosen.hint("merge"), "key").groupBy("key").agg(F.first("input").alias("input")).select("input.*")
     blank = keyed.join(groups.where("component IS NULL").select("key").distinct(), "key").select("input.*")
     return kept.unionByName(blank)
 

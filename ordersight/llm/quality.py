@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from ordersight.llm.tables import A_WORD_CHARACTER, read_table, words_of
 
 WINDOW = 5
+# Windows are sorted by the rest of their hash beside this many bits for their place, or more in long texts.
+PLACE_BITS = 16
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 # A document is rejected when its failed lines hold more than this share of its text.
@@ -94,7 +96,7 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
     starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.size("words") - WINDOW))
     df = df.withColumn("hashes", F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)])))
     # A hash and its place share one number, so that plain numbers are sorted: `bits` low bits hold the place.
-    df = df.withColumn("bits", F.when(F.size(F.array_distinct("hashes")) < F.size("hashes"), F.length(F.bin(F.size("hashes")))))
+    df = df.withColumn("bits", F.when(F.size(F.array_distinct("hashes")) < F.size("hashes"), F.greatest(F.length(F.bin(F.size("hashes"))), F.lit(PLACE_BITS))))
     numbered = F.expr("transform(hashes, (h, i) -> shiftleft(h, bits) | i)")
     df = df.withColumn("windows", F.when(F.col("bits").isNotNull(), F.sort_array(numbered)))
     df = df.withColumn("order", F.expr("transform(windows, w -> int(w & (shiftleft(1L, bits) - 1)))"))

@@ -67,6 +67,8 @@ def token_sequences(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> D
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, pack = word_tokenizer(vocabulary), zstandard.ZstdCompressor(3).compress
+        if len(tokenizer.ends) > 1 << 16:
+            raise ValueError(f"{vocabulary} has ids beyond 16 bits")
         task, number, rest = TaskContext.get().partitionId(), 0, np.zeros(0, "<u2")
         held: list[tuple[int | None, int]] = []  # documents in `rest` and the place after each
 

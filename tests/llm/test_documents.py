@@ -3,6 +3,7 @@
 import random
 import re
 import textwrap
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -87,12 +88,15 @@ def test_similar_documents_against_all_pairs(spark):
     assert kept.columns == docs.columns and kept.count() == len({g for g, (_, s) in zip(group, rows) if s}) + blank
 
 
-def test_counts_of_a_very_long_text(spark):
-    words = [f"w{i}" for i in range(3_000_000)]
-    words[2_000_000:2_000_000] = words[5:15]
+@pytest.mark.parametrize("place_bits", [16, 58])
+def test_repeated_words_where_few_bits_are_left_for_hashes(spark, monkeypatch, place_bits):
+    """As in texts of many million words, where different windows agree in those bits."""
+    monkeypatch.setattr(quality, "PLACE_BITS", place_bits)
+    words = [f"w{i}" for i in range(100_000)]
+    words[50_000:50_000] = words[5:15]
     text = " ".join(words)
     row = quality.judge_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).select("n_words", "word_chars", "n_repeat_words").first()
-    assert tuple(row) == (3_000_010, len(text) - 3_000_009, 20)
+    assert tuple(row) == (100_010, len(text) - 100_009, 20)
 
 
 def test_one_hash_for_several_passages(spark, monkeypatch):
@@ -170,17 +174,31 @@ def test_a_large_benchmark_is_found_in_one_scan(spark):
     assert {r.doc_id: (r.found["items"], [tuple(s) for s in r.found.spans]) for r in found.collect()} == {i: ([50 * i], [(2, 14)]) for i in range(40)}
 
 
-def test_shards_are_even_gapless_and_move_little(spark):
-    records = shards.slotted(documents(spark), 64).cache()
+def test_shards_against_plain_python(spark):
+    docs = documents(spark)
+    records = shards.slotted(docs, 64).cache()
+    want = Counter((r.doc_id, len((r.text or "").encode()) + 1, zlib.crc32((r.text or "").encode())) for r in docs.collect())
+    assert Counter(map(tuple, records.select("doc_id", "size", "text_crc32").collect())) == want
     sizes = shards.slot_sizes(records)
     placed = shards.place_slots(sizes, 4)
     slot_map = spark.createDataFrame([(s, p, sizes[s], 1) for s, p in placed.items()], shards.MAP_SCHEMA)
-    places = defaultdict(list)
+    places, loads = defaultdict(list), Counter()
     for r in shards.assign_shards(records, slot_map).collect():
         places[r.shard].append(r.slot)
+        loads[r.shard] += r.size
     assert sum(map(len, places.values())) == records.count() and all(sorted(p) == list(range(len(p))) for p in places.values())
+    # The last slot given to the fullest shard went there because it was the emptiest.
+    assert max(loads.values()) - min(loads.values()) <= max(sizes.values())
+
+
+def test_rebalancing_moves_slots_only_to_the_new_shard():
+    rng = random.Random(5)
+    sizes = {slot: rng.randint(900, 1100) for slot in range(64)}
+    placed = shards.place_slots(sizes, 4)
     grown = shards.rebalance(placed, sizes, 5)
-    assert all(grown[s] == placed[s] or grown[s] == 4 for s in placed) or len([s for s in placed if grown[s] != placed[s]]) < 32
+    moved = [slot for slot in placed if grown[slot] != placed[slot]]
+    assert all(grown[slot] == 4 for slot in moved if sizes[slot] > 0) and 11 <= len(moved) <= 14
+    assert shards.rebalance(grown, sizes, 5) == grown
 
 
 def test_empty_tables(spark):
@@ -191,4 +209,5 @@ def test_empty_tables(spark):
     assert repeated_spans.remove_repeats(docs).count() == 0
     assert similar_documents.keep_one_per_group(docs).count() == 0
     assert contamination.drop_contaminated(docs, benchmark).count() == 0
+    assert shards.slotted(docs).count() == 0 and shards.place_slots({}, 8) == {}
     assert contamination.drop_contaminated(documents(spark), benchmark).count() == documents(spark).count()

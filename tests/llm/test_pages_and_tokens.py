@@ -142,3 +142,23 @@ def test_shards_round_trip_and_resume(spark, tmp_path):
     want = {r.slot: r.ids_crc32 for r in placed.collect()}
     assert sorted(want) == list(range(len(want))) and read(0) == want
     assert read(21) == {slot: crc for slot, crc in want.items() if slot >= 21}
+
+
+@needs_vocabulary
+def test_shards_hold_the_tokenizers_ids(spark, tmp_path):
+    """All sequences end to end are all texts end to end, for documents read by one task."""
+    rows = texts()
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").coalesce(1)
+    placed = training_order.in_training_order(stored(training_order.token_sequences(docs, packing.default_vocabulary(), 64), "sequences"), per_shard=8)
+    training_order.write_shards(placed, str(tmp_path / "shards"))
+    read = {r.slot: r.ids for r in training_order.read_shards(spark, str(tmp_path / "shards"), 0, 64, 8).collect()}
+    whole = [i for r in sorted(placed.select("number", "slot").collect()) for i in read[r.slot]]
+    tokenizer = Tokenizer.from_file(packing.default_vocabulary())
+    want = [i for text in rows for i in [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]]
+    assert whole[: len(want)] == want and set(whole[len(want) :]) <= {training_order.PAD_ID} and len(whole) - len(want) < 64
+
+
+def test_no_pages_give_no_rows(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
+    assert extraction.extract_text(pages).count() == 0 and url_rules.judge_urls(pages, rules).count() == 0

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from ordersight.functions.measures import display_name, month_key, ratio_half_even, whole_units
-from ordersight.plans.common import LINES_SQL, NET_SQL, ORDERS_SQL, orders_with_sums
+from ordersight.functions.measures import display_name, half_even, month_key, ratio_half_even, whole_units
+from ordersight.operators.running import rows_below
+from ordersight.plans.common import LINES_SQL, NET_SQL, ORDERS_SQL, order_sums, orders, orders_with_sums
 from ordersight.sources.tables import TableSet, job
 
 
@@ -180,3 +181,36 @@ SELECT strftime(a.cohort, '%Y-%m') AS cohort, a.months_since, a.active_customers
        round_even(100.0 * a.active_customers / s.cohort_size, 1) AS retention_pct
 FROM a JOIN s USING (cohort)
 """
+
+
+@job
+def customer_rfm_scores(t: TableSet) -> DataFrame:
+    """Every ordering customer scored from 1 to 5 by latest order, number of orders and revenue.
+
+    A score tells which fifth of all customers has lower values; equal values score alike.
+    """
+    sums = order_sums(t).select("order_id", "net")
+    placed = orders(t, "customer_id", "order_date").where("customer_id IS NOT NULL").join(sums, "order_id", "left")
+    totals = placed.groupBy("customer_id").agg(
+        F.to_date(F.max("order_date")).alias("last_order"), F.count(F.lit(1)).alias("order_count"),
+        F.coalesce(F.sum("net"), F.lit(0)).cast("decimal(38,12)").alias("net"),
+    )
+    known = totals.join(t["customers"].select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    scored = known.withColumn("n", known.agg(F.count(F.lit(1))).scalar())
+    for value, name in (("last_order", "recency_score"), ("order_count", "frequency_score"), ("net", "revenue_score")):
+        scored = rows_below(scored, value, "below").withColumn(name, F.expr("int(1 + 5 * below div n)")).drop("below")
+    return scored.select(
+        "customer_id", "last_order", "order_count", half_even(F.col("net"), 2).alias("revenue"), "recency_score", "frequency_score", "revenue_score"
+    )
+
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH l AS (SELECT order_id, SUM({NET_SQL}) AS net FROM {LINES_SQL} GROUP BY order_id),
+c AS (SELECT o.customer_id, CAST(MAX(o.order_date) AS DATE) AS last_order, COUNT(*) AS order_count, COALESCE(SUM(l.net), 0) AS net
+      FROM {ORDERS_SQL} o LEFT JOIN l ON l.order_id = o.id WHERE o.customer_id IN (SELECT id FROM customers) GROUP BY 1)
+SELECT customer_id, last_order, order_count, CAST(round_even(net, 2) AS DECIMAL(38,2)) AS revenue,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // COUNT(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY net) - 1) // COUNT(*) OVER () AS INTEGER) AS revenue_score
+FROM c
+"""

@@ -1,19 +1,23 @@
 """Removal of long word sequences that the corpus holds more than once.
 
 A window of 35 words is removed from every place if it starts anywhere else.
-Windows are found through a De Bruijn graph of token k-mers that only keeps
-its junctions' worth of nodes: of the k-mers in each window, the one with the
-least hash stands for it, so equal windows always meet at the same node. The
-windows that meet at one node in one place make up one path through it.
-
-* A node with a single place holds nothing repeated.
-* A node with several places but one path doesn't branch: the whole path is
-  repeated in all its places, and is settled as one compact span.
-* Only where a node branches are windows spelled out, at their coordinates in
-  the source texts, and joined on the hash of all their words.
-
-Nodes are aggregated in each task before anything is moved, and the joins that
-follow have one row per node or window on one side, so a passage that a third
+Each window is filed under its minimizer: of the 8-word k-mers in it, the one
+with the least hash. Equal windows choose the same k-mer, so they always meet.
+Neighbouring windows mostly share theirs, and make one row, a path, together.
+
+* A k-mer with a single path holds nothing repeated.
+* Where all paths of a k-mer are equal, they are repeated as a whole, and
+  settled as one span in all their places.
+* Only where they differ are windows spelled out, at their coordinates in the
+  source texts, and joined on the hash of all their words.
+
+Windows count as equal if both their k-mer's hash and the hash of all their
+words agree, 128 bits together; the words themselves aren't moved to compare
+them. Two different windows would have to share a k-mer and then meet in 64
+more bits.
+
+K-mers are aggregated in each task before anything is moved, and the joins that
+follow have one row per k-mer or window on one side, so a passage that a third
 of all documents share can be split over many tasks.
 
 Defined results: null, blank and short texts lose nothing; of equal rows each
@@ -39,7 +43,7 @@ LETTERS = alphabet(SPACES)
 
 
 def window_paths(words: Words) -> tuple[np.ndarray, ...]:
-    """For each path through a node: the text, its first window's word, its number of windows, node and path hash."""
+    """For each path: the text, its first window's word, its number of windows, and the hashes of its k-mer and its words."""
     reach = WINDOW - KMER + 1
     n = len(words.codes) - WINDOW + 1
     if n <= 0:
@@ -74,13 +78,13 @@ def find_paths(keyed: DataFrame) -> DataFrame:
         for batch in batches:
             for part in chunks(batch):
                 text, *columns = window_paths(find_words(part.column("text"), LETTERS))
-                yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(text)), *map(pa.array, columns)], ["key", "first", "n", "node", "path"])
+                yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(text)), *map(pa.array, columns)], ["key", "first", "n", "kmer", "path"])
 
-    return keyed.select("key", "text").mapInArrow(find, "key bigint, first bigint, n bigint, node bigint, path bigint")
+    return keyed.select("key", "text").mapInArrow(find, "key bigint, first bigint, n bigint, kmer bigint, path bigint")
 
 
 def spell_windows(marked: DataFrame) -> DataFrame:
-    """The hash of each window in the spans `branching` of a text."""
+    """The hashes of each window in the spans `branching` of a text."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,24 +92,26 @@ def spell_windows(marked: DataFrame) -> DataFrame:
                 words = find_words(part.column("text"), LETTERS)
                 spans = part.column("branching")
                 text = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy(zero_copy_only=False))
-                first, n = (x.to_numpy(zero_copy_only=False) for x in spans.flatten().flatten())
+                first, n, kmer = (x.to_numpy(zero_copy_only=False) for x in spans.flatten().flatten())
                 row = np.repeat(text, n)
                 place = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
                 at = words.first[row] + place
                 hashes = stretch_hashes(words.codes, at, at + WINDOW).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(row)), pa.array(place), pa.array(hashes)], ["key", "first", "window"])
+                arrays = [part.column("key").take(pa.array(row)), *map(pa.array, (place, np.repeat(kmer, n), hashes))]
+                yield pa.RecordBatch.from_arrays(arrays, ["key", "first", "kmer", "words"])
 
-    return marked.select("key", "text", "branching").mapInArrow(spell, "key bigint, first bigint, window bigint")
+    spelled = marked.select("key", "text", "branching").mapInArrow(spell, "key bigint, first bigint, kmer bigint, words bigint")
+    return spelled.select("key", "first", F.struct("kmer", "words").alias("window"))
 
 
 def repeated_spans(keyed: DataFrame) -> DataFrame:
     """For each key, `spans`: first window and number of windows of all repeated stretches."""
     paths = find_paths(keyed)
-    nodes = paths.groupBy("node").agg(F.count("*").alias("places"), F.min("path").alias("a"), F.max("path").alias("b"))
-    nodes = nodes.where("places > 1").select("node", (F.col("a") != F.col("b")).alias("branches"))
-    span = F.struct("first", "n")
-    marks = join_grouped(paths, nodes, "node").groupBy("key").agg(
-        F.collect_set(F.when(~F.col("branches"), span)).alias("settled"), F.collect_set(F.when(F.col("branches"), span)).alias("branching")
+    kmers = paths.groupBy("kmer").agg(F.count("*").alias("places"), F.min("path").alias("a"), F.max("path").alias("b"))
+    kmers = kmers.where("places > 1").select("kmer", (F.col("a") != F.col("b")).alias("branches"))
+    marks = join_grouped(paths, kmers, "kmer").groupBy("key").agg(
+        F.collect_set(F.when(~F.col("branches"), F.struct("first", "n"))).alias("settled"),
+        F.collect_set(F.when(F.col("branches"), F.struct("first", "n", "kmer"))).alias("branching"),
     )
     marks = stored(marks, "repeated-paths")
     windows = spell_windows(keyed.join(marks.where(F.size("branching") > 0).select("key", "branching"), "key"))

@@ -1,12 +1,8 @@
 """Merging the stock-movement change feed into a stored current ledger.
 
-The ledger store is a versioned folder (``sources.versions``) whose rows are
-kept in ranges of movement ids. Each version lists, per range, the folder
-holding that range's rows. A merge reads only the ranges its batch touches,
-keeps the latest version of each movement id there, writes those ranges
-anew, and carries every other range over from the previous version by
-reference. Movement ids increase over time, so a batch of new movements and
-recent edits touches a few ranges however large the ledger has grown.
+The ledger holds one row per movement id, its latest version, in ranges of ids
+(``sources.ranged``), so a merge rewrites only the ranges that its batch
+touches.
 
 Versions equal in id and modified date are identical, so merging a batch
 twice, or the same rows split into any batches in any order, gives the same
@@ -15,92 +11,32 @@ ledger.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordersight.operators.dedup import current_versions
 from ordersight.session import fresh_folder
-from ordersight.sources import versions
+from ordersight.sources import ranged
 from ordersight.sources.tables import TableSet, job, schema_of
 
-LEDGER_COLUMNS = schema_of("inventory_transactions").fieldNames()
-RANGES = "_ranges"
-SUMMARY = "_summary"
-RANGE_SIZE = 1 << 20
+SCHEMA = schema_of("inventory_transactions")
 
 
-def _range_of(range_size: int) -> F.Column:
-    return F.floor(F.col("id") / F.lit(range_size)).cast("bigint")
-
-
-def _range_folders(spark: SparkSession, store: str) -> DataFrame | None:
-    """(range, path) of every id range in the newest committed ledger, or None."""
-    current = versions.latest(spark, store)
-    if current is None:
-        return None
-    return spark.read.parquet(os.path.join(current[1], RANGES))
-
-
-def read_ledger(spark: SparkSession, store: str) -> DataFrame | None:
-    """The current ledger, or None if nothing was merged yet."""
-    folders = _range_folders(spark, store)
-    if folders is None:
-        return None
-    paths = [row["path"] for row in folders.select("path").collect()]
-    schema = schema_of("inventory_transactions")
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def read_summary(spark: SparkSession, store: str, schema: str) -> DataFrame:
-    """The summary rows of every id range, as `merge_ledger` stored them."""
-    folders = _range_folders(spark, store)
-    paths = [] if folders is None else [row["path"] for row in folders.select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[os.path.join(os.path.dirname(p), SUMMARY, os.path.basename(p)) for p in paths])
+def read_ledger(spark: SparkSession, store: str) -> DataFrame:
+    """The current ledger; empty if nothing was merged yet."""
+    return ranged.read(spark, store, SCHEMA)
 
 
 def merge_ledger(
-    batch: DataFrame, store: str, range_size: int = RANGE_SIZE, summary: Callable[[DataFrame], DataFrame] | None = None
+    batch: DataFrame, store: str, range_size: int = ranged.RANGE_SIZE, summary: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
     """Merge a batch of movement versions into the ledger at `store`; returns the new ledger.
 
-    Only the id ranges the batch touches are read and rewritten. The list of
-    touched ranges, one number per range, is the only thing that reaches the
-    driver. `summary` turns a range's rows, with their `range`, into rows that
-    are stored beside it; it must keep at least one row for each range.
+    `summary` turns a range's rows into rows stored beside it, as `ranged.merge` says.
     """
-    spark = batch.sparkSession
-    schema = schema_of("inventory_transactions")
-    incoming = batch.select(*LEDGER_COLUMNS).withColumn("range", _range_of(range_size))
-    touched = sorted(row["range"] for row in incoming.select("range").distinct().collect())
-    rewritten = set(touched)
-    previous = _range_folders(spark, store)
-    kept = [] if previous is None else previous.collect()
-    old_paths = [row["path"] for row in kept if row["range"] in rewritten]
-
-    combined = incoming.drop("range")
-    if old_paths:
-        combined = spark.read.schema(schema).parquet(*old_paths).unionByName(combined)
-    merged = current_versions(combined, "id", "transaction_modified_date", LEDGER_COLUMNS)
-
-    version, path = versions.new_version(spark, store)
-    # Rows of a range meet in few tasks, so the number of files follows the data.
-    ranged = merged.withColumn("range", _range_of(range_size)).repartitionByRange("range", "id")
-    ranged.write.partitionBy("range").parquet(path)
-    if summary is not None:
-        written = spark.read.schema(f"{schema.toDDL()}, range bigint").parquet(path)
-        summary(written).write.partitionBy("range").parquet(os.path.join(path, SUMMARY))
-    folders = [(r["range"], r["path"]) for r in kept if r["range"] not in rewritten]
-    folders += [(r, os.path.join(path, f"range={r}")) for r in touched]
-    spark.createDataFrame(folders, "range bigint, path string").coalesce(1).write.parquet(os.path.join(path, RANGES))
-    versions.commit(spark, store, version, path)
-    return read_ledger(spark, store)
+    ranged.merge(batch.select(*SCHEMA.fieldNames()), store, current_versions, range_size, summary)
+    return read_ledger(batch.sparkSession, store)
 
 
 @job

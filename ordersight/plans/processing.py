@@ -14,6 +14,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ordersight.functions.measures import half_even
 from ordersight.operators.dedup import once_per_key
@@ -211,13 +212,19 @@ def _whole_units(quantity: Column) -> Column:
     return (quantity == F.floor(quantity)) & quantity.between(1, (1 << 31) - 1)
 
 
+# A ledger movement with the purchase line that it books; readers of the ledger don't see that column.
+BOOKED_SCHEMA = StructType([*schema_of("inventory_transactions").fields, StructField("purchase_line_id", LongType())])
+
+
 @job
 def post_receipts(t: TableSet, store: str | None = None, out: str | None = None, run_date: dt.datetime = RUN_DATE) -> DataFrame:
     """Delivered purchase lines that weren't in stock yet, with the ledger movement that each one made.
 
     Movements are appended to the ledger at `store`, which takes over the given
-    one first if it is new. One version of `out` holds the posted lines as they
-    now stand, and the refused lines.
+    one first if it is new. Each is stored with the purchase line that it books,
+    so a run that follows a lost one finds the lines booked already and gives
+    them the same movements. One version of `out` holds the posted lines as
+    they now stand, and the refused lines.
     """
     spark = t.spark
     store, out = store or fresh_folder(spark, "stock-ledger"), out or fresh_folder(spark, "receipts")
@@ -225,16 +232,20 @@ def post_receipts(t: TableSet, store: str | None = None, out: str | None = None,
     exists = lambda table, key: t[table].select(F.col("id").alias(key)).distinct().withColumn(f"known_{key}", F.lit(True))
     received = t["purchase_order_details"].where("date_received IS NOT NULL AND NOT posted_to_inventory")
     received = received.join(exists("products", "product_id"), "product_id", "left").join(exists("purchase_orders", "purchase_order_id"), "purchase_order_id", "left")
+    booked = growing.read(spark, store, BOOKED_SCHEMA).where("purchase_line_id IS NOT NULL")
+    booked = booked.select(F.col("purchase_line_id").alias("id"), F.col("id").alias("inventory_id"))
+    received = received.drop("inventory_id").join(booked, "id", "left")
     fits = F.col("known_product_id").isNotNull() & F.col("known_purchase_order_id").isNotNull() & _whole_units(F.col("quantity"))
-    judged = received.withColumn("outcome", F.when(fits, "posted").otherwise("refused")).drop("known_product_id", "known_purchase_order_id")
-    judged = judged.withColumn("inventory_id", F.lit(None).cast("bigint"))
+    outcome = F.when(fits | F.col("inventory_id").isNotNull(), "posted").otherwise("refused")
+    judged = received.withColumn("outcome", outcome).drop("known_product_id", "known_purchase_order_id")
     posted = assign_ids(judged.where("outcome = 'posted'"), "inventory_id", ["id"], top=largest_id(ledger))
     judged = _stored(posted.unionByName(judged.where("outcome = 'refused'")), os.path.join(out, "judged"))
 
     posted, day = judged.where("outcome = 'posted'"), F.lit(run_date).cast("timestamp_ntz")
-    movements = posted.select(
-        F.col("inventory_id").alias("id"), F.lit(PURCHASED).alias("transaction_type"), day.alias("transaction_created_date"),
+    movements = posted.join(booked.select("id"), "id", "left_anti").select(
+        F.col("inventory_id").alias("id"), F.lit(PURCHASED).cast("tinyint").alias("transaction_type"), day.alias("transaction_created_date"),
         day.alias("transaction_modified_date"), "product_id", F.col("quantity").cast("int").alias("quantity"), "purchase_order_id",
+        F.lit(None).cast("bigint").alias("customer_order_id"), F.lit(None).cast("string").alias("comments"), F.col("id").alias("purchase_line_id"),
     )
     line = schema_of("purchase_order_details").fieldNames()
     version, path = versions.new_version(spark, out)
@@ -242,7 +253,7 @@ def post_receipts(t: TableSet, store: str | None = None, out: str | None = None,
         "posted": (posted.withColumn("posted_to_inventory", F.lit(True)).select(*line), os.path.join(path, "posted")),
         "refused": (judged.where("outcome = 'refused'").select(*line), os.path.join(path, "refused")),
     })
-    growing.append(apply_defaults(movements, "inventory_transactions"), store)
+    growing.append(movements, store)
     versions.commit(spark, out, version, path)
     return judged.select("id", "purchase_order_id", "product_id", "quantity", "outcome", "inventory_id")
 

@@ -18,7 +18,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.plans.ledger import merge_ledger, read_summary
+from ordersight.plans.ledger import merge_ledger
+from ordersight.sources.ranged import read_summary
 from ordersight.sources.tables import schema_of
 
 TYPES = ("purchased", "sold", "on_hold", "waste")

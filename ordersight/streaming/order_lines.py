@@ -1,17 +1,19 @@
 """Monthly revenue kept up to date while order lines arrive as a stream.
 
-Lines are de-duplicated by id in the stream's state store, so a copy that
-arrives in a later batch than the original still counts once. The order
-months come from a static table written once into the job's work folder,
-bucketed by order id into as many buckets as the session's shuffle
+The order months come from a static table written once into the job's work
+folder, bucketed by order id into as many buckets as the session's shuffle
 partitions: each micro-batch shuffles only its own lines to those buckets and
 joins them bucket by bucket, instead of recomputing or re-shuffling the order
 table every batch (small order tables are broadcast instead, by their
-measured size). The monthly aggregate is bounded by the number of months; each
-batch commits the whole aggregate as a new version of the result store,
-keyed by batch id, so a batch replayed after a failure writes nothing twice.
-Offsets and state live in the checkpoint folder, so a restarted query
-continues where it stopped.
+measured size).
+
+Lines with their month are merged by id into a stored table in ranges of line
+ids, so a copy that arrives in a later batch than the original still counts
+once. Beside each range lies its revenue per month. A batch rewrites only the
+ranges that it touches, and the stream itself keeps no state that grows with
+the lines. One commit covers lines and revenue, and a batch replayed after a
+failure changes nothing. Offsets live in the checkpoint folder, so a restarted
+query continues where it stopped.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions.measures import month_key, net_amount, whole_units
 from ordersight.operators.dedup import once_per_key
-from ordersight.sources import versions
+from ordersight.sources import ranged, versions
 from ordersight.sources.tables import schema_of
 
 
@@ -76,29 +78,30 @@ def start_monthly_revenue(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(lines_source)
     months = _order_months(orders, work)
-    priced = lines.dropDuplicates(["id"]).select("order_id", net_amount().alias("net"))
-    monthly = priced.join(months, "order_id", "inner").groupBy("month").agg(F.sum("net").alias("net"))
-    results = os.path.join(work, "results")
+    priced = lines.select("id", "order_id", net_amount().alias("net")).join(months, "order_id", "inner").select("id", "month", "net")
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        if not versions.is_committed(batch.sparkSession, results, batch_id):
-            versions.write_version(batch.coalesce(1), results, batch_id)
+    def merge(batch: DataFrame, _: int) -> None:
+        # Both the touched ranges and the merge read the batch; its join runs once.
+        batch = batch.persist()
+        ranged.merge(batch, os.path.join(work, "lines"), once_per_key, summary=_monthly_sums)
+        batch.unpersist()
 
     return (
-        monthly.writeStream.outputMode("complete")
-        .foreachBatch(commit)
+        priced.writeStream.foreachBatch(merge)
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _monthly_sums(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("range", "month").agg(F.sum("net").alias("net"))
+
+
 def monthly_revenue_result(spark: SparkSession, work: str) -> DataFrame:
-    """The latest committed monthly revenue: month, revenue in whole units."""
-    latest = versions.read_latest(spark, os.path.join(work, "results"))
-    if latest is None:
-        return spark.createDataFrame([], "month string, revenue bigint")
-    return latest.select("month", whole_units(F.col("net")).alias("revenue"))
+    """Monthly revenue of all lines merged so far: month, revenue in whole units."""
+    ranges = ranged.read_summary(spark, os.path.join(work, "lines"), "month string, net decimal(38,12)")
+    return ranges.groupBy("month").agg(whole_units(F.sum("net")).alias("revenue"))
 
 
 def run_monthly_revenue(spark: SparkSession, lines_source: str, orders: DataFrame, work: str, **kwargs) -> DataFrame:

@@ -132,6 +132,9 @@ def test_receipts_are_posted_once(spark, tmp_path):
     ]
     ledger = growing.read(spark, store, schema_of("inventory_transactions"))
     assert ledger.where("transaction_type = 1").agg(F.sum("quantity")).first()[0] == 11
+    # A run over the same tables, as after one that was lost, gives the same answer and books nothing twice.
+    assert rows(processing.post_receipts(t, store), "id", "outcome", "inventory_id") == rows(got, "id", "outcome", "inventory_id")
+    assert growing.read(spark, store, schema_of("inventory_transactions")).count() == 3
     posted = spark.read.parquet(versions.latest(spark, out)[1] + "/posted")
     lines = t["purchase_order_details"].join(posted.select("id"), "id", "left_anti").unionByName(posted)
     again = processing.post_receipts(t.with_frames(purchase_order_details=lines), store)

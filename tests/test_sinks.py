@@ -111,7 +111,8 @@ def test_jobs_read_tables_created_in_the_catalog(spark, sf001):
 def test_ledger_merge_rewrites_only_the_ranges_it_touches(spark):
     import datetime as dt
 
-    from ordersight.plans.ledger import _range_folders, read_ledger
+    from ordersight.plans.ledger import read_ledger
+    from ordersight.sources.ranged import range_folders
     from ordersight.sources.tables import schema_of
 
     def movements(rows):
@@ -121,9 +122,9 @@ def test_ledger_merge_rewrites_only_the_ranges_it_touches(spark):
     store = os.path.join(_fresh(), "ledger")
     first = movements([(1, dt.datetime(2024, 1, 1), 5), (150, dt.datetime(2024, 1, 1), 6)])
     merge_ledger(first, store, range_size=100)
-    before = {r.range: r.path for r in _range_folders(spark, store).collect()}
+    before = {r.range: r.path for r in range_folders(spark, store).collect()}
     edit = movements([(2, dt.datetime(2024, 2, 1), 9), (1, dt.datetime(2024, 3, 1), 4)])
     merge_ledger(edit, store, range_size=100)
-    after = {r.range: r.path for r in _range_folders(spark, store).collect()}
+    after = {r.range: r.path for r in range_folders(spark, store).collect()}
     assert after[1] == before[1] and after[0] != before[0]
     assert sorted((r.id, r.quantity) for r in read_ledger(spark, store).collect()) == [(1, 4), (2, 9), (150, 6)]

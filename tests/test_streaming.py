@@ -93,15 +93,19 @@ def test_monthly_revenue_stream_shuffles_only_its_lines_to_the_bucketed_order_ta
 
     t = TableSet(spark, odd)
     work = tempfile.mkdtemp(prefix="work-")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Neither the planned nor the measured size may turn the join into a broadcast.
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    previous = {name: spark.conf.get(name, "10MB") for name in settings}
+    for name in settings:
+        spark.conf.set(name, "-1")
     try:
         query = start_monthly_revenue(spark, os.path.join(odd, "order_details*.parquet"), t["sales_orders"], work)
         query.awaitTermination()
         capsys.readouterr()
         query.explain()
-        plan = capsys.readouterr().out
+        plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange hashpartitioning(order_id") == 1

@@ -11,10 +11,8 @@ Neighbouring windows mostly share theirs, and make one row, a path, together.
 * Only where they differ are windows spelled out, at their coordinates in the
   source texts, and joined on the hash of all their words.
 
-Windows count as equal if both their k-mer's hash and the hash of all their
-words agree, 128 bits together; the words themselves aren't moved to compare
-them. Two different windows would have to share a k-mer and then meet in 64
-more bits.
+Windows count as equal if the hash of all their words and half of their k-mer's
+hash agree, 96 bits together; the words themselves aren't moved to compare them.
 
 K-mers are aggregated in each task before anything is moved, and the joins that
 follow have one row per k-mer or window on one side, so a passage that a third
@@ -100,8 +98,7 @@ def spell_windows(marked: DataFrame) -> DataFrame:
                 arrays = [part.column("key").take(pa.array(row)), *map(pa.array, (place, np.repeat(kmer, n), hashes))]
                 yield pa.RecordBatch.from_arrays(arrays, ["key", "first", "kmer", "words"])
 
-    spelled = marked.select("key", "text", "branching").mapInArrow(spell, "key bigint, first bigint, kmer bigint, words bigint")
-    return spelled.select("key", "first", F.struct("kmer", "words").alias("window"))
+    return marked.select("key", "text", "branching").mapInArrow(spell, "key bigint, first bigint, kmer int, words bigint")
 
 
 def repeated_spans(keyed: DataFrame) -> DataFrame:
@@ -109,14 +106,16 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     paths = find_paths(keyed)
     kmers = paths.groupBy("kmer").agg(F.count("*").alias("places"), F.min("path").alias("a"), F.max("path").alias("b"))
     kmers = kmers.where("places > 1").select("kmer", (F.col("a") != F.col("b")).alias("branches"))
+    # The lower half: the upper one is small in every minimizer.
+    half = F.shiftright(F.shiftleft("kmer", 32), 32).cast("int").alias("kmer")
     marks = join_grouped(paths, kmers, "kmer").groupBy("key").agg(
         F.collect_set(F.when(~F.col("branches"), F.struct("first", "n"))).alias("settled"),
-        F.collect_set(F.when(F.col("branches"), F.struct("first", "n", "kmer"))).alias("branching"),
+        F.collect_set(F.when(F.col("branches"), F.struct("first", "n", half))).alias("branching"),
     )
     marks = stored(marks, "repeated-paths")
     windows = spell_windows(keyed.join(marks.where(F.size("branching") > 0).select("key", "branching"), "key"))
-    twice = windows.groupBy("window").agg(F.count("*").alias("places")).where("places > 1").select("window")
-    found = join_grouped(windows, twice, "window").groupBy("key").agg(F.collect_set("first").alias("found"))
+    twice = windows.groupBy("kmer", "words").agg(F.count("*").alias("places")).where("places > 1").select("kmer", "words")
+    found = join_grouped(windows, twice, ("kmer", "words")).groupBy("key").agg(F.collect_set("first").alias("found"))
     single = F.transform("found", lambda first: F.struct(first.alias("first"), F.lit(1).cast("bigint").alias("n")))
     none = F.array().cast("array<struct<first: bigint, n: bigint>>")
     both = marks.select("key", "settled").join(found, "key", "left")

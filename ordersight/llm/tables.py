@@ -38,8 +38,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_grouped(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Joins rows with a table that was grouped by `key`, so that a key with many rows is split over tasks.
+def join_grouped(rows: DataFrame, grouped: DataFrame, key: str | tuple[str, ...], how: str = "inner") -> DataFrame:
+    """Joins rows with a table that was grouped by `key`, one column or several, so that a key with many rows is split over tasks.
 
     Spark splits a hot key only where both sides are moved for the join. A grouped
     table lies in its key's partitions already and would stay there, and all rows
@@ -49,8 +49,10 @@ def join_grouped(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inne
     Null keys meet each other, unlike in a plain join.
     """
     wrapped = unused_name(rows, "wrapped_key")
-    few = grouped.select(F.struct(F.col(key).alias("k")).alias(wrapped), *(c for c in grouped.columns if c != key))
-    return rows.withColumn(wrapped, F.struct(F.col(key).alias("k"))).join(few, wrapped, how).drop(wrapped)
+    keys = (key,) if isinstance(key, str) else key
+    wrap = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]).alias(wrapped)
+    few = grouped.select(wrap, *(c for c in grouped.columns if c not in keys))
+    return rows.select("*", wrap).join(few, wrapped, how).drop(wrapped)
 
 
 def words_of(text: Column) -> Column:

@@ -11,8 +11,9 @@ Neighbouring windows mostly share theirs, and make one row, a path, together.
 * Only where they differ are windows spelled out, at their coordinates in the
   source texts, and joined on the hash of all their words.
 
-Windows count as equal if the hash of all their words and half of their k-mer's
-hash agree, 96 bits together; the words themselves aren't moved to compare them.
+Windows count as equal if the 64-bit hashes of all their words agree; the words
+themselves aren't moved to compare them. Among a trillion different windows,
+some 50,000 may be removed because they share a hash with another.
 
 K-mers are aggregated in each task before anything is moved, and the joins that
 follow have one row per k-mer or window on one side, so a passage that a third
@@ -82,7 +83,7 @@ def find_paths(keyed: DataFrame) -> DataFrame:
 
 
 def spell_windows(marked: DataFrame) -> DataFrame:
-    """The hashes of each window in the spans `branching` of a text."""
+    """The hash of each window in the spans `branching` of a text."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,15 +91,14 @@ def spell_windows(marked: DataFrame) -> DataFrame:
                 words = find_words(part.column("text"), LETTERS)
                 spans = part.column("branching")
                 text = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy(zero_copy_only=False))
-                first, n, kmer = (x.to_numpy(zero_copy_only=False) for x in spans.flatten().flatten())
+                first, n = (x.to_numpy(zero_copy_only=False) for x in spans.flatten().flatten())
                 row = np.repeat(text, n)
                 place = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
                 at = words.first[row] + place
                 hashes = stretch_hashes(words.codes, at, at + WINDOW).view(np.int64)
-                arrays = [part.column("key").take(pa.array(row)), *map(pa.array, (place, np.repeat(kmer, n), hashes))]
-                yield pa.RecordBatch.from_arrays(arrays, ["key", "first", "kmer", "words"])
+                yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(row)), pa.array(place), pa.array(hashes)], ["key", "first", "window"])
 
-    return marked.select("key", "text", "branching").mapInArrow(spell, "key bigint, first bigint, kmer int, words bigint")
+    return marked.select("key", "text", "branching").mapInArrow(spell, "key bigint, first bigint, window bigint")
 
 
 def repeated_spans(keyed: DataFrame) -> DataFrame:
@@ -106,16 +106,14 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     paths = find_paths(keyed)
     kmers = paths.groupBy("kmer").agg(F.count("*").alias("places"), F.min("path").alias("a"), F.max("path").alias("b"))
     kmers = kmers.where("places > 1").select("kmer", (F.col("a") != F.col("b")).alias("branches"))
-    # The lower half: the upper one is small in every minimizer.
-    half = F.shiftright(F.shiftleft("kmer", 32), 32).cast("int").alias("kmer")
+    span = F.struct("first", "n")
     marks = join_grouped(paths, kmers, "kmer").groupBy("key").agg(
-        F.collect_set(F.when(~F.col("branches"), F.struct("first", "n"))).alias("settled"),
-        F.collect_set(F.when(F.col("branches"), F.struct("first", "n", half))).alias("branching"),
+        F.collect_set(F.when(~F.col("branches"), span)).alias("settled"), F.collect_set(F.when(F.col("branches"), span)).alias("branching")
     )
     marks = stored(marks, "repeated-paths")
     windows = spell_windows(keyed.join(marks.where(F.size("branching") > 0).select("key", "branching"), "key"))
-    twice = windows.groupBy("kmer", "words").agg(F.count("*").alias("places")).where("places > 1").select("kmer", "words")
-    found = join_grouped(windows, twice, ("kmer", "words")).groupBy("key").agg(F.collect_set("first").alias("found"))
+    twice = windows.groupBy("window").agg(F.count("*").alias("places")).where("places > 1").select("window")
+    found = join_grouped(windows, twice, "window").groupBy("key").agg(F.collect_set("first").alias("found"))
     single = F.transform("found", lambda first: F.struct(first.alias("first"), F.lit(1).cast("bigint").alias("n")))
     none = F.array().cast("array<struct<first: bigint, n: bigint>>")
     both = marks.select("key", "settled").join(found, "key", "left")

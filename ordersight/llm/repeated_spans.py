@@ -19,6 +19,9 @@ K-mers are aggregated in each task before anything is moved, and the joins that
 follow have one row per k-mer or window on one side, so a passage that a third
 of all documents share can be split over many tasks.
 
+Very long texts are worked through in slices; a task needs about ten times the
+size of its longest text.
+
 Defined results: null, blank and short texts lose nothing; of equal rows each
 counts as a document, so both lose all their windows; an empty table stays
 empty.
@@ -38,17 +41,22 @@ from ordersight.llm.words import SPACES, Words, alphabet, chunks, find_words, st
 
 WINDOW = 35
 KMER = 8
+# Windows that start in a slice are looked at together.
+SLICE_WORDS = 1 << 20
 LETTERS = alphabet(SPACES)
 
 
-def window_paths(words: Words) -> tuple[np.ndarray, ...]:
-    """For each path: the text, its first window's word, its number of windows, and the hashes of its k-mer and its words."""
+def window_paths(codes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each path: the text, its first window's word, its number of windows, and the hashes of its k-mer and its words.
+
+    `codes` are the words of some texts, each of which begins at one of `begins`; the last of these is the end.
+    """
     reach = WINDOW - KMER + 1
-    n = len(words.codes) - WINDOW + 1
+    n = len(codes) - WINDOW + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 5
-    starts = np.arange(len(words.codes) - KMER + 1)
-    kmers = stretch_hashes(words.codes, starts, starts + KMER)
+    starts = np.arange(len(codes) - KMER + 1)
+    kmers = stretch_hashes(codes, starts, starts + KMER)
     # The upper half of the hash decides, then the place: equal windows choose alike.
     least = (kmers & np.uint64(0xFFFFFFFF00000000)) | starts.astype(np.uint64)
     width = 1
@@ -57,15 +65,26 @@ def window_paths(words: Words) -> tuple[np.ndarray, ...]:
         width *= 2
     least = np.minimum(least[:n], least[reach - width :][:n])
     chosen = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
     inside = text[:n] == text[WINDOW - 1 :]
     new = np.ones(n, dtype=bool)
     new[1:] = (chosen[1:] != chosen[:-1]) | ~inside[:-1]
     first = np.flatnonzero(new & inside)
     # A path ends before the next one, or at the last window of its text.
-    last = np.minimum(np.append(first[1:], n), words.first[text[first] + 1] - WINDOW + 1)
-    paths = stretch_hashes(words.codes, first, last + WINDOW - 1)
-    return text[first], first - words.first[text[first]], last - first, kmers[chosen[first]].view(np.int64), paths.view(np.int64)
+    last = np.minimum(np.append(first[1:], n), begins[text[first] + 1] - WINDOW + 1)
+    paths = stretch_hashes(codes, first, last + WINDOW - 1)
+    return text[first], first, last - first, kmers[chosen[first]].view(np.int64), paths.view(np.int64)
+
+
+def sliced_paths(words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+    """The paths of all texts, with places counted from each text's first word; long texts in overlapping slices.
+
+    A path cut by a slice differs from its uncut copies, so their windows are spelled out and meet all the same.
+    """
+    for start in range(0, len(words.codes), SLICE_WORDS):
+        codes = words.codes[start : start + SLICE_WORDS + WINDOW - 1]
+        text, first, *rest = window_paths(codes, np.clip(words.first - start, 0, len(codes)))
+        yield text, first + start - words.first[text], *rest
 
 
 def with_key(docs: DataFrame) -> DataFrame:
@@ -76,8 +95,8 @@ def find_paths(keyed: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
-                text, *columns = window_paths(find_words(part.column("text"), LETTERS))
-                yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(text)), *map(pa.array, columns)], ["key", "first", "n", "kmer", "path"])
+                for text, *columns in sliced_paths(find_words(part.column("text"), LETTERS)):
+                    yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(text)), *map(pa.array, columns)], ["key", "first", "n", "kmer", "path"])
 
     return keyed.select("key", "text").mapInArrow(find, "key bigint, first bigint, n bigint, kmer bigint, path bigint")
 

@@ -54,6 +54,11 @@ BAND = 4
 SKETCH = 8
 # Signatures are compared in buckets of about this many, one bucket at a time.
 BUCKET_SIGNATURES = 1 << 20
+# Signatures of a bucket that wait to be counted, and holders beyond which a signature no longer waits.
+HELD_SIGNATURES = 1 << 22
+FREQUENT = 1 << 16
+# Names of sets that a task remembers to recognise copies.
+SEEN_SETS = 1 << 20
 # Whether two sets can be similar enough, by their sizes and what each can share at most,
 # and by their sketches: two sets differ in at least as many hashes as their sketches do in bits.
 POSSIBLE = "7 * least(most, most_a) >= 3 * (n + n_a) AND n + n_a >= 7 * ({})".format(
@@ -138,51 +143,84 @@ def name_documents(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(name, "key bigint, doc_id bigint, node bigint, n_shingles bigint")
 
 
+def without_copies(hashes: np.ndarray, first: np.ndarray, seen: set[int]) -> tuple[np.ndarray, ...]:
+    """Names, hashes and first places of the sets whose names aren't `seen` yet, and adds them."""
+    names = set_names(hashes, first)
+    sizes, new = np.diff(first), np.zeros(len(names), dtype=bool)
+    for i, name in enumerate(names.tolist()):
+        if name not in seen:
+            seen.add(name)
+            new[i] = True
+    if len(seen) > SEEN_SETS:
+        seen.clear()
+    return names[new], hashes[np.repeat(new, sizes)], np.append(0, np.cumsum(sizes[new]))
+
+
+def count_holders(signature: np.ndarray, views: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct pairs of signature and view, sorted, and how many views have each one's signature."""
+    order = np.lexsort((views["band"], views["node"], signature))
+    signature, views = signature[order], views[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (signature[1:] != signature[:-1]) | (views["node"][1:] != views["node"][:-1]) | (views["band"][1:] != views["band"][:-1])
+    signature, views = signature[new], views[new]
+    starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1])[: len(signature)])
+    sizes = np.diff(np.append(starts, len(signature)))
+    return signature, views, np.repeat(sizes, sizes)
+
+
 def shared_in_bucket(bucket: int, packed: Iterator[tuple[int, bytes, bytes, bytes]]) -> Iterator[pa.RecordBatch]:
-    """The signatures of one bucket that several sets have, with each of those sets."""
-    views, owners, found, n = [], [], [], 0
+    """The signatures of one bucket that several sets have, with each of those sets.
+
+    Signatures with more than `FREQUENT` holders leave as soon as they are noticed, all counted alike, so a
+    signature that a large share of all sets have doesn't fill the memory. Those of one set that come late are given again.
+    """
+    signature, views, frequent = np.zeros(0, _U), np.zeros(0, VIEW), np.zeros(0, _U)
+
+    def settle(waiting: list[tuple[np.ndarray, np.ndarray]], last: bool) -> Iterator[pa.RecordBatch]:
+        nonlocal signature, views, frequent
+        found, owners = (np.concatenate(c) for c in zip((signature, views), *waiting))
+        found, owners, holders = count_holders(found, owners)
+        often = (holders > FREQUENT) | np.isin(found, frequent)
+        frequent = np.union1d(frequent, found[often])
+        signature, views = found[~often], owners[~often]
+        leave = np.flatnonzero(often | (holders > 1) if last else often)
+        holders = np.where(often, FREQUENT + 1, holders)
+        names = mix(found ^ mix(np.array([bucket], dtype=_U))).view(np.int64)
+        for part in (leave[i : i + 100_000] for i in range(0, len(leave), 100_000)):
+            columns = [*(owners[c][part] for c in VIEW.names), holders[part], names[part]]
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["node", "band", "n", "filled", "holders", "signature"])
+
+    waiting, n = [], 0
     for _, about, owner, high in packed:
-        views.append(np.frombuffer(about, VIEW))
-        owners.append(np.frombuffer(owner, "<u2" if len(views[-1]) <= 1 << 16 else "<u4").astype(np.int64) + n)
+        own = np.frombuffer(about, VIEW)
         wide = np.zeros((len(high) // 6, 4), "<u2")
         wide[:, :3] = np.frombuffer(high, "<u2").reshape(-1, 3)
         # The rest of a signature follows from its bucket.
-        found.append(wide.view("<u8")[:, 0])
-        n += len(views[-1])
-    about, owner, signature = np.concatenate(views), np.concatenate(owners), np.concatenate(found)
-    del views, owners, found
-    order = np.lexsort((about["band"][owner], about["node"][owner], signature))
-    owner, signature = owner[order], signature[order]
-    node, band = about["node"][owner], about["band"][owner]
-    new = np.append(True, (signature[1:] != signature[:-1]) | (node[1:] != node[:-1]) | (band[1:] != band[:-1]))
-    owner, signature = owner[new], signature[new]
-    starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
-    sizes = np.diff(np.append(starts, len(signature)))
-    holders = np.repeat(sizes, sizes)
-    shared = holders > 1
-    owner, signature, holders = owner[shared], signature[shared], holders[shared]
-    names = mix(signature ^ mix(np.array([bucket], dtype=_U))).view(np.int64)
-    for i in range(0, len(owner), 100_000):
-        part = slice(i, i + 100_000)
-        columns = [*(about[c][owner[part]] for c in VIEW.names), holders[part], names[part]]
-        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["node", "band", "n", "filled", "holders", "signature"])
+        waiting.append((wide.view("<u8")[:, 0], own[np.frombuffer(owner, "<u2" if len(own) <= 1 << 16 else "<u4")]))
+        n += len(wide)
+        if n >= max(HELD_SIGNATURES, len(signature)):
+            yield from settle(waiting, False)
+            waiting, n = [], 0
+    yield from settle(waiting, True)
 
 
 def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
     """`node, band, n, filled, shared`: the views that may have a partner, with the signatures others have too.
 
-    Signatures travel in packed arrays, one per chunk of texts and bucket.
+    Signatures travel in packed arrays, one per chunk of texts and bucket. A task
+    sends those of equal sets once, so a text with very many copies is as good as a single one.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for part in chunks(batch):
-                hashes, first = shingle_sets(part.column("text"))
+                names, hashes, first = without_copies(*shingle_sets(part.column("text")), seen)
                 view, signature, sets, bands, filled = signatures(hashes, first)
                 if not len(view):
                     continue
                 about = np.zeros(len(sets), VIEW)
-                about["node"], about["band"], about["n"], about["filled"] = set_names(hashes, first)[sets], bands, np.diff(first)[sets], filled
+                about["node"], about["band"], about["n"], about["filled"] = names[sets], bands, np.diff(first)[sets], filled
                 bucket = (signature % _U(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -201,7 +239,7 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
     packed = docs.select("text").mapInArrow(pack, "bucket bigint, views binary, owner binary, signature binary")
     packed = packed.repartition("bucket").sortWithinPartitions("bucket")
     rows = packed.mapInArrow(meet, "node bigint, band bigint, n bigint, filled bigint, holders bigint, signature bigint")
-    shared = F.sort_array(F.collect_list(F.struct("holders", "signature")))
+    shared = F.sort_array(F.collect_set(F.struct("holders", "signature")))
     views = rows.groupBy("node", "band", "n", "filled").agg(shared.alias("shared"))
     # Signatures of its own count first, and find no partner.
     return views.withColumn("wanted", F.expr("n div 3 + 1 - (filled - size(shared))")).where("wanted > 0")
@@ -313,8 +351,8 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     groups = stored(group_documents(with_key(docs)), "document-groups")
     lowest = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key"))["key"]
     chosen = groups.where("component IS NOT NULL").groupBy("component").agg(lowest.alias("key")).select("key")
-    # Rows of equal id and text have one key; one of them stays.
-    kept = keyed.join(chosen.hint("merge"), "key").groupBy("key").agg(F.first("input").alias("input")).select("input.*")
+    # Of rows with equal id and text one stays. Others that only share the key aren't merged.
+    kept = keyed.join(chosen.hint("merge"), "key").groupBy("key", "input.doc_id").agg(F.first("input").alias("input")).select("input.*")
     blank = keyed.join(groups.where("component IS NULL").select("key").distinct(), "key").select("input.*")
     return kept.unionByName(blank)
 

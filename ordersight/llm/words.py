@@ -79,20 +79,42 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def find_words(texts: pa.Array, codes: np.ndarray) -> Words:
-    data, offsets = text_bytes(texts)
+def _piece_end(data: np.ndarray, codes: np.ndarray, at: int) -> int:
+    """The first separator from byte `at` on, or the end."""
+    while at < len(data):
+        separators = np.flatnonzero(codes[data[at : at + 4096]] == 0)
+        if len(separators):
+            return at + int(separators[0])
+        at += 4096
+    return len(data)
+
+
+def _find_in_piece(data: np.ndarray, borders: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, end and hash of each word; texts begin at `borders`."""
     letters = codes[data]
-    inside = np.zeros(len(data) + 1, dtype=bool)
-    np.not_equal(letters, 0, out=inside[:-1])
-    opens, closes = inside[:-1].copy(), inside[:-1].copy()
-    opens[1:] &= ~inside[:-2] if len(data) > 1 else True
-    closes &= ~inside[1:]
-    borders = offsets[(offsets < len(data))]
+    inside = letters != 0
+    opens, closes = inside.copy(), inside.copy()
+    opens[1:] &= ~inside[:-1]
+    closes[:-1] &= ~inside[1:]
     opens[borders] = inside[borders]
     borders = borders[borders > 0] - 1
     closes[borders] = inside[borders]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(data, np.searchsorted(starts, offsets), starts, ends, stretch_hashes(letters, starts, ends))
+    return starts, ends, stretch_hashes(letters, starts, ends)
+
+
+def find_words(texts: pa.Array, codes: np.ndarray) -> Words:
+    """The words of all texts. Long ones are read in pieces, since a byte takes some 40 bytes of memory while it is read."""
+    data, offsets = text_bytes(texts)
+    parts, start = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, _U))], 0
+    while start < len(data):
+        end = _piece_end(data, codes, start + CHUNK_BYTES)
+        borders = offsets[np.searchsorted(offsets, start) : np.searchsorted(offsets, end)] - start
+        starts, ends, hashes = _find_in_piece(data[start:end], borders, codes)
+        parts.append((starts + start, ends + start, hashes))
+        start = end
+    starts, ends, hashes = (np.concatenate(columns) for columns in zip(*parts))
+    return Words(data, np.searchsorted(starts, offsets), starts, ends, hashes)
 
 
 def chunks(batch: pa.RecordBatch, text: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

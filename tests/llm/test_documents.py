@@ -1,14 +1,18 @@
 """Document operators against plain Python over small corpora with odd rows."""
 
+import itertools
 import random
 import re
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from ordersight.llm import contamination, line_chunks, quality, repeated_spans, shards, similar_documents
+from ordersight.llm import contamination, line_chunks, quality, repeated_spans, shards, similar_documents, words
 from tests.llm.corpus import documents, texts
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -211,3 +215,48 @@ def test_empty_tables(spark):
     assert contamination.drop_contaminated(docs, benchmark).count() == 0
     assert shards.slotted(docs).count() == 0 and shards.place_slots({}, 8) == {}
     assert contamination.drop_contaminated(documents(spark), benchmark).count() == documents(spark).count()
+
+
+def test_very_long_texts_are_read_in_pieces(monkeypatch):
+    rng = random.Random(9)
+    text = "".join(rng.choice(["word", "ünï", "x", " ", "  ", "\n"]) for _ in range(3_000_000))
+    rows = pa.array(["a b", text, None, "", text[:50_000], "y" * 5_000_000 + " z"])
+    tracemalloc.start()
+    found = words.find_words(rows, repeated_spans.LETTERS)
+    assert tracemalloc.get_traced_memory()[1] < 30 * 5_000_000 + 12 * rows.nbytes
+    tracemalloc.stop()
+    monkeypatch.setattr(words, "CHUNK_BYTES", 1 << 30)
+    whole = words.find_words(rows, repeated_spans.LETTERS)
+    assert all((getattr(found, name) == getattr(whole, name)).all() for name in ("first", "starts", "ends", "codes"))
+    assert found.first.tolist() == [0, *itertools.accumulate(len(SPACE.findall(t or "")) for t in rows.to_pylist())]
+
+
+def test_paths_of_slices_cover_all_windows(monkeypatch):
+    rows = pa.array([" ".join(f"w{i % 500}" for i in range(n)) for n in (400, 34, 0, 35, 1000)])
+    found = words.find_words(rows, repeated_spans.LETTERS)
+    monkeypatch.setattr(repeated_spans, "SLICE_WORDS", 90)
+    covered = Counter((t, p + k) for text, first, n, *_ in repeated_spans.sliced_paths(found) for t, p, m in zip(text.tolist(), first.tolist(), n.tolist()) for k in range(m))
+    assert covered == Counter((t, p) for t, n in enumerate((400, 34, 0, 35, 1000)) for p in range(n - 34))
+
+
+def test_frequent_signatures_leave_early(monkeypatch):
+    """Made-up signatures in packed batches, some with very many holders, counted with little and with much room."""
+    rng = np.random.default_rng(2)
+    packed, want = [], defaultdict(set)
+    for _ in range(40):
+        views = np.zeros(50, similar_documents.VIEW)
+        views["node"] = rng.integers(0, 900, 50)
+        owner, signature = np.arange(50).repeat(3), np.where(rng.random(150) < 0.3, 7, rng.integers(8, 3000, 150)).astype("<u8")
+        for node, s in zip(views["node"][owner].tolist(), signature.tolist()):
+            want[s].add(node)
+        packed.append((5, views.tobytes(), owner.astype("<u2").tobytes(), signature.view("<u2").reshape(-1, 4)[:, :3].tobytes()))
+    want = {frozenset(nodes) for nodes in want.values() if len(nodes) > 1}
+    for held, frequent in ((1 << 22, 1 << 16), (200, 20), (1000, 4)):
+        monkeypatch.setattr(similar_documents, "HELD_SIGNATURES", held)
+        monkeypatch.setattr(similar_documents, "FREQUENT", frequent)
+        nodes, holders = defaultdict(set), defaultdict(set)
+        for row in (r for batch in similar_documents.shared_in_bucket(5, iter(packed)) for r in batch.to_pylist()):
+            nodes[row["signature"]].add(row["node"])
+            holders[row["signature"]].add(row["holders"])
+        assert {frozenset(n) for n in nodes.values()} == want
+        assert all(holders[s] == {min(len(nodes[s]), frequent + 1)} for s in nodes)

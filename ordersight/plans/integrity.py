@@ -1,9 +1,9 @@
 """Integrity checks the source database enforced row by row, as whole-table jobs.
 
 Parquet enforces nothing, so keys, foreign keys, required columns and text
-lengths are checked after loading. Every check is an aggregation or an
-anti/semi join keyed on the checked column, so it scales with the tables and
-never gathers a table on one machine.
+lengths are checked after loading. Every check is an aggregation keyed on
+the checked column, so it scales with the tables and never gathers a table on
+one machine.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from ordersight.sources.tables import FOREIGN_KEYS, PRIMARY_KEYS, TABLE_NAMES, TableSet, job, schema_of
 
+# Rows that a task counts by key where a parent table has more keys than this.
+TASK_ROWS = 1_000_000
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -44,27 +47,46 @@ DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
 )
 
 
-@job
-def orphan_rows(t: TableSet) -> DataFrame:
-    """Child key values that match no parent id, with the child rows holding them."""
+def _references(t: TableSet) -> DataFrame:
+    """Every key value that child rows hold, with the number of those rows and whether its parent has it (`known`).
+
+    All that refers to one parent is counted together with the parent's own keys, without a join.
+    """
     frames = []
-    for child, column, parent in FOREIGN_KEYS:
-        parents = t[parent].select(F.col("id").alias(column))
-        # Count per value first: the anti join then sees one row per value, however hot.
-        frames.append(
-            t[child]
-            .where(F.col(column).isNotNull())
-            .groupBy(column)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .join(parents, column, "left_anti")
-            .select(
-                F.lit(child).alias("child_table"), F.lit(column).alias("fk_column"),
-                F.col(column).alias("fk_value"), "row_count",
+    for parent in dict.fromkeys(parent for _, _, parent in FOREIGN_KEYS):
+        children = [(child, column) for child, column, of in FOREIGN_KEYS if of == parent]
+        sources = [(parent, "id"), *children]
+        rows = _union([
+            t[name].where(F.col(column).isNotNull()).select(
+                F.col(column).alias("key_value"), *(F.lit(int(i == j)).cast("bigint").alias(f"n{j}") for j in range(len(sources)))
             )
+            for i, (name, column) in enumerate(sources)
+        ])
+        sums = [F.sum(f"n{j}").alias(f"n{j}") for j in range(len(sources))]
+        if t[parent].count() > TASK_ROWS:
+            # Nearly every row has a key of its own, so a task's memory follows its rows: more rows make more tasks.
+            tasks = sum(t[name].count() for name, _ in sources) // TASK_ROWS + 1
+            # A key that very many rows hold is first counted in several tasks.
+            rows = rows.withColumn("part", F.spark_partition_id() % 16).repartition(tasks, "key_value", "part")
+            rows = rows.groupBy("key_value", "part").agg(*sums).repartition(tasks, "key_value")
+        counted = F.array(*(
+            F.struct(F.lit(child).alias("child_table"), F.lit(column).alias("fk_column"), F.col(f"n{j}").alias("row_count"))
+            for j, (child, column) in enumerate(children, 1)
+        ))
+        frames.append(
+            rows.groupBy("key_value").agg(*sums)
+            .select(F.lit(parent).alias("parent_table"), "key_value", (F.col("n0") > 0).alias("known"), F.inline(counted))
+            .where("row_count > 0")
         )
     return _union(frames)
 
 
+@job
+def orphan_rows(t: TableSet) -> DataFrame:
+    """Child key values that match no parent id, with the child rows holding them."""
+    return _references(t).where("NOT known").select("child_table", "fk_column", F.col("key_value").alias("fk_value"), "row_count")
+
+
 ORPHAN_ROWS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{child}' AS child_table, '{column}' AS fk_column, {column} AS fk_value, COUNT(*) AS row_count "
     f"FROM {child} WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT id FROM {parent} WHERE id IS NOT NULL) "
@@ -76,24 +98,7 @@ ORPHAN_ROWS_SQL = "\nUNION ALL\n".join(
 @job
 def blocked_key_changes(t: TableSet) -> DataFrame:
     """Existing parent keys that child rows refer to, so they cannot be deleted or re-keyed."""
-    frames = []
-    for child, column, parent in FOREIGN_KEYS:
-        parents = t[parent].select(F.col("id").alias("key_value"))
-        frames.append(
-            t[child]
-            .where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .join(parents, "key_value", "left_semi")
-            .select(
-                F.lit(parent).alias("parent_table"),
-                "key_value",
-                F.lit(child).alias("child_table"),
-                F.lit(column).alias("fk_column"),
-                "row_count",
-            )
-        )
-    return _union(frames)
+    return _references(t).where("known").select("parent_table", "key_value", "child_table", "fk_column", "row_count")
 
 
 BLOCKED_KEY_CHANGES_SQL = "\nUNION ALL\n".join(

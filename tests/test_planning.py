@@ -1,6 +1,7 @@
 """Stock values, customer scores and demand forecasts on small hand-written tables, and six checks by hand-written values."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -91,3 +92,13 @@ def test_running_balance_spend_and_reconciliation(spark):
     assert rows(inventory.stock_running_balance(t), "id", "change", "balance") == [(1, 5, 5), (2, -2, 3), (3, -1, 2), (4, -3, -3)]
     assert rows(inventory.order_fulfilment_reconciliation(t)) == [(7, Decimal("2.5000"), 2, Decimal("-0.5000"))]
     assert rows(purchasing.purchase_spend_by_supplier_month(t)) == [(3, "2024-05", 2, Decimal("3.0000"), Decimal("0.09"))]
+
+
+def test_references_to_many_keys_are_counted_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "TASK_ROWS", 500)
+    orders, lines = [{"id": i} for i in range(2000)], [{"id": i, "order_id": i if i < 2500 else 7} for i in range(4000)]
+    t = table_set(spark, sales_orders=orders, order_details=lines)
+    found = integrity.blocked_key_changes(t).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.key_value: r.row_count for r in found} == {i: 1501 if i == 7 else 1 for i in range(2000)}
+    assert max(Counter(r.task for r in found).values()) < 1000
+    assert sorted(r.fk_value for r in integrity.orphan_rows(t).collect()) == list(range(2000, 2500))

@@ -24,6 +24,7 @@ import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +46,9 @@ WORD_END = "</w>"
 ACCENTED = "[{}]".format("".join(
     c for c in map(chr, range(1 << 16)) if c.isalpha() and not unicodedata.normalize("NFC", c).lower().isalpha()
 ))
-# Words whose ids are remembered by a task.
-KNOWN_WORDS = 200_000
+has_accented = re.compile(ACCENTED).search
+# Words whose ids are remembered by a task. Beyond that, the older half is forgotten.
+KNOWN_WORDS = 400_000
 # Bytes of text tokenized at a time.
 TEXT_BYTES = 1 << 21
 
@@ -80,16 +82,18 @@ class WordTokenizer:
     def look_up(self, parts: list[str]) -> list[bytes]:
         """The ids of words, or parts of words, that are all different."""
         if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
         new = [p for p in parts if p not in self.known]
-        letters = [p for p in new if p.isalpha() and not re.search(ACCENTED, p)]
-        ids = self._ids(" ".join(letters))
+        letters = [p for p in new if p.isalpha() and (p.isascii() or not has_accented(p))]
+        # Unlike `encode`, this keeps no places in the text.
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, dtype="<u4")
         ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
         if len(ends) == len(letters):
             data = ids.tobytes()
             self.known.update(zip(letters, (data[a:b] for a, b in zip([0, *ends], ends))))
         # Also all letters, if the vocabulary's own rules don't take one of them for a letter.
-        self.known.update((p, self._ids(p).tobytes()) for p in new if p not in self.known)
+        if len(ends) != len(letters) or len(letters) < len(new):
+            self.known.update((p, self._ids(p).tobytes()) for p in new if p not in self.known)
         return list(map(self.known.__getitem__, parts))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,12 +110,13 @@ class WordTokenizer:
         marks = pc.if_else(apart, pc.replace_substring_regex(whole, f"^[^{re.escape(string.punctuation)}]+", ""), "")
         parts = pa.concat_arrays([pc.if_else(apart, pc.utf8_lower(body), whole), marks]).dictionary_encode()
 
-        ids = self.look_up(parts.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        part = parts.indices.to_numpy().reshape(2, -1).T[words.indices.to_numpy()].ravel()
-        ends = np.append(0, np.cumsum(sizes[part]))
-        places = np.repeat((np.cumsum(sizes) - sizes)[part] - ends[:-1], sizes[part]) + np.arange(ends[-1])
-        return np.frombuffer(b"".join(ids), "<u4")[places], ends[2 * np.append(0, np.cumsum(split.value_lengths().to_numpy()))]
+        ids = pa.array(self.look_up(parts.dictionary.to_pylist()), pa.large_binary())
+        bodies, after = (ids.take(parts.indices[i : i + len(whole)]) for i in (0, len(whole)))
+        placed = pc.binary_join_element_wise(bodies, after, pa.scalar(b"", pa.large_binary())).take(words.indices)
+        _, offsets, data = placed.buffers()
+        ends = np.frombuffer(offsets, np.int64, len(placed) + 1) // 4 if len(placed) else np.zeros(1, np.int64)
+        tokens = np.frombuffer(data, "<u4", ends[-1]) if ends[-1] else np.zeros(0, "<u4")
+        return tokens, ends[np.append(0, np.cumsum(split.value_lengths().to_numpy()))]
 
 
 @cache

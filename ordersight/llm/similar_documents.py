@@ -16,14 +16,16 @@ including those that only share a common passage. Of the others' signatures
 the rarest suffice: by the prefix principle linked sets share one of them.
 
 What remains is counted once more by shingle. A set can share no more than the
-shingles that others hold too, which rules out pairs without comparing them.
+shingles that others hold too, which rules out pairs without comparing them. A
+short sketch of those shingles tells how far two sets differ at least.
 
 Candidates are then checked exactly, in two rounds. First every set of a
 signature is compared with the one that has the fewest shingles of its own, the
 likely original, which joins most groups at the cost of one comparison per set.
 Then only sets of one signature that are still in different components are
-compared, unless short sketches of the two already differ in too many bits. Equal sets are a single node throughout, so
-copies cost nothing, and a group of near copies isn't expanded into all pairs.
+compared, unless their own shingles and sketches already differ too much. Equal
+sets are a single node throughout, so copies cost nothing, and a group of near
+copies isn't expanded into all pairs.
 
 Defined results: a null or blank text has an empty set and is linked with
 nothing; a text of fewer than five words is one shingle; copies share a
@@ -50,7 +52,7 @@ SHINGLE = 5
 LETTERS = alphabet(SPACES, fold=True)
 # Sizes from one power of `BAND` to the next share their partitions.
 BAND = 4
-# A set's sketch has this many 64-bit numbers. Each bit tells whether an odd number of the set's hashes fall on it.
+# A sketch has this many 64-bit numbers, a power of two. Each bit tells whether an odd number of hashes fall on it.
 SKETCH = 8
 # Signatures are compared in buckets of about this many, one bucket at a time.
 BUCKET_SIGNATURES = 1 << 20
@@ -59,13 +61,14 @@ HELD_SIGNATURES = 1 << 22
 FREQUENT = 1 << 16
 # Names of sets that a task remembers to recognise copies.
 SEEN_SETS = 1 << 20
-# Whether two sets can be similar enough, by their sizes and what each can share at most,
-# and by their sketches: two sets differ in at least as many hashes as their sketches do in bits.
-POSSIBLE = "7 * least(most, most_a) >= 3 * (n + n_a) AND n + n_a >= 7 * ({})".format(
+# Whether two sets can be similar enough, by their sizes and what each can share at most, and by how far they differ:
+# in all hashes that only one set has, and among the others in at least as many as the sketches of these do in bits.
+POSSIBLE = "7 * least(most, most_a) >= 3 * (n + n_a) AND n + n_a >= 7 * (n - most + n_a - most_a + {})".format(
     " + ".join(f"bit_count(sketch[{i}] ^ sketch_a[{i}])" for i in range(SKETCH))
 )
-# What travels with a set's signatures.
-VIEW = np.dtype([("node", "<i8"), ("band", "i1"), ("n", "<i4"), ("filled", "<i4")])
+# What travels with a set's signatures. In a large corpus nearly each of them travels alone, so this is kept short.
+# A set that shares no more than `spare` signatures has no partner; a smaller number only lets more sets pass.
+VIEW = np.dtype([("node", "<i8"), ("band", "i1"), ("spare", "<u2")])
 _U = np.uint64
 
 
@@ -188,7 +191,7 @@ def shared_in_bucket(bucket: int, packed: Iterator[tuple[int, bytes, bytes, byte
         names = mix(found ^ mix(np.array([bucket], dtype=_U))).view(np.int64)
         for part in (leave[i : i + 100_000] for i in range(0, len(leave), 100_000)):
             columns = [*(owners[c][part] for c in VIEW.names), holders[part], names[part]]
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["node", "band", "n", "filled", "holders", "signature"])
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], [*VIEW.names, "holders", "signature"])
 
     waiting, n = [], 0
     for _, about, owner, high in packed:
@@ -205,7 +208,7 @@ def shared_in_bucket(bucket: int, packed: Iterator[tuple[int, bytes, bytes, byte
 
 
 def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
-    """`node, band, n, filled, shared`: the views that may have a partner, with the signatures others have too.
+    """`node, band, spare, shared, wanted`: the views that may have a partner, with the signatures others have too.
 
     Signatures travel in packed arrays, one per chunk of texts and bucket. A task
     sends those of equal sets once, so a text with very many copies is as good as a single one.
@@ -220,7 +223,8 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
                 if not len(view):
                     continue
                 about = np.zeros(len(sets), VIEW)
-                about["node"], about["band"], about["n"], about["filled"] = names[sets], bands, np.diff(first)[sets], filled
+                about["node"], about["band"] = names[sets], bands
+                about["spare"] = np.clip(filled - np.diff(first)[sets] // 3 - 1, 0, np.iinfo("<u2").max)
                 bucket = (signature % _U(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -238,11 +242,11 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
 
     packed = docs.select("text").mapInArrow(pack, "bucket bigint, views binary, owner binary, signature binary")
     packed = packed.repartition("bucket").sortWithinPartitions("bucket")
-    rows = packed.mapInArrow(meet, "node bigint, band bigint, n bigint, filled bigint, holders bigint, signature bigint")
+    rows = packed.mapInArrow(meet, "node bigint, band bigint, spare bigint, holders bigint, signature bigint")
     shared = F.sort_array(F.collect_set(F.struct("holders", "signature")))
-    views = rows.groupBy("node", "band", "n", "filled").agg(shared.alias("shared"))
+    views = rows.groupBy(*VIEW.names).agg(shared.alias("shared"))
     # Signatures of its own count first, and find no partner.
-    return views.withColumn("wanted", F.expr("n div 3 + 1 - (filled - size(shared))")).where("wanted > 0")
+    return views.withColumn("wanted", F.expr("size(shared) - spare")).where("wanted > 0")
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -251,8 +255,8 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                both = np.sort(np.concatenate([np.frombuffer(x, _U), np.frombuffer(y, _U)]))
+            for x, y in zip(batch.column("x"), batch.column("y")):
+                both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)]))
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= 75 * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -264,7 +268,7 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def sketch(hashes: np.ndarray) -> np.ndarray:
     """The parity of the number of hashes on each of a few hundred bits."""
     odd = np.bincount((hashes % _U(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64)
+    return np.packbits(odd.astype(bool), bitorder="little").view("<i8")
 
 
 def hashed_sets(docs: DataFrame, named: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -285,19 +289,21 @@ def hashed_sets(docs: DataFrame, named: DataFrame, nodes: DataFrame) -> DataFram
 
 
 def shareable(sets: DataFrame) -> DataFrame:
-    """`node, n, most, sketch`: each set's size and how many of its shingles other sets hold too."""
+    """`node, n, most, sketch`: each set's size, how many of its shingles other sets hold too, and the sketch of these."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, content in zip(*(c.to_pylist() for c in batch.columns)):
-                hashes = np.frombuffer(content, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), node)), pa.array(hashes)], ["node", "hash"])
+            for node, content in zip(*batch.columns):
+                hashes = np.frombuffer(content.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), node.as_py())), pa.array(hashes)], ["node", "hash"])
 
     rows = sets.select("node", "hashes").mapInArrow(spell, "node bigint, hash bigint")
     own = rows.groupBy("hash").agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
-    own = own.groupBy("node").agg(F.count("*").alias("own"))
+    own = own.groupBy("node", F.expr(f"int((hash >> 6) & {SKETCH - 1})").alias("i")).agg(F.count("*").alias("own"), F.expr("bit_xor(shiftleft(1L, int(hash & 63)))").alias("odd"))
+    own = own.groupBy("node").agg(F.sum("own").alias("own"), F.map_from_entries(F.collect_list(F.struct("i", "odd"))).alias("odd"))
     sizes = sets.select("node", "sketch", F.expr("octet_length(hashes) div 8").cast("bigint").alias("n"))
-    return sizes.join(own, "node", "left").select("node", "n", F.expr("n - coalesce(own, 0)").alias("most"), "sketch")
+    rest = F.expr("transform(sketch, (x, i) -> x ^ coalesce(odd[i], 0L))")
+    return sizes.join(own, "node", "left").select("node", "n", F.expr("n - coalesce(own, 0)").alias("most"), rest.alias("sketch"))
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
@@ -313,19 +319,25 @@ def group_documents(docs: DataFrame) -> DataFrame:
     sets = stored(hashed_sets(docs, named, views.select("node").distinct()), "shingle-sets")
 
     # The partner of a set has at least 3/4 of its size.
-    members = stored(members.join(shareable(sets).where("4 * most >= 3 * n"), "node"), "signature-members")
-
-    central = members.groupBy("signature").agg(F.min(F.struct(F.expr("n - most"), "node", "n", "most", "sketch")).alias("centre"))
-    pairs = join_grouped(members, central.select("signature", *(F.col("centre")[c].alias(c + "_a") for c in ("node", "n", "most", "sketch"))), "signature")
-    tested = stored(pairs.where(f"node_a <> node AND {POSSIBLE}").select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct(), "first-pairs")
+    profiles = stored(shareable(sets).where("4 * most >= 3 * n"), "set-profiles")
+    other = profiles.select(*(F.col(c).alias(c + "_a") for c in profiles.columns))
+    members = stored(members.join(profiles.select("node", F.expr("n - most").alias("own")), "node"), "signature-members")
+
+    # Sets have many signatures in common, so pairs are made distinct before sizes and sketches join them.
+    central = members.groupBy("signature").agg(F.min(F.struct("own", "node"))["node"].alias("node_a"))
+    pairs = join_grouped(members, central, "signature").where("node_a <> node")
+    pairs = pairs.select(F.least("node_a", "node").alias("node_a"), F.greatest("node_a", "node").alias("node")).distinct()
+    pairs = pairs.join(profiles, "node").join(other, "node_a").where(POSSIBLE)
+    tested = stored(pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")), "first-pairs")
     links = stored(linked_pairs(tested, sets), "first-links")
     components = connected_components(links)
 
-    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = members.join(components, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     # Of sets in different components, at least one is outside the signature's largest component.
     present = placed.groupBy("signature", "component").agg(F.count("*").alias("sets"))
     largest = present.groupBy("signature").agg(F.max(F.struct("sets", "component"))["component"].alias("main"), F.count("*").alias("components"))
-    placed = stored(join_grouped(placed, largest.where("components > 1").drop("components"), "signature"), "open-signatures")
+    placed = join_grouped(placed, largest.where("components > 1").drop("components"), "signature")
+    placed = stored(placed.join(profiles, "node"), "open-signatures")
     outside = placed.where("component <> main").select("signature", *(F.col(c).alias(c + "_a") for c in ("node", "n", "most", "sketch", "component")))
     pairs = outside.join(placed, "signature").where(f"component_a <> component AND (component = main OR node_a < node) AND {POSSIBLE}")
     pairs = pairs.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")

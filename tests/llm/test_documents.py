@@ -92,6 +92,27 @@ def test_similar_documents_against_all_pairs(spark):
     assert kept.columns == docs.columns and kept.count() == len({g for g, (_, s) in zip(group, rows) if s}) + blank
 
 
+def test_few_edits_too_many_are_seen_without_comparing_sets(spark, monkeypatch):
+    """Made-up versions of one text, each with edits of its own: any two differ a little too much, but for three copies."""
+    rows = []
+    for i in range(40):
+        # Two versions have at most one of their seven places in common.
+        places = {8 * (7 * j + (i // 7 * j + i) % 7) + 4 for j in range(7)}
+        rows.append([f"e{i}-{k}" if k in places else f"w{k}" for k in range(400)])
+    rows += [words[:-1] for words in rows[:3]]
+    compared, linked_pairs = [], similar_documents.linked_pairs
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return linked_pairs(pairs, sets)
+
+    monkeypatch.setattr(similar_documents, "linked_pairs", counted)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
+    got = similar_documents.group_documents(similar_documents.with_key(docs)).select("doc_id", "component_id").collect()
+    assert dict(map(tuple, got)) == {i: i % 40 for i in range(43)}
+    assert 3 <= sum(compared) <= 2 * len(rows)
+
+
 @pytest.mark.parametrize("place_bits", [16, 58])
 def test_repeated_words_where_few_bits_are_left_for_hashes(spark, monkeypatch, place_bits):
     """As in texts of many million words, where different windows agree in those bits."""
